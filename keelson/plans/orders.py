@@ -33,13 +33,17 @@ def order_totals_of(details: DataFrame) -> DataFrame:
     return line_prices(details).groupBy("OrderID").agg(F.sum("OrderPrice").alias("Total"))
 
 
-def order_facts_of(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """Header rows with at least one line, joined to their order total, plus Date, Month and Year."""
+def order_facts_of(headers: DataFrame, details: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Header rows with at least one line, joined to their order total, plus Date, Month and Year.
+
+    ``extra`` names further header columns to carry (such as ``EmployeeID``).
+    """
     totals = order_totals_of(details)
-    joined = headers.select("OrderID", "CustomerID", "OrderDate", "ShipCountry").join(totals, "OrderID", "inner")
+    kept = ["OrderID", "CustomerID", "OrderDate", "ShipCountry", *extra]
+    joined = headers.select(*kept).join(totals, "OrderID", "inner")
     date = iso_date("OrderDate")
     return joined.select(
-        "OrderID", "CustomerID", "OrderDate", "ShipCountry", "Total",
+        *kept, "Total",
         date.alias("Date"),
         F.month(date).alias("Month"),
         F.year(date).alias("Year"),
