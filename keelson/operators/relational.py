@@ -17,3 +17,21 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
     columns = [c for df in single_rows for c in df.columns]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), single_rows)
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+
+
+def positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
+    """Add 1-based positions in a total order without sending all rows through one task.
+
+    The rows are range-partitioned by the sort; each partition numbers its
+    own rows, and a table of per-partition row counts (one row per
+    partition) gives every partition its offset.
+    """
+    from pyspark.sql import Window
+
+    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = local.groupBy("_part").agg(F.count("*").alias("_n"))
+    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_part", "_local", "_offset"))

@@ -52,7 +52,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     Used between rounds of iterative algorithms so plans stay small and a lost
-    executor never forces a recomputation from the first round.
+    executor never forces a recomputation from the first round. The rows are
+    cached while the checkpoint is written, so they are computed only once,
+    and the cache is released once the files are written.
     """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
