@@ -155,7 +155,7 @@ def passenger_survival_tables_job(spark: SparkSession, csv_folder: str, output:
     (Survived, AgeBracket) pairs with their counts.
     """
     spark_output = output or scratch_folder(spark, "passenger-tables")
-    passengers = read_csv_folder(spark, csv_folder, keep=ANALYSED)
+    passengers = read_csv_folder(spark, csv_folder, keep=ANALYSED, hints=PASSENGER_ANALYSED)
     write_parquet(passengers.groupBy("Gender").count(), f"{spark_output}/per_gender")
     write_parquet(stats.crosstab_long(passengers, LABEL, "Gender", "n"), f"{spark_output}/survival_by_gender")
     write_parquet(stats.crosstab_long(passengers, LABEL, "SibSp", "n"), f"{spark_output}/survival_by_siblings")
@@ -165,4 +165,4 @@ def passenger_survival_tables_job(spark: SparkSession, csv_folder: str, output:
 
 def passenger_folder_read(spark: SparkSession, csv_folder: str) -> DataFrame:
     """All CSV files of a passenger folder as one table of the seven analysed columns."""
-    return read_csv_folder(spark, csv_folder, keep=ANALYSED)
+    return read_csv_folder(spark, csv_folder, keep=ANALYSED, hints=PASSENGER_ANALYSED)

@@ -125,9 +125,12 @@ def scratch_suffix(path: str) -> str:
 
 
 def staff_parquet_conversion_job(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
-    """Convert headed staff CSV (types inferred) to Parquet, replacing earlier output, and read it back."""
+    """Convert headed staff CSV to Parquet, replacing earlier output, and read the Parquet back.
+
+    Column types are inferred, except that the declared text columns stay
+    text (a zip code keeps its leading zero) and ids are 64-bit.
+    """
     from keelson.sources.files import read_csv_inferred
 
-    write_parquet(read_csv_inferred(spark, csv_path), output)
-    back = spark.read.parquet(output)
-    return back.select(*[F.col(c) for c in back.columns])
+    write_parquet(read_csv_inferred(spark, csv_path, hints=EMPLOYEE), output)
+    return spark.read.parquet(output)

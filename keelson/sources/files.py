@@ -13,9 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# Leading and trailing spaces are data (a country name may end in a space).
+_CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -23,24 +25,34 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_CSV_OPTIONS).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | None = None,
+                      hints: StructType | None = None) -> DataFrame:
     """Headed CSV with column types inferred from the data, or read with ``schema`` when given.
 
-    Inference costs a full extra scan of the input; pass ``schema`` for large
-    inputs whose layout is known.
+    ``hints`` fixes the type of the columns it names (matched without regard
+    to case): text that looks numeric, such as a zip code with a leading
+    zero, stays text, and ids get their declared width. The other columns
+    keep their inferred types. Inference costs a full extra scan of the
+    input; pass ``schema`` for large inputs whose layout is known.
     """
     reader = spark.read.options(**_CSV_OPTIONS)
     if schema is not None:
         return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+    inferred = reader.option("inferSchema", "true").csv(path)
+    if hints is None:
+        return inferred
+    declared = {f.name.lower(): f.dataType for f in hints.fields}
+    fields = [StructField(f.name, declared.get(f.name.lower(), f.dataType), True) for f in inferred.schema.fields]
+    return spark.read.options(**_CSV_OPTIONS).schema(StructType(fields)).csv(path)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, keep: Sequence[str] | None = None) -> DataFrame:
+def read_csv_folder(spark: SparkSession, folder: str, keep: Sequence[str] | None = None,
+                    hints: StructType | None = None) -> DataFrame:
     """All headed CSV files of a folder as one table, types inferred; optionally keep some columns.
 
     ``keep`` names are matched without regard to case and come back spelled as given.
     """
-    df = read_csv_inferred(spark, folder)
+    df = read_csv_inferred(spark, folder, hints=hints)
     if keep is None:
         return df
     return df.select(*[F.col(_resolve(df, name)).alias(name) for name in keep])
@@ -58,7 +70,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
