@@ -81,7 +81,10 @@ def pearson_correlation(df: DataFrame, a: str, b: str, nulls: str = "zero") -> D
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         x, y = F.when(both, x), F.when(both, y)
     r = F.try_divide(F.covar_samp(x, y), F.sqrt(F.var_samp(x) * F.var_samp(y)))
-    return df.agg(r.alias("r")).select(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r"))).alias("correlation"))
+    constant = (F.min(x) == F.max(x)) | (F.min(y) == F.max(y))
+    r = F.when(~constant, r)
+    clamped = F.when(F.col("r").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r"))))
+    return df.agg(r.alias("r")).select(clamped.alias("correlation"))
 
 
 def sample_covariance(df: DataFrame, a: str, b: str, nulls: str = "zero") -> DataFrame:

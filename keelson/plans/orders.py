@@ -258,3 +258,30 @@ def approx_customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
 def approx_median_order_total_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median order total per year."""
     return approx_median_order_total_per_year_of(_facts(spark, folder))
+
+
+def customer_order_value_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The order program end to end, with its side reports written under ``output``.
+
+    Headers are bound to the order record with every column as text and
+    lines to the typed order-line record; the text order id is converted to
+    the lines' 64-bit id for the join. Order facts are computed once and
+    written (``order_facts``); every report reads that table: ``per_customer``,
+    ``per_country``, ``per_customer_year``, ``revenue_per_month`` and
+    ``avg_per_customer_year``. Returns the mean order value per customer,
+    highest first.
+    """
+    from keelson.sources.files import bind_record, write_parquet
+    from keelson.sources.records import ORDER_LINE, ORDER_TEXT
+
+    output = output or scratch_folder(spark, "customer-order-value")
+    headers = bind_record(_headers(spark, folder), ORDER_TEXT)
+    lines = bind_record(_details(spark, folder), ORDER_LINE)
+    write_parquet(orders_per_customer_of(headers), f"{output}/per_customer")
+    write_parquet(orders_per_country_of(headers), f"{output}/per_country")
+    keyed = headers.withColumn("OrderID", F.col("OrderID").try_cast("bigint"))
+    facts = write_order_facts(spark, order_facts_of(keyed, lines), f"{output}/order_facts")
+    write_parquet(orders_per_customer_year_of(facts), f"{output}/per_customer_year")
+    write_parquet(revenue_per_month_of(facts), f"{output}/revenue_per_month")
+    write_parquet(avg_order_per_customer_year_of(facts), f"{output}/avg_per_customer_year")
+    return avg_order_per_customer_of(facts)

@@ -2,7 +2,8 @@
 
 CSV is read and written with RFC 4180 quoting (a quote inside a value is
 doubled), so commas, quotes and long text survive a round trip; an empty
-field reads as null. Writes replace earlier output as a whole
+field reads as null, and so does an empty string, which CSV cannot tell
+from a missing value. Writes replace earlier output as a whole
 (``partitionOverwriteMode=static`` whatever the session says), so a rerun
 never leaves a mix of two runs.
 """

@@ -1,7 +1,8 @@
 """Streaming jobs: rating ingestion, per-movie running statistics, latest-rating upsert and
 monthly revenue from arriving order lines.
 
-All take a landing folder of Parquet files and an output folder; progress
+All take a landing folder of Parquet files (searched recursively, so
+arrivals may sit in dated subfolders) and an output folder; progress
 lives in ``<output>/_checkpoint``. ``trigger`` defaults to processing every
 available file and stopping, which is how a scheduled restartable run
 behaves; pass ``{"processingTime": "1 minute"}`` to keep a job running.
@@ -34,7 +35,7 @@ def _wait(query) -> None:
 
 
 def _lines_stream(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing)
@@ -114,7 +115,7 @@ def order_revenue(spark: SparkSession, landing: str, headers: DataFrame, output:
     """
     date = iso_date("OrderDate")
     calendar = headers.select("OrderID", F.month(date).alias("Month"), F.year(date).alias("Year"))
-    reader = spark.readStream.schema(ORDER_LINE)
+    reader = spark.readStream.schema(ORDER_LINE).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     lines = reader.parquet(landing)
