@@ -1,24 +1,42 @@
 """Iterative graph algorithms on DataFrames: components, strong components, triangles, PageRank.
 
-Every iteration is a handful of joins and partial aggregations followed by
-one reliable checkpoint to the shared checkpoint folder, which cuts the
-lineage (plans stay small) and means a lost executor never recomputes
-earlier rounds. One small action per round tests convergence. Reaching a
-safety cap raises an error; partial labels are never returned.
+Every iteration is a handful of joins and partial aggregations. The state
+of each round is written as a reliable checkpoint to the shared checkpoint
+folder (computed once, cached while it is written), which cuts the lineage
+so plans stay small, and a lost executor never forces earlier rounds to be
+recomputed. One small count per round tests convergence. Reaching a safety
+cap raises an error; partial labels are never returned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.session import reliable_checkpoint
 
-
 class ConvergenceError(RuntimeError):
     """An iterative algorithm reached its round cap before its fixed point."""
 
 
+class _Lineage:
+    """Keeps an iteration's state as a reliable checkpoint, one per round.
+
+    Caching alone would not do: a cached table still carries its whole
+    logical plan, and a state read twice per round makes that plan grow
+    exponentially, so every round's state is written and read back.
+    """
+
+    def keep(self, df: DataFrame, count_where: Column | str | None = None) -> tuple[DataFrame, int]:
+        """Checkpoint ``df``; return it with its number of rows matching ``count_where``."""
+        kept = reliable_checkpoint(df)
+        n = (kept.where(count_where) if count_where is not None else kept).count()
+        return kept, n
+
+    def release(self) -> None:
+        """Nothing is cached between rounds; kept for symmetry with callers."""
+
+
 # ---------------------------------------------------------------------------
 # Weakly connected components: alternating large-star / small-star
 # (Kiveris, Lattanzi, Mirrokni, Rastogi, Vassilvitskii, "Connected Components
@@ -48,29 +66,31 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(centre).where(F.col("x") != F.col("y")).distinct()
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """True when every link points at a root and every vertex has a single root."""
-    per_x = links.groupBy("x").agg(F.count("*").alias("n"))
-    multi = per_x.where(F.col("n") > 1).limit(1).count()
-    if multi:
-        return False
-    roots_that_move = links.select(F.col("y").alias("x")).join(links.select("x"), "x", "left_semi").limit(1).count()
-    return roots_that_move == 0
+def _star_violations(links: DataFrame) -> DataFrame:
+    """Vertices breaking the star-forest shape: several links, or a link target that links onward."""
+    multi = links.groupBy("x").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("x")
+    moving_roots = links.select(F.col("y").alias("x")).join(links.select("x"), "x", "left_semi")
+    return multi.unionByName(moving_roots)
 
 
 def weak_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     """``id, component``: the smallest id of each vertex's component, ignoring direction.
 
     ``vertex_ids`` must hold every vertex (column ``id``), including edge
-    endpoints; a vertex without edges is its own component.
+    endpoints; a vertex without edges is its own component. The loop stops
+    when the links form a forest of stars centred on each component's
+    smallest id, the fixed point of both steps.
     """
+    lineage = _Lineage()
     links = reliable_checkpoint(_links(edges))
     for _ in range(max_rounds):
-        links = reliable_checkpoint(_small_star(_large_star(links)))
-        if _is_star_forest(links):
+        links, _n = lineage.keep(_small_star(_large_star(links)))
+        if _star_violations(links).limit(1).count() == 0:
             break
     else:
         raise ConvergenceError(f"weak components did not converge in {max_rounds} rounds")
+    links = reliable_checkpoint(links)
+    lineage.release()
     labels = links.select(F.col("x").alias("id"), F.col("y").alias("component"))
     return (vertex_ids.select("id").join(labels, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
@@ -114,15 +134,19 @@ def _trimmed(arcs: DataFrame, max_rounds: int) -> DataFrame:
 def _forward_colours(arcs: DataFrame, max_rounds: int) -> DataFrame:
     """``id, colour``: the smallest id from which each vertex of ``arcs`` is reachable."""
     ids = arcs.select(F.col("src").alias("id")).distinct()
-    state = reliable_checkpoint(ids.select("id", F.col("id").alias("colour"), F.lit(True).alias("changed")))
+    lineage = _Lineage()
+    state, _n = lineage.keep(ids.select("id", F.col("id").alias("colour"), F.lit(True).alias("changed")))
     for _ in range(max_rounds):
         offers = (arcs.join(state.where("changed").select(F.col("id").alias("src"), "colour"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("colour").alias("offer")))
         better = F.col("offer").isNotNull() & (F.col("offer") < F.col("colour"))
-        state = reliable_checkpoint(state.join(offers, "id", "left").select(
-            "id", F.when(better, F.col("offer")).otherwise(F.col("colour")).alias("colour"), better.alias("changed")))
-        if state.where("changed").limit(1).count() == 0:
-            return state.select("id", "colour")
+        state, changed = lineage.keep(state.join(offers, "id", "left").select(
+            "id", F.when(better, F.col("offer")).otherwise(F.col("colour")).alias("colour"), better.alias("changed")),
+            "changed")
+        if changed == 0:
+            out = reliable_checkpoint(state.select("id", "colour"))
+            lineage.release()
+            return out
     raise ConvergenceError(f"forward colouring did not converge in {max_rounds} rounds")
 
 
@@ -132,17 +156,20 @@ def _backward_reach(colours: DataFrame, arcs: DataFrame, max_rounds: int) -> Dat
         arcs.join(colours.select(F.col("id").alias("src"), F.col("colour").alias("c")), "src")
         .join(colours.select(F.col("id").alias("dst"), F.col("colour").alias("c2")), "dst")
         .where(F.col("c") == F.col("c2")).select("src", "dst"))
-    state = reliable_checkpoint(colours.select(
+    lineage = _Lineage()
+    state, _n = lineage.keep(colours.select(
         "id", "colour", (F.col("id") == F.col("colour")).alias("reached"),
         (F.col("id") == F.col("colour")).alias("fresh")))
     for _ in range(max_rounds):
         news = (same.join(state.where("fresh").select(F.col("id").alias("dst")), "dst", "left_semi")
                 .select(F.col("src").alias("id"), F.lit(True).alias("hit")).distinct())
         newly = F.col("hit").isNotNull() & ~F.col("reached")
-        state = reliable_checkpoint(state.join(news, "id", "left").select(
-            "id", "colour", (F.col("reached") | newly).alias("reached"), newly.alias("fresh")))
-        if state.where("fresh").limit(1).count() == 0:
-            return state.where("reached").select("id", F.col("colour").alias("component"))
+        state, fresh = lineage.keep(state.join(news, "id", "left").select(
+            "id", "colour", (F.col("reached") | newly).alias("reached"), newly.alias("fresh")), "fresh")
+        if fresh == 0:
+            out = reliable_checkpoint(state.where("reached").select("id", F.col("colour").alias("component")))
+            lineage.release()
+            return out
     raise ConvergenceError(f"backward search did not converge in {max_rounds} rounds")
 
 
@@ -159,7 +186,7 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int =
         if arcs.limit(1).count() == 0:
             break
         colours = _forward_colours(arcs, max_rounds)
-        found = reliable_checkpoint(_backward_reach(colours, arcs, max_rounds))
+        found = _backward_reach(colours, arcs, max_rounds)
         found_parts.append(found)
         gone = found.select("id")
         arcs = reliable_checkpoint(
@@ -222,7 +249,8 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 0.1, reset_pr
     weights = reliable_checkpoint(
         edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
         .join(out_deg, "src").select("src", "dst", (F.col("n") / F.col("deg")).alias("w")))
-    state = reliable_checkpoint(vertex_ids.select(
+    lineage = _Lineage()
+    state, _n = lineage.keep(vertex_ids.select(
         "id", F.lit(reset_prob).alias("rank"), F.lit(reset_prob).alias("delta"), F.lit(True).alias("fresh")))
     damping = 1.0 - reset_prob
     for _ in range(max_rounds):
@@ -231,12 +259,14 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 0.1, reset_pr
         received = (weights.join(senders, "src")
                     .groupBy(F.col("dst").alias("id"))
                     .agg((F.lit(damping) * F.sum(F.col("delta") * F.col("w"))).alias("incoming")))
-        state = reliable_checkpoint(
+        state, fresh = lineage.keep(
             state.join(received, "id", "left").select(
                 "id",
                 (F.col("rank") + F.coalesce("incoming", F.lit(0.0))).alias("rank"),
                 F.coalesce("incoming", "delta").alias("delta"),
-                F.col("incoming").isNotNull().alias("fresh")))
-        if state.where("fresh").limit(1).count() == 0:
-            return state.select("id", "rank")
+                F.col("incoming").isNotNull().alias("fresh")), "fresh")
+        if fresh == 0:
+            out = reliable_checkpoint(state.select("id", "rank"))
+            lineage.release()
+            return out
     raise ConvergenceError(f"pagerank did not converge in {max_rounds} rounds")
