@@ -19,6 +19,17 @@ class ConvergenceError(RuntimeError):
     """An iterative algorithm reached its round cap before its fixed point."""
 
 
+def _hashed(df: DataFrame, column: str) -> DataFrame:
+    """Hash-partition ``df`` by ``column`` into the session's shuffle partition count.
+
+    A reliable checkpoint keeps this partitioning, so the per-round joins on
+    ``column`` shuffle only the small side (the round's frontier), never the
+    edge table again.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, column)
+
+
 class _Lineage:
     """Keeps an iteration's state as a reliable checkpoint, one per round.
 
@@ -123,7 +134,7 @@ def _trimmed(arcs: DataFrame, max_rounds: int) -> DataFrame:
         kept = (arcs.join(targets.withColumnRenamed("v", "src"), "src", "left_semi")
                 .join(sources.withColumnRenamed("v", "dst"), "dst", "left_semi")
                 .select("src", "dst"))
-        kept = reliable_checkpoint(kept)
+        kept = reliable_checkpoint(_hashed(kept, "src"))
         m = kept.count()
         if m == n:
             return kept
@@ -152,10 +163,10 @@ def _forward_colours(arcs: DataFrame, max_rounds: int) -> DataFrame:
 
 def _backward_reach(colours: DataFrame, arcs: DataFrame, max_rounds: int) -> DataFrame:
     """``id, component`` of the vertices that reach their colour's root within the colour."""
-    same = reliable_checkpoint(
+    same = reliable_checkpoint(_hashed(
         arcs.join(colours.select(F.col("id").alias("src"), F.col("colour").alias("c")), "src")
         .join(colours.select(F.col("id").alias("dst"), F.col("colour").alias("c2")), "dst")
-        .where(F.col("c") == F.col("c2")).select("src", "dst"))
+        .where(F.col("c") == F.col("c2")).select("src", "dst"), "dst"))
     lineage = _Lineage()
     state, _n = lineage.keep(colours.select(
         "id", "colour", (F.col("id") == F.col("colour")).alias("reached"),
@@ -179,7 +190,7 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int =
     Runs to completion; ``max_rounds`` bounds every loop, and reaching it
     raises ``ConvergenceError``. Self-loops and repeated edges change nothing.
     """
-    arcs = reliable_checkpoint(_simple_arcs(edges))
+    arcs = reliable_checkpoint(_hashed(_simple_arcs(edges), "src"))
     found_parts = []
     for _ in range(max_rounds):
         arcs = _trimmed(arcs, max_rounds)
@@ -189,9 +200,9 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int =
         found = _backward_reach(colours, arcs, max_rounds)
         found_parts.append(found)
         gone = found.select("id")
-        arcs = reliable_checkpoint(
+        arcs = reliable_checkpoint(_hashed(
             arcs.join(gone.withColumnRenamed("id", "src"), "src", "left_anti")
-            .join(gone.withColumnRenamed("id", "dst"), "dst", "left_anti"))
+            .join(gone.withColumnRenamed("id", "dst"), "dst", "left_anti"), "src"))
     else:
         raise ConvergenceError(f"strong components did not converge in {max_rounds} rounds")
     ids = vertex_ids.select("id")
@@ -246,9 +257,9 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 0.1, reset_pr
              max_rounds: int = 10_000) -> DataFrame:
     """``id, rank`` of every vertex; edge attributes are ignored, repeated edges count each time."""
     out_deg = edges.groupBy("src").agg(F.count("*").alias("deg"))
-    weights = reliable_checkpoint(
+    weights = reliable_checkpoint(_hashed(
         edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
-        .join(out_deg, "src").select("src", "dst", (F.col("n") / F.col("deg")).alias("w")))
+        .join(out_deg, "src").select("src", "dst", (F.col("n") / F.col("deg")).alias("w")), "src"))
     lineage = _Lineage()
     state, _n = lineage.keep(vertex_ids.select(
         "id", F.lit(reset_prob).alias("rank"), F.lit(reset_prob).alias("delta"), F.lit(True).alias("fresh")))

@@ -50,21 +50,31 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def merge(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], prefer: Sequence[str],
           n_buckets: int = 64) -> None:
-    """Merge ``batch`` into the keyed table at ``path`` (created on first use)."""
+    """Merge ``batch`` into the keyed table at ``path`` (created on first use).
+
+    The incoming rows are resolved per key and cached for the duration of
+    the merge; the merged buckets are written as a reliable checkpoint first,
+    so the rewrite never reads the files it replaces, and each touched bucket
+    is rewritten as one file.
+    """
+    from pyspark import StorageLevel
+
     columns = batch.columns
     incoming = resolve(batch, keys, prefer).withColumn(BUCKET, _bucket(keys, n_buckets))
-    incoming = reliable_checkpoint(incoming)
-    if table_exists(spark, path):
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        merged = resolve(current.unionByName(incoming), [*keys, BUCKET], prefer)
-        merged = reliable_checkpoint(merged)
-    else:
-        merged = incoming
-    (merged.select(*columns, BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+        if table_exists(spark, path):
+            current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+            merged = reliable_checkpoint(resolve(current.unionByName(incoming), [*keys, BUCKET], prefer))
+        else:
+            merged = incoming
+        (merged.select(*columns, BUCKET).repartition(BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    finally:
+        incoming.unpersist()
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
