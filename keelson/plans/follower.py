@@ -167,3 +167,19 @@ def follower_rank_order(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex with its rank and position, 1 for the highest, ties by id."""
     ranks = follower_pagerank(spark, folder)
     return positions(ranks, [F.desc("rank"), F.asc("id")], "position").select("id", "rank", "position")
+
+
+def follower_message_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """In- and out-degree of every vertex with an edge, counted by sending 1 along each edge.
+
+    A second route to the degree reports: each edge sends 1 to its
+    destination and 1 to its source and the messages are summed, so the two
+    columns must equal the in- and out-degree tables (0 where a vertex has
+    edges on one side only).
+    """
+    graph = follower_graph(spark, folder)
+    ins = g.aggregate_messages(graph, "dst", F.lit(1), F.sum, "in_degree")
+    outs = g.aggregate_messages(graph, "src", F.lit(1), F.sum, "out_degree")
+    both = ins.join(outs, "id", "full_outer")
+    return both.select("id", F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
+                       F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"))

@@ -15,15 +15,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder the cluster names for checkpoints.
 
     The folder comes from ``spark.checkpoint.dir`` or from a directory already
-    given to ``SparkContext.setCheckpointDir``. Only when neither is set (a
-    local session, as in tests) is a fresh local folder created and set, so a
-    cluster always uses its own shared storage.
+    given to ``SparkContext.setCheckpointDir``. Only a local-mode session with
+    neither (as in tests) gets a fresh local folder; on a cluster the setting
+    is required, so jobs never write to a machine-local folder.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         existing = spark.sparkContext.getCheckpointDir()
         if existing:
             return existing
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder on storage shared by the cluster")
         root = tempfile.mkdtemp(prefix="keelson-checkpoints-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -18,7 +18,7 @@ SQL_CASES = [
     ("strong_follow_edges", False), ("adult_follower_subgraph", False), ("oldest_follower", False),
     ("oldest_followee", False), ("followed_people_own_age", False), ("weak_components", False),
     ("strong_components", False), ("component_sizes", True), ("component_counts", False),
-    ("component_members", False), ("follower_triangles", False),
+    ("component_members", False), ("follower_triangles", False), ("follower_message_degrees", False),
 ]
 
 
