@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from keelson.functions.columns import iso_date, numeric_bucket
 from keelson.functions.lines import parse_movie_line, parse_rating_line
