@@ -40,3 +40,16 @@ CASES = [
 def test_report_matches_sql(spark, data_root, func, sql, ordered, scale):
     folder = f"{data_root}/{scale}"
     assert_matches_sql(func(spark, folder), folder, report_sql(sql), ordered=ordered)
+
+
+def test_approximate_raters_within_bounds(spark, data_root):
+    from tests.compare import duckdb_rows
+
+    folder = f"{data_root}/sf0.1"
+    got = {r.product: r.n_users for r in ratings.approx_raters_per_movie(spark, folder).collect()}
+    _, exact = duckdb_rows(folder, "SELECT CAST(split_part(value, '::', 2) AS INTEGER), "
+                                   "count(DISTINCT split_part(value, '::', 1)) FROM rating_lines GROUP BY 1")
+    exact = dict(exact)
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n
