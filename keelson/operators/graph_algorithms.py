@@ -124,21 +124,25 @@ def _simple_arcs(edges: DataFrame) -> DataFrame:
 
 
 def _trimmed(arcs: DataFrame, max_rounds: int) -> DataFrame:
-    """Arcs left once every vertex lacking an in-arc or an out-arc is removed, repeatedly."""
-    n = arcs.count()
+    """Arcs left once every vertex lacking an in-arc or an out-arc is removed, repeatedly.
+
+    Each pass finds the dead vertices (only a source, or only a target) from
+    the distinct endpoints and removes their arcs with anti-joins against
+    that small set, so after the first pass the arc table is filtered in
+    place rather than shuffled. The result is hash-partitioned by ``src``.
+    """
+    changed = False
     for _ in range(max_rounds):
-        if n == 0:
-            return arcs
-        sources = arcs.select(F.col("src").alias("v")).distinct()
-        targets = arcs.select(F.col("dst").alias("v")).distinct()
-        kept = (arcs.join(targets.withColumnRenamed("v", "src"), "src", "left_semi")
-                .join(sources.withColumnRenamed("v", "dst"), "dst", "left_semi")
-                .select("src", "dst"))
-        kept = reliable_checkpoint(_hashed(kept, "src"))
-        m = kept.count()
-        if m == n:
-            return kept
-        arcs, n = kept, m
+        outs = arcs.select(F.col("src").alias("v")).distinct()
+        ins = arcs.select(F.col("dst").alias("v")).distinct()
+        dead = outs.join(ins, "v", "left_anti").unionByName(ins.join(outs, "v", "left_anti"))
+        dead = reliable_checkpoint(dead)
+        if dead.limit(1).count() == 0:
+            return reliable_checkpoint(_hashed(arcs, "src")) if changed else arcs
+        arcs = reliable_checkpoint(
+            arcs.join(dead.withColumnRenamed("v", "src"), "src", "left_anti")
+            .join(dead.withColumnRenamed("v", "dst"), "dst", "left_anti"))
+        changed = True
     raise ConvergenceError(f"trimming did not converge in {max_rounds} rounds")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.columns import iso_date, line_net_price
 from keelson.functions.lines import parse_rating_line
-from keelson.sources.records import ORDER_LINE
+from keelson.sources.records import ORDER_LINE, RATING
 from keelson.streaming import keyed_table
 
 LINE_SCHEMA = "value string"
@@ -51,6 +51,8 @@ def ingest_ratings(spark: SparkSession, landing: str, output: str, trigger: dict
     typed = _lines_stream(spark, landing, max_files).select(*parse_rating_line("value", with_ts=True))
     query = _run(typed.writeStream.format("parquet").outputMode("append"), output, trigger).start(f"{output}/ratings")
     _wait(query)
+    if not keyed_table.table_exists(spark, f"{output}/ratings"):
+        return spark.createDataFrame([], RATING)
     return spark.read.parquet(f"{output}/ratings")
 
 
@@ -73,7 +75,7 @@ def movie_rating_stats(spark: SparkSession, landing: str, output: str, trigger:
 
     query = _run(running.writeStream.outputMode("update").foreachBatch(write_batch), output, trigger).start()
     _wait(query)
-    stats = keyed_table.read(spark, table)
+    stats = keyed_table.read(spark, table, "product int, n_ratings bigint, sum_rating double")
     return stats.select("product", "n_ratings", (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"))
 
 
@@ -98,7 +100,8 @@ def latest_ratings_stream(spark: SparkSession, landing: str, output: str, trigge
     stream = _lines_stream(spark, landing, max_files)
     query = _run(stream.writeStream.foreachBatch(write_batch), output, trigger).start()
     _wait(query)
-    return keyed_table.read(spark, table).select("user", "product", "rating", "ts")
+    return keyed_table.read(spark, table, "user int, product int, rating double, ts bigint").select(
+        "user", "product", "rating", "ts")
 
 
 def order_revenue(spark: SparkSession, landing: str, headers: DataFrame, output: str,
@@ -136,5 +139,8 @@ def order_revenue(spark: SparkSession, landing: str, headers: DataFrame, output:
 
 def revenue_so_far(spark: SparkSession, output: str) -> DataFrame:
     """Current revenue per (Month, Year): the sum of every written batch contribution."""
-    parts = spark.read.schema("Month int, Year int, revenue double").parquet(f"{output}/partials/*")
+    schema = "Month int, Year int, revenue double"
+    if not keyed_table.table_exists(spark, f"{output}/partials"):
+        return spark.createDataFrame([], schema)
+    parts = spark.read.schema(schema).parquet(f"{output}/partials/*")
     return parts.groupBy("Month", "Year").agg(F.sum("revenue").alias("revenue"))

@@ -77,6 +77,8 @@ def merge(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
         incoming.unpersist()
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table without its bucket column."""
+def read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The keyed table without its bucket column; empty with ``schema`` if nothing was merged yet."""
+    if schema is not None and not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop(BUCKET)

@@ -77,3 +77,14 @@ def test_order_revenue_stream_matches_batch_and_survives_restart(spark):
     jobs.order_revenue(spark, landing, headers, out)
     got = {(r.Month, r.Year): r.revenue for r in jobs.revenue_so_far(spark, out).collect()}
     assert got == {(3, 2021): 26.0, (None, None): 5.0, (1, 2022): None}
+
+
+def test_streams_over_an_empty_landing_folder_return_empty_tables(spark):
+    root = _folder("empty")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    assert jobs.ingest_ratings(spark, landing, os.path.join(root, "a")).count() == 0
+    assert jobs.movie_rating_stats(spark, landing, os.path.join(root, "b")).count() == 0
+    assert jobs.latest_ratings_stream(spark, landing, os.path.join(root, "c")).count() == 0
+    headers = spark.createDataFrame([], "OrderID long, OrderDate string")
+    assert jobs.order_revenue(spark, landing, headers, os.path.join(root, "d")).count() == 0
