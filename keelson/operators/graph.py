@@ -5,7 +5,9 @@ edge table ``(src, dst, attributes...)`` in which repeated, parallel and
 self-loop edges are all kept. One-hop operators (degrees, triplets,
 subgraphs, message aggregation) are joins and partial aggregations: a hub
 vertex receiving a large share of all messages costs one partial row per
-map task, and AQE splits skewed join partitions at run time.
+map task, and edges of hub vertices meet their endpoint's attributes
+through a bounded broadcast (``split_hot_join``) instead of crowding one
+shuffle partition.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.operators.relational import split_hot_join
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -64,7 +68,9 @@ def triplets(graph: Graph, vertex_columns: list[str]) -> DataFrame:
     v = graph.vertices.select("id", *vertex_columns)
     src_v = v.select(F.col("id").alias("src"), *[F.col(c).alias(f"src_{c}") for c in vertex_columns])
     dst_v = v.select(F.col("id").alias("dst"), *[F.col(c).alias(f"dst_{c}") for c in vertex_columns])
-    return graph.edges.join(src_v, "src", "inner").join(dst_v, "dst", "inner")
+    total = graph.edges.count()
+    with_src = split_hot_join(graph.edges, src_v, "src", "src", total_rows=total)
+    return split_hot_join(with_src, dst_v, "dst", "dst", total_rows=total)
 
 
 def filter_edges(graph: Graph, predicate: Column) -> Graph:
@@ -96,9 +102,10 @@ def aggregate_messages(graph: Graph, send_to: str, message: Column, merge, name:
     if send_to not in ("src", "dst"):
         raise ValueError("send_to must be 'src' or 'dst'")
     edges = graph.edges
+    total = edges.count() if (src_columns or dst_columns) else None
     for side, cols in (("src", src_columns), ("dst", dst_columns)):
         if cols:
             v = graph.vertices.select(F.col("id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in cols])
-            edges = edges.join(v, side, "inner")
+            edges = split_hot_join(edges, v, side, side, total_rows=total)
     msgs = edges.select(F.col(send_to).alias("id"), message.alias("_msg"))
     return msgs.groupBy("id").agg(merge("_msg").alias(name))

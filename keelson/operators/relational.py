@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -35,3 +36,34 @@ def positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_part", "_local", "_offset"))
+
+
+def split_hot_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                   hot_share: float = 0.01, total_rows: int | None = None) -> DataFrame:
+    """Inner-join a large table to a table with unique keys, routing hot keys through a broadcast.
+
+    A key is hot when it holds at least ``hot_share`` of the facts' rows, so
+    at most ``1 / hot_share`` keys can be hot and the broadcast side (the
+    dimension rows of hot keys) has at most that many rows. Facts with hot
+    keys join that small table where they sit, without a shuffle; the other
+    facts take the ordinary shuffle join, whose partitions no longer hold a
+    key with a large share of the rows. Keys of ``dim`` must be unique.
+    """
+    if not 0 < hot_share <= 1:
+        raise ValueError("hot_share must be in (0, 1]")
+    total = facts.count() if total_rows is None else total_rows
+    threshold = max(1, math.ceil(total * hot_share))
+    hot = (facts.groupBy(F.col(fact_key).alias("_hot_key")).agg(F.count("*").alias("_n"))
+           .where((F.col("_n") >= threshold) & F.col("_hot_key").isNotNull()).select("_hot_key"))
+    hot = F.broadcast(hot)
+    is_hot = facts[fact_key] == hot["_hot_key"]
+    hot_facts = facts.join(hot, is_hot, "left_semi")
+    cold_facts = facts.join(hot, is_hot, "left_anti")
+    hot_dim = F.broadcast(dim.join(hot, dim[dim_key] == hot["_hot_key"], "left_semi"))
+    if fact_key == dim_key:
+        hot_part = hot_facts.join(hot_dim, fact_key, "inner")
+        cold_part = cold_facts.join(dim, fact_key, "inner")
+    else:
+        hot_part = hot_facts.join(hot_dim, hot_facts[fact_key] == hot_dim[dim_key], "inner")
+        cold_part = cold_facts.join(dim, cold_facts[fact_key] == dim[dim_key], "inner")
+    return hot_part.unionByName(cold_part)

@@ -3,7 +3,8 @@
 The staff table is a small dimension next to the orders. Every report that
 counts orders per employee aggregates the orders first (map-side combine) and
 joins the per-employee result to staff, so the handful of employees who take
-a large share of all orders never meet the join as hot keys.
+a large share of all orders never meet the join as hot keys; the row-level
+order pairs route those employees' orders through a bounded broadcast.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import full_name
+from keelson.operators.relational import split_hot_join
 from keelson.plans.orders import order_facts_of
 from keelson.session import read_table, scratch_folder
 from keelson.sources.files import bind_record, write_parquet
@@ -45,7 +47,8 @@ def staff_order_pairs_of(staff: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per (staff row, order header row) with equal EmployeeID."""
     s = staff.select("EmployeeID", "FirstName", "LastName")
     o = headers.select("EmployeeID", "OrderID", "OrderDate")
-    return s.join(o, "EmployeeID", "inner").select("EmployeeID", "FirstName", "LastName", "OrderID", "OrderDate")
+    pairs = split_hot_join(o, s, "EmployeeID", "EmployeeID")
+    return pairs.select("EmployeeID", "FirstName", "LastName", "OrderID", "OrderDate")
 
 
 def staff_revenue_per_year_of(staff: DataFrame, headers: DataFrame, details: DataFrame) -> DataFrame:

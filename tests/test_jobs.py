@@ -71,3 +71,15 @@ def test_model_jobs_write_side_outputs(spark, data_root):
     assert lit[100].ln == pytest.approx(4.605170, abs=1e-6)
     assert lit[1000].log10 == pytest.approx(3.0)
     assert lit[10].sqrt == pytest.approx(3.162278, abs=1e-6)
+
+
+def test_split_hot_join_equals_a_plain_join(spark):
+    from keelson.operators.relational import split_hot_join
+
+    # Key 1 holds most rows, key 3 has no dimension row, key None never matches.
+    facts = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 1), (3, 2), (None, 3), (4, 4), (4, 5)],
+                                  "k long, x long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d"), (5, "e")], "k long, name string")
+    got = sorted(map(tuple, split_hot_join(facts, dim, "k", "k", hot_share=0.1).select("k", "x", "name").collect()))
+    want = sorted(map(tuple, facts.join(dim, "k").select("k", "x", "name").collect()))
+    assert got == want
