@@ -33,6 +33,8 @@ MANTISSA_BITS = 10
 ESTIMATE_MARGIN = 0.25
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1_000_000
+# Bits of the filter that leaves most texts without a family where they are: 4 MB at any scale.
+FILTER_BITS = 1 << 25
 
 _BAND_BYTES = 2 * BAND_REGISTERS
 _ROWS_AT_ONCE = 512
@@ -196,6 +198,21 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     return together.mapInArrow(_by_group(_alike_sketches(percent / 100 - ESTIMATE_MARGIN)), "src bigint, dst bigint").distinct()
 
 
+def _possible_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose id may be in ``members``, and all that are, found without a shuffle.
+
+    The ids set bits in a bitmap of fixed size, which is sent out; two ids can share a bit, so the
+    members still have to be joined. A bitmap that fills up costs time, never a row.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bitmap = members.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot).cast("int")
+    byte = F.conv(F.hex(F.substring(F.col("bits"), F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, place % 8) == 1
+    return texts.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot) == F.col("part")).where(is_set).select(texts.columns)
+
+
 def _confirmed_links(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between documents whose full shingle sets are alike."""
     links = reliable_checkpoint(_families(sets, percent))
@@ -205,7 +222,7 @@ def _confirmed_links(texts: DataFrame, sets: DataFrame, percent: int) -> DataFra
     sizes = family.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     placed = _paired_blocks(family.join(sizes, "component"), "component", "blocks").select("doc_id", "block")
-    together = placed.join(texts, "doc_id").repartition("block").sortWithinPartitions("block")
+    together = placed.join(_possible_members(texts, family), "doc_id").repartition("block").sortWithinPartitions("block")
     return together.mapInArrow(_by_group(_alike_sets(percent)), "src bigint, dst bigint").distinct()
 
 
