@@ -5,27 +5,30 @@ edge table ``(src, dst, attributes...)`` in which repeated, parallel and
 self-loop edges are all kept. One-hop operators (degrees, triplets,
 subgraphs, message aggregation) are joins and partial aggregations: a hub
 vertex receiving a large share of all messages costs one partial row per
-map task, and edges of hub vertices meet their endpoint's attributes
-through a bounded broadcast (``split_hot_join``) instead of crowding one
-shuffle partition.
+map task. Edges meet their endpoints' attributes in plain joins to the stored
+vertex table, which Spark splits where a hub crowds a partition.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.operators.relational import split_hot_join
-
 
 @dataclass(frozen=True)
 class Graph:
-    """Vertex and edge tables of a directed property graph."""
+    """Vertex and edge tables of a directed property graph.
+
+    ``known`` may hold the vertices with attributes of their own; all others
+    then have those of ``defaults``.
+    """
 
     vertices: DataFrame
     edges: DataFrame
+    known: DataFrame | None = None
+    defaults: dict = field(default_factory=dict)
 
 
 def endpoint_ids(edges: DataFrame) -> DataFrame:
@@ -44,7 +47,18 @@ def build_graph(vertices: DataFrame, edges: DataFrame, defaults: dict | None = N
     missing = endpoint_ids(edges).join(vertices.select("id"), "id", "left_anti")
     filled = missing.select("id", *[
         F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name) for f in vertices.schema.fields if f.name != "id"])
-    return Graph(vertices.unionByName(filled), edges)
+    return Graph(vertices.unionByName(filled), edges, vertices, defaults)
+
+
+def _with_endpoint(graph: Graph, edges: DataFrame, side: str, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """Add the attributes of every edge's ``src`` or ``dst`` as ``<side>_<attr>``."""
+    table = graph.vertices if graph.known is None else graph.known
+    found = table.select(F.col("id").alias(side), F.struct(*columns).alias("_found"))
+    joined = edges.join(found, side, "inner" if graph.known is None else "left")
+    kinds = table.schema
+    return joined.select(*edges.columns, *[
+        F.when(F.col("_found").isNotNull(), F.col("_found")[c])
+        .otherwise(F.lit(graph.defaults.get(c)).cast(kinds[c].dataType)).alias(f"{side}_{c}") for c in columns])
 
 
 def in_degrees(edges: DataFrame) -> DataFrame:
@@ -65,17 +79,12 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def triplets(graph: Graph, vertex_columns: list[str]) -> DataFrame:
     """Every edge with ``src_<attr>`` and ``dst_<attr>`` columns from its two endpoints."""
-    v = graph.vertices.select("id", *vertex_columns)
-    src_v = v.select(F.col("id").alias("src"), *[F.col(c).alias(f"src_{c}") for c in vertex_columns])
-    dst_v = v.select(F.col("id").alias("dst"), *[F.col(c).alias(f"dst_{c}") for c in vertex_columns])
-    total = graph.edges.count()
-    with_src = split_hot_join(graph.edges, src_v, "src", "src", total_rows=total)
-    return split_hot_join(with_src, dst_v, "dst", "dst", total_rows=total)
+    return _with_endpoint(graph, _with_endpoint(graph, graph.edges, "src", vertex_columns), "dst", vertex_columns)
 
 
 def filter_edges(graph: Graph, predicate: Column) -> Graph:
     """Subgraph keeping the edges that satisfy ``predicate`` and every vertex."""
-    return Graph(graph.vertices, graph.edges.where(predicate))
+    return Graph(graph.vertices, graph.edges.where(predicate), graph.known, graph.defaults)
 
 
 def filter_vertices(graph: Graph, predicate: Column) -> Graph:
@@ -102,10 +111,8 @@ def aggregate_messages(graph: Graph, send_to: str, message: Column, merge, name:
     if send_to not in ("src", "dst"):
         raise ValueError("send_to must be 'src' or 'dst'")
     edges = graph.edges
-    total = edges.count() if (src_columns or dst_columns) else None
     for side, cols in (("src", src_columns), ("dst", dst_columns)):
         if cols:
-            v = graph.vertices.select(F.col("id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in cols])
-            edges = split_hot_join(edges, v, side, side, total_rows=total)
+            edges = _with_endpoint(graph, edges, side, cols)
     msgs = edges.select(F.col(send_to).alias("id"), message.alias("_msg"))
     return msgs.groupBy("id").agg(merge("_msg").alias(name))

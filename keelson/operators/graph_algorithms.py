@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.operators.relational import split_hot_join
 from keelson.session import reliable_checkpoint
 
+
 class ConvergenceError(RuntimeError):
     """An iterative algorithm reached its round cap before its fixed point."""
 
@@ -65,7 +67,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.select(F.col("x").alias("u"), F.col("y").alias("v")).unionByName(
         links.select(F.col("y").alias("u"), F.col("x").alias("v")))
     low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    larger = both.where(F.col("v") > F.col("u")).join(low, "u")
+    larger = split_hot_join(both.where(F.col("v") > F.col("u")), low, "u", "u")
     return larger.select(F.col("v").alias("x"), F.col("m").alias("y")).distinct()
 
 
@@ -110,112 +112,132 @@ def weak_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = 5
 # ---------------------------------------------------------------------------
 # Strongly connected components: trimming plus forward-backward colouring
 # (Orzan 2004; Slota, Rajamanickam, Madduri, "BFS and Coloring-based
-# Parallel Algorithms for Strongly Connected Components", IPDPS 2014). Each
-# outer round trims, to a fixed point, arcs whose source has no in-arc or
-# whose target has no out-arc (their vertices are singleton components);
-# spreads the minimum id forward as a colour; and walks backward from each
-# colour's root within its colour. The vertices reached form the root's
-# component, labelled by the root, which is the smallest id in it. They are
-# removed and the next round works on the rest.
+# Parallel Algorithms for Strongly Connected Components", IPDPS 2014), with
+# chains taken out first. Every pass removes vertices that lack an in-arc or
+# an out-arc, then replaces each chain of vertices with one in-arc and one
+# out-arc by a single arc, found by pointer doubling, so long paths and rings
+# take a logarithmic number of rounds. What is left is coloured: the minimum
+# id spreads forward, and the vertices that reach their colour's root within
+# the colour are its component. Every pass removes a vertex or is the last.
 
 
 def _simple_arcs(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
 
 
-def _trimmed(arcs: DataFrame, max_rounds: int) -> DataFrame:
-    """Arcs left once every vertex lacking an in-arc or an out-arc is removed, repeatedly.
+def _without(arcs: DataFrame, gone: DataFrame) -> DataFrame:
+    """Arcs that touch no vertex of ``gone`` (column ``id``)."""
+    return (arcs.join(gone.select(F.col("id").alias("src")), "src", "left_anti")
+            .join(gone.select(F.col("id").alias("dst")), "dst", "left_anti").select("src", "dst"))
+
+
+def _dead(arcs: DataFrame) -> DataFrame:
+    """Vertices that are only a source or only a target: components of their own."""
+    ends = arcs.select(F.explode(F.array(F.struct(F.col("src").alias("id"), F.lit(1).alias("out")),
+                                         F.struct(F.col("dst").alias("id"), F.lit(0).alias("out")))).alias("e")).select("e.*")
+    return ends.groupBy("id").agg(F.min("out").alias("low"), F.max("out").alias("high")).where("low = high").select("id")
+
+
+def _chains(arcs: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """(``id, head, tail`` of the inner vertices of chains, ``id, component`` of closed rings).
 
-    Each pass finds the dead vertices (only a source, or only a target) from
-    the distinct endpoints and removes their arcs with anti-joins against
-    that small set, so after the first pass the arc table is filtered in
-    place rather than shuffled. The result is hash-partitioned by ``src``.
+    An inner vertex has one in-arc and one out-arc. Each round doubles how far
+    its pointers look; they stop at the first vertex that is not inner. Two
+    stretches of a row that follow each other and have the same smallest id
+    overlap: they go round a ring, and have seen all of it. None if there is
+    no inner vertex.
     """
-    changed = False
-    for _ in range(max_rounds):
-        outs = arcs.select(F.col("src").alias("v")).distinct()
-        ins = arcs.select(F.col("dst").alias("v")).distinct()
-        dead = outs.join(ins, "v", "left_anti").unionByName(ins.join(outs, "v", "left_anti"))
-        dead = reliable_checkpoint(dead)
-        if dead.limit(1).count() == 0:
-            return reliable_checkpoint(_hashed(arcs, "src")) if changed else arcs
-        arcs = reliable_checkpoint(
-            arcs.join(dead.withColumnRenamed("v", "src"), "src", "left_anti")
-            .join(dead.withColumnRenamed("v", "dst"), "dst", "left_anti"))
-        changed = True
-    raise ConvergenceError(f"trimming did not converge in {max_rounds} rounds")
-
-
-def _forward_colours(arcs: DataFrame, max_rounds: int) -> DataFrame:
+    ahead = arcs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("n"), F.min("dst").alias("tail")).where("n = 1")
+    behind = arcs.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("n"), F.min("src").alias("head")).where("n = 1")
+    state = reliable_checkpoint(ahead.drop("n").join(behind.drop("n"), "id").select(
+        "id", "head", "tail", F.col("id").alias("low"), F.lit(False).alias("ring"), F.lit(True).alias("open")))
+    if state.isEmpty():
+        return None
+    while not state.where("open").isEmpty():
+        forward = state.select(F.col("id").alias("tail"), F.col("tail").alias("tail2"), F.col("low").alias("low2"),
+                               F.col("ring").alias("ring2"))
+        backward = state.select(F.col("id").alias("head"), F.col("head").alias("head2"))
+        ring = F.coalesce(F.col("ring") | F.col("ring2") | (F.col("low") == F.col("low2")), F.lit(False))
+        state = reliable_checkpoint(
+            state.join(forward, "tail", "left").join(backward, "head", "left").select(
+                "id", F.coalesce("head2", "head").alias("head"), F.coalesce("tail2", "tail").alias("tail"),
+                F.least("low", "low2").alias("low"), ring.alias("ring"), (F.col("tail2").isNotNull() & ~ring).alias("open")))
+    return state.where("not ring").select("id", "head", "tail"), state.where("ring").select("id", F.col("low").alias("component"))
+
+
+def _forward_colours(arcs: DataFrame) -> DataFrame:
     """``id, colour``: the smallest id from which each vertex of ``arcs`` is reachable."""
-    ids = arcs.select(F.col("src").alias("id")).distinct()
-    lineage = _Lineage()
-    state, _n = lineage.keep(ids.select("id", F.col("id").alias("colour"), F.lit(True).alias("changed")))
-    for _ in range(max_rounds):
+    ids = arcs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    state = reliable_checkpoint(ids.select("id", F.col("id").alias("colour"), F.lit(True).alias("changed")))
+    while not state.where("changed").isEmpty():
         offers = (arcs.join(state.where("changed").select(F.col("id").alias("src"), "colour"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("colour").alias("offer")))
-        better = F.col("offer").isNotNull() & (F.col("offer") < F.col("colour"))
-        state, changed = lineage.keep(state.join(offers, "id", "left").select(
-            "id", F.when(better, F.col("offer")).otherwise(F.col("colour")).alias("colour"), better.alias("changed")),
-            "changed")
-        if changed == 0:
-            out = reliable_checkpoint(state.select("id", "colour"))
-            lineage.release()
-            return out
-    raise ConvergenceError(f"forward colouring did not converge in {max_rounds} rounds")
+        better = F.coalesce(F.col("offer") < F.col("colour"), F.lit(False))
+        state = reliable_checkpoint(state.join(offers, "id", "left").select(
+            "id", F.when(better, F.col("offer")).otherwise(F.col("colour")).alias("colour"), better.alias("changed")))
+    return state.select("id", "colour")
 
 
-def _backward_reach(colours: DataFrame, arcs: DataFrame, max_rounds: int) -> DataFrame:
+def _backward_reach(colours: DataFrame, arcs: DataFrame) -> DataFrame:
     """``id, component`` of the vertices that reach their colour's root within the colour."""
-    same = reliable_checkpoint(_hashed(
+    same = reliable_checkpoint(
         arcs.join(colours.select(F.col("id").alias("src"), F.col("colour").alias("c")), "src")
         .join(colours.select(F.col("id").alias("dst"), F.col("colour").alias("c2")), "dst")
-        .where(F.col("c") == F.col("c2")).select("src", "dst"), "dst"))
-    lineage = _Lineage()
-    state, _n = lineage.keep(colours.select(
-        "id", "colour", (F.col("id") == F.col("colour")).alias("reached"),
-        (F.col("id") == F.col("colour")).alias("fresh")))
-    for _ in range(max_rounds):
+        .where(F.col("c") == F.col("c2")).select("src", "dst"))
+    root = F.col("id") == F.col("colour")
+    state = reliable_checkpoint(colours.select("id", "colour", root.alias("reached"), root.alias("fresh")))
+    while not state.where("fresh").isEmpty():
         news = (same.join(state.where("fresh").select(F.col("id").alias("dst")), "dst", "left_semi")
                 .select(F.col("src").alias("id"), F.lit(True).alias("hit")).distinct())
         newly = F.col("hit").isNotNull() & ~F.col("reached")
-        state, fresh = lineage.keep(state.join(news, "id", "left").select(
-            "id", "colour", (F.col("reached") | newly).alias("reached"), newly.alias("fresh")), "fresh")
-        if fresh == 0:
-            out = reliable_checkpoint(state.where("reached").select("id", F.col("colour").alias("component")))
-            lineage.release()
-            return out
-    raise ConvergenceError(f"backward search did not converge in {max_rounds} rounds")
+        state = reliable_checkpoint(state.join(news, "id", "left").select(
+            "id", "colour", (F.col("reached") | newly).alias("reached"), newly.alias("fresh")))
+    return state.where("reached").select("id", F.col("colour").alias("component"))
 
 
-def strong_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _chain_components(chain: DataFrame, labels: DataFrame) -> DataFrame:
+    """``id, component`` of inner vertices whose chain begins and ends in one component."""
+    known = chain
+    for end in ("head", "tail"):
+        own = labels.select(F.col("id").alias(end), F.col("component").alias(f"{end}_label"))
+        known = known.join(own, end, "left").withColumn(f"{end}_label", F.coalesce(f"{end}_label", end))
+    return known.where("head_label = tail_label").select("id", F.col("head_label").alias("component"))
+
+
+def strong_components(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest id among the vertices mutually reachable with each vertex.
 
-    Runs to completion; ``max_rounds`` bounds every loop, and reaching it
-    raises ``ConvergenceError``. Self-loops and repeated edges change nothing.
+    Runs to completion whatever the length of paths. Self-loops and repeated
+    edges change nothing.
     """
-    arcs = reliable_checkpoint(_hashed(_simple_arcs(edges), "src"))
-    found_parts = []
-    for _ in range(max_rounds):
-        arcs = _trimmed(arcs, max_rounds)
-        if arcs.limit(1).count() == 0:
-            break
-        colours = _forward_colours(arcs, max_rounds)
-        found = _backward_reach(colours, arcs, max_rounds)
-        found_parts.append(found)
-        gone = found.select("id")
-        arcs = reliable_checkpoint(_hashed(
-            arcs.join(gone.withColumnRenamed("id", "src"), "src", "left_anti")
-            .join(gone.withColumnRenamed("id", "dst"), "dst", "left_anti"), "src"))
-    else:
-        raise ConvergenceError(f"strong components did not converge in {max_rounds} rounds")
+    arcs = reliable_checkpoint(_simple_arcs(edges))
     ids = vertex_ids.select("id")
-    if not found_parts:
-        return ids.select("id", F.col("id").alias("component"))
-    labelled = found_parts[0]
-    for part in found_parts[1:]:
-        labelled = labelled.unionByName(part)
-    return ids.join(labelled, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    labels = ids.select("id", F.col("id").alias("component")).limit(0)
+    chains = []
+    while not arcs.isEmpty():
+        dead = reliable_checkpoint(_dead(arcs))
+        trimmed = not dead.isEmpty()
+        if trimmed:
+            arcs = reliable_checkpoint(_without(arcs, dead))
+        found = _chains(arcs)
+        if found is not None:
+            chain, rings = found
+            chains.append(chain)
+            labels = labels.unionByName(rings)
+            short = chain.select(F.col("head").alias("src"), F.col("tail").alias("dst")).where("src != dst")
+            inner = chain.select("id").unionByName(rings.select("id"))
+            arcs = reliable_checkpoint(_without(arcs, inner).unionByName(short).distinct())
+        elif not trimmed:
+            part = reliable_checkpoint(_backward_reach(_forward_colours(arcs), arcs))
+            labels = labels.unionByName(part)
+            arcs = reliable_checkpoint(_without(arcs, part))
+    labels = reliable_checkpoint(labels)
+    for chain in reversed(chains):
+        labels = reliable_checkpoint(labels.unionByName(_chain_components(chain, labels)))
+    least = labels.groupBy("component").agg(F.least(F.col("component"), F.min("id")).alias("least"))
+    named = split_hot_join(labels, reliable_checkpoint(least), "component", "component").select("id", "least")
+    roots = least.select(F.col("component").alias("id"), "least")
+    return ids.join(named.unionByName(roots).distinct(), "id", "left").select("id", F.coalesce("least", "id").alias("component"))
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.session import reliable_checkpoint
+
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """Combine one-row DataFrames with distinct columns into one row, without a join.
@@ -23,19 +25,20 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 def positions(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     """Add 1-based positions in a total order without sending all rows through one task.
 
-    The rows are range-partitioned by the sort; each partition numbers its
-    own rows, and a table of per-partition row counts (one row per
-    partition) gives every partition its offset.
+    The sorted rows are numbered once, partition by partition, and written as
+    a reliable checkpoint. Partition sizes and positions both come from that
+    table, so they always belong to the same partitioning.
     """
     from pyspark.sql import Window
 
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count("*").alias("_n"))
+    numbered = reliable_checkpoint(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
+    # The id holds the partition in its upper bits and the row within it in the lower 33.
+    part, local = F.shiftright("_row", 33), F.col("_row").bitwiseAND((1 << 33) - 1)
+    sizes = numbered.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_offset"))
+    return (numbered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_offset") + local + 1).cast("bigint"))
+            .drop("_part", "_row", "_offset"))
 
 
 def split_hot_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

@@ -12,9 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-# A pivot over more distinct values than this is refused rather than gathered.
-MAX_CROSSTAB_VALUES = 10_000
-
 
 def is_missing(df: DataFrame, column: str) -> Column:
     """True when the value is null, or NaN for a floating-point column."""
@@ -100,18 +97,13 @@ def crosstab_long(df: DataFrame, a: str, b: str, count_name: str = "n") -> DataF
     """Contingency table of ``a`` against ``b`` in long form over the full grid.
 
     One row per pair of a distinct ``a`` value and a distinct ``b`` value (null
-    is a value of each), with the number of rows, 0 for empty cells. The pair
-    counts are one partial aggregation; the distinct ``b`` values are bounded
-    by ``MAX_CROSSTAB_VALUES`` as in a pivot, and every ``a`` group is expanded
-    over them and matched to the counts with a null-safe equi-join.
+    is a value of each), with the number of rows, 0 for empty cells. The grid
+    is the product of the two tables of distinct values, because that is what
+    the result holds; no values pass through the driver. For columns with very
+    many values, ``pair_counts`` returns the occurring pairs alone.
     """
     counts = df.groupBy(a, b).agg(F.count("*").alias(count_name))
-    b_values = [r[0] for r in counts.select(b).distinct().limit(MAX_CROSSTAB_VALUES + 1).collect()]
-    if len(b_values) > MAX_CROSSTAB_VALUES:
-        raise ValueError(f"{b} has more than {MAX_CROSSTAB_VALUES} distinct values; too many for a crosstab")
-    b_type = df.schema[b].dataType
-    grid_b = F.array(*[F.lit(v).cast(b_type) for v in b_values]) if b_values else F.array().cast(f"array<{b_type.simpleString()}>")
-    grid = counts.select(a).distinct().select(F.col(a).alias("_grid_a"), F.explode(grid_b).alias("_grid_b"))
+    grid = counts.select(F.col(a).alias("_grid_a")).distinct().crossJoin(counts.select(F.col(b).alias("_grid_b")).distinct())
     cond = grid["_grid_a"].eqNullSafe(counts[a]) & grid["_grid_b"].eqNullSafe(counts[b])
     joined = grid.join(counts, cond, "left")
     return joined.select(F.col("_grid_a").alias(a), F.col("_grid_b").alias(b),

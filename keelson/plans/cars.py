@@ -18,7 +18,7 @@ def cars_export_job(spark: SparkSession, csv_path: str, output: str) -> DataFram
     its own) and replaces earlier output as a whole. Returns the Parquet copy
     read back, with the catalogue's column order and types.
     """
-    cars = read_csv_inferred(spark, csv_path, hints=CAR).select(*CAR_COLUMNS)
+    cars = read_csv_inferred(spark, csv_path, hints=CAR, line_breaks=True).select(*CAR_COLUMNS)
     write_parquet(cars.agg(F.count("*").alias("n_cars")), f"{output}/count")
     write_csv(cars, f"{output}/csv")
     write_parquet(cars, f"{output}/parquet", partition_by=["year"])

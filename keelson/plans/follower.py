@@ -124,8 +124,9 @@ def component_counts(spark: SparkSession, folder: str) -> DataFrame:
     graph = _checkpointed_graph(spark, folder)
     weak = ga.weak_components(_ids(graph), graph.edges)
     strong = ga.strong_components(_ids(graph), graph.edges)
-    return side_by_side(weak.agg(F.count_distinct("component").alias("n_weak")),
-                        strong.agg(F.count_distinct("component").alias("n_strong")))
+    is_root = F.col("id") == F.col("component")
+    return side_by_side(weak.agg(F.count_if(is_root).alias("n_weak")),
+                        strong.agg(F.count_if(is_root).alias("n_strong")))
 
 
 def component_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,3 +184,14 @@ def follower_message_degrees(spark: SparkSession, folder: str) -> DataFrame:
     both = ins.join(outs, "id", "full_outer")
     return both.select("id", F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),
                        F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"))
+
+
+def follower_component_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the largest weak and strong component and its share of all vertices."""
+    graph = _checkpointed_graph(spark, folder)
+    parts = {"weak": ga.weak_components(_ids(graph), graph.edges), "strong": ga.strong_components(_ids(graph), graph.edges)}
+    rows = [labels.groupBy("component").agg(F.count("*").alias("size")).agg(
+        F.coalesce(F.max("size"), F.lit(0)).cast("bigint").alias("largest_size"), F.sum("size").alias("n")).select(
+        F.lit(kind).alias("kind"), "largest_size", (F.col("largest_size") / F.col("n")).alias("share"))
+        for kind, labels in parts.items()]
+    return rows[0].unionByName(rows[1])

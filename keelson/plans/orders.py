@@ -154,11 +154,11 @@ def approx_customers_per_country_of(headers: DataFrame, lg_config_k: int = 14) -
 def approx_median_order_total_per_year_of(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median order total per Year with mergeable quantile summaries.
 
-    The rank error is at most ``1 / accuracy`` of the group's count.
+    The rank error is at most ``1 / accuracy`` of the group's count. Orders without a
+    total don't count; a year of nothing else has no orders and a null median.
     """
-    valued = facts.where(F.col("Total").isNotNull())
-    return valued.groupBy("Year").agg(
-        F.count("*").alias("n_orders"),
+    return facts.groupBy("Year").agg(
+        F.count("Total").alias("n_orders"),
         F.percentile_approx("Total", 0.5, accuracy).alias("median_total"),
     )
 
@@ -285,3 +285,26 @@ def customer_order_value_job(spark: SparkSession, folder: str, output: str | Non
     write_parquet(revenue_per_month_of(facts), f"{output}/revenue_per_month")
     write_parquet(avg_order_per_customer_year_of(facts), f"{output}/avg_per_customer_year")
     return avg_order_per_customer_of(facts)
+
+
+def monthly_order_growth_of(facts: DataFrame) -> DataFrame:
+    """Orders and revenue per (ShipCountry, Year, Month) and their change from the month before.
+
+    ``facts`` is aggregated to one row per country and month first; the change compares rows of
+    one country in order of time and is null unless the row before is of the calendar month before.
+    """
+    from pyspark.sql import Window
+
+    months = facts.where(F.col("Year").isNotNull()).groupBy("ShipCountry", "Year", "Month").agg(
+        F.count("*").alias("n_orders"), F.sum("Total").alias("revenue"))
+    number = F.col("Year") * 12 + F.col("Month")
+    before = Window.partitionBy("ShipCountry").orderBy(number)
+    follows = F.lag(number).over(before) == number - 1
+    return months.select("ShipCountry", "Year", "Month", "n_orders", "revenue", *[
+        F.when(follows, F.col(c) - F.lag(c).over(before)).alias(name)
+        for c, name in (("n_orders", "orders_change"), ("revenue", "revenue_change"))])
+
+
+def monthly_order_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month change of revenue and order count per ship country."""
+    return monthly_order_growth_of(_facts(spark, folder))

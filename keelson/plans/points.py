@@ -21,7 +21,7 @@ from keelson.sources.files import write_parquet
 KS = (2, 4)
 MAX_ITER = 20
 TOL = 1e-4
-SEED = 7
+SEEDS = (7, 11, 13, 17, 19)
 # The literal values of the math program.
 LITERAL_VALUES = [10, 100, 1000]
 
@@ -31,8 +31,14 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_kmeans(points: DataFrame, k: int) -> KMeansModel:
-    km = KMeans(k=k, maxIter=MAX_ITER, tol=TOL, seed=SEED, featuresCol="features", predictionCol="cluster")
-    return km.fit(assemble(points.select("point_id", "X", "Y"), ["X", "Y"]))
+    """The fit of lowest cost over several seeded starts; one start may end in a poor optimum."""
+    features = assemble(points.select("point_id", "X", "Y"), ["X", "Y"]).select("features").persist()
+    try:
+        fits = [KMeans(k=k, maxIter=MAX_ITER, tol=TOL, seed=seed, featuresCol="features", predictionCol="cluster")
+                .fit(features) for seed in SEEDS]
+        return min(fits, key=cost_of)
+    finally:
+        features.unpersist()
 
 
 def centres_of(spark: SparkSession, model: KMeansModel, k: int) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# Columns are found by position, so every file's header is checked against the first one's.
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "enforceSchema": "false"}
 # Leading and trailing spaces are data (a country name may end in a space).
 _CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -27,16 +28,19 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | None = None,
-                      hints: StructType | None = None) -> DataFrame:
+                      hints: StructType | None = None, line_breaks: bool = False) -> DataFrame:
     """Headed CSV with column types inferred from the data, or read with ``schema`` when given.
 
     ``hints`` fixes the type of the columns it names (matched without regard
     to case): text that looks numeric, such as a zip code with a leading
     zero, stays text, and ids get their declared width. The other columns
     keep their inferred types. Inference costs a full extra scan of the
-    input; pass ``schema`` for large inputs whose layout is known.
+    input; pass ``schema`` for large inputs whose layout is known. Text that
+    may hold line breaks needs ``line_breaks``; each file is then read by one task.
     """
-    reader = spark.read.options(**_CSV_OPTIONS)
+    def options():
+        return spark.read.options(**_CSV_OPTIONS).option("multiLine", str(line_breaks).lower())
+    reader = options()
     if schema is not None:
         return reader.schema(schema).csv(path)
     inferred = reader.option("inferSchema", "true").csv(path)
@@ -44,7 +48,7 @@ def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | None
         return inferred
     declared = {f.name.lower(): f.dataType for f in hints.fields}
     fields = [StructField(f.name, declared.get(f.name.lower(), f.dataType), True) for f in inferred.schema.fields]
-    return spark.read.options(**_CSV_OPTIONS).schema(StructType(fields)).csv(path)
+    return options().schema(StructType(fields)).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, folder: str, keep: Sequence[str] | None = None,

@@ -57,7 +57,7 @@ def ingest_ratings(spark: SparkSession, landing: str, output: str, trigger: dict
 
 
 def movie_rating_stats(spark: SparkSession, landing: str, output: str, trigger: dict | None = None,
-                       max_files: int | None = None, n_buckets: int = 64) -> DataFrame:
+                       max_files: int | None = None) -> DataFrame:
     """Running count and mean rating per product, kept in the keyed table ``<output>/stats``.
 
     The running sums live in the streaming state store; each micro-batch
@@ -71,37 +71,42 @@ def movie_rating_stats(spark: SparkSession, landing: str, output: str, trigger:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         keyed_table.merge(spark, batch.select("product", "n_ratings", "sum_rating"), table,
-                          keys=["product"], prefer=["n_ratings", "sum_rating"], n_buckets=n_buckets)
+                          keys=["product"], prefer=["n_ratings", "sum_rating"])
 
     query = _run(running.writeStream.outputMode("update").foreachBatch(write_batch), output, trigger).start()
     _wait(query)
-    stats = keyed_table.read(spark, table, "product int, n_ratings bigint, sum_rating double")
+    stats = keyed_table.read(spark, table, ["product"], ["n_ratings", "sum_rating"], "product int, n_ratings bigint, sum_rating double")
     return stats.select("product", "n_ratings", (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"))
 
 
-def upsert_latest_ratings(spark: SparkSession, lines: DataFrame, table: str, n_buckets: int = 64) -> None:
+def upsert_latest_ratings(spark: SparkSession, lines: DataFrame, table: str) -> None:
     """Merge rating lines into the keyed table of current ratings per (user, product).
 
     The line with the greatest ts wins, ties by the higher rating, so batches
     may arrive in any order and a batch may be applied twice.
     """
     ratings = lines.select(*parse_rating_line("value", with_ts=True))
-    keyed_table.merge(spark, ratings, table, keys=["user", "product"], prefer=["ts", "rating"], n_buckets=n_buckets)
+    keyed_table.merge(spark, ratings, table, keys=["user", "product"], prefer=["ts", "rating"])
+
+
+def latest_ratings(spark: SparkSession, table: str) -> DataFrame:
+    """The current rating of every (user, product) in the keyed table ``table``."""
+    return keyed_table.read(spark, table, ["user", "product"], ["ts", "rating"],
+                            "user int, product int, rating double, ts bigint").select("user", "product", "rating", "ts")
 
 
 def latest_ratings_stream(spark: SparkSession, landing: str, output: str, trigger: dict | None = None,
-                          max_files: int | None = None, n_buckets: int = 64) -> DataFrame:
+                          max_files: int | None = None) -> DataFrame:
     """Keep ``<output>/latest`` current as rating lines arrive, one merge per micro-batch."""
     table = f"{output}/latest"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest_ratings(spark, batch, table, n_buckets)
+        upsert_latest_ratings(spark, batch, table)
 
     stream = _lines_stream(spark, landing, max_files)
     query = _run(stream.writeStream.foreachBatch(write_batch), output, trigger).start()
     _wait(query)
-    return keyed_table.read(spark, table, "user int, product int, rating double, ts bigint").select(
-        "user", "product", "rating", "ts")
+    return latest_ratings(spark, table)
 
 
 def order_revenue(spark: SparkSession, landing: str, headers: DataFrame, output: str,

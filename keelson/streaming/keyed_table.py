@@ -1,28 +1,29 @@
 """A keyed Parquet table updated by merge.
 
-Rows are spread over ``n_buckets`` hash buckets of the key, stored as one
-Parquet partition per bucket. A merge reads only the buckets the incoming
-rows touch, resolves each key to one row, and rewrites just those buckets
-(dynamic partition overwrite); untouched buckets are left as they are.
-Resolution is a deterministic, associative choice (the greatest row by a
-preference order), so merging batches in any order, or the same batch twice,
-gives the same table.
+A merge writes only the incoming rows, one per key, to a folder of their own, and then enters that
+folder in the table's log. Readers take the folders that the log names and resolve each key to one
+row. When several folders of like size have gathered, they are written again as one, and the log
+says which it replaces; so a row is rewritten a few times in all, however often others change.
+
+A folder counts from the moment its log entry exists. A job that stops earlier leaves the table as
+it was, and the replayed batch is written anew. Resolution is a deterministic, associative choice
+(the greatest row by a preference order), so the same batch may be merged twice. Folders that were
+replaced stay for readers that still use them; clearing them out is a matter of retention.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.session import reliable_checkpoint
-
-BUCKET = "_bucket"
-
-
-def _bucket(keys: Sequence[str], n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
+_LOG = "folder string, n_rows bigint, replaces array<string>"
+# Folders whose row counts lie within this factor are of like size; so many are merged into one.
+FAN_IN = 8
 
 
 def resolve(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
@@ -38,47 +39,59 @@ def resolve(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> Data
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been written at ``path``."""
-    from pyspark.errors import AnalysisException
-
+    """True when a Parquet table has been written at ``path``; other errors are raised."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND" or "Unable to infer schema" in str(error):
+            return False
+        raise
     return True
 
 
-def merge(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], prefer: Sequence[str],
-          n_buckets: int = 64) -> None:
-    """Merge ``batch`` into the keyed table at ``path`` (created on first use).
+def _live_folders(spark: SparkSession, path: str) -> dict[str, int]:
+    """Folders that make up the table now, with their numbers of rows."""
+    if not table_exists(spark, f"{path}/log"):
+        return {}
+    entries = spark.read.schema(_LOG).parquet(f"{path}/log").collect()
+    replaced = {old for e in entries for old in e["replaces"]}
+    return {e["folder"]: e["n_rows"] for e in entries if e["folder"] not in replaced}
 
-    The incoming rows are resolved per key and cached for the duration of
-    the merge; the merged buckets are written as a reliable checkpoint first,
-    so the rewrite never reads the files it replaces, and each touched bucket
-    is rewritten as one file.
-    """
-    from pyspark import StorageLevel
 
-    columns = batch.columns
-    incoming = resolve(batch, keys, prefer).withColumn(BUCKET, _bucket(keys, n_buckets))
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        if table_exists(spark, path):
-            current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-            merged = reliable_checkpoint(resolve(current.unionByName(incoming), [*keys, BUCKET], prefer))
-        else:
-            merged = incoming
-        (merged.select(*columns, BUCKET).repartition(BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
-    finally:
-        incoming.unpersist()
-
-
-def read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The keyed table without its bucket column; empty with ``schema`` if nothing was merged yet."""
-    if schema is not None and not table_exists(spark, path):
+def write_folder(spark: SparkSession, rows: DataFrame, path: str) -> tuple[str, int]:
+    """Write ``rows`` beside the table's data; they don't belong to it before ``enter_folder``."""
+    folder = uuid.uuid4().hex
+    rows.write.parquet(f"{path}/data/{folder}")
+    return folder, spark.read.parquet(f"{path}/data/{folder}").count()
+
+
+def enter_folder(spark: SparkSession, path: str, folder: str, n_rows: int, replaces: Sequence[str] = ()) -> None:
+    """Make a written folder part of the table, in place of those it ``replaces``."""
+    entry = spark.createDataFrame([(folder, n_rows, list(replaces))], _LOG).coalesce(1)
+    entry.write.mode("append").parquet(f"{path}/log")
+
+
+def merge(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], prefer: Sequence[str]) -> None:
+    """Merge ``batch`` into the keyed table at ``path`` (created on first use)."""
+    folder, n_rows = write_folder(spark, resolve(batch, keys, prefer), path)
+    if n_rows:
+        enter_folder(spark, path, folder, n_rows)
+        _compact(spark, path, keys, prefer)
+
+
+def _compact(spark: SparkSession, path: str, keys: Sequence[str], prefer: Sequence[str]) -> None:
+    by_size = defaultdict(list)
+    for folder, n_rows in _live_folders(spark, path).items():
+        by_size[(n_rows.bit_length() - 1) // (FAN_IN.bit_length() - 1)].append(folder)
+    for folders in by_size.values():
+        if len(folders) >= FAN_IN:
+            rows = spark.read.parquet(*[f"{path}/data/{f}" for f in folders])
+            enter_folder(spark, path, *write_folder(spark, resolve(rows, keys, prefer), path), replaces=folders)
+
+
+def read(spark: SparkSession, path: str, keys: Sequence[str], prefer: Sequence[str], schema: str) -> DataFrame:
+    """The current rows, one per key; empty with ``schema`` if nothing was merged yet."""
+    folders = _live_folders(spark, path)
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BUCKET)
+    return resolve(spark.read.schema(schema).parquet(*[f"{path}/data/{f}" for f in folders]), keys, prefer)

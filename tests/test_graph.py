@@ -139,3 +139,21 @@ def test_pagerank_matches_brute_force(spark, data_root):
     want = sorted(got.items(), key=lambda kv: (-kv[1], kv[0]))
     assert [r.id for r in order] == [k for k, _ in want]
     assert [r.position for r in order] == list(range(1, len(want) + 1))
+
+
+def test_a_long_path_and_a_long_ring_have_exact_strong_components(spark):
+    n = 100_000
+    path = spark.range(n - 1).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    ring = spark.range(n).select((F.col("id") + n).alias("src"), ((F.col("id") + 1) % n + n).alias("dst"))
+    found = ga.strong_components(spark.range(2 * n), path.unionByName(ring))
+    wrong = found.where(F.col("component") != F.when(F.col("id") < n, F.col("id")).otherwise(n))
+    assert found.count() == 2 * n and wrong.isEmpty()
+
+
+def test_chains_between_components_stay_apart_and_chains_within_join(spark):
+    edges = spark.createDataFrame(
+        [(5, 6), (6, 5), (6, 7), (7, 8), (8, 9), (9, 10), (10, 9), (9, 2), (2, 1), (1, 9), (20, 21), (21, 20)],
+        "src long, dst long")
+    ids = g.endpoint_ids(edges)
+    assert _as_dict(ga.strong_components(ids, edges)) == {
+        5: 5, 6: 5, 7: 7, 8: 8, 9: 1, 10: 1, 1: 1, 2: 1, 20: 20, 21: 20}

@@ -83,3 +83,14 @@ def test_split_hot_join_equals_a_plain_join(spark):
     got = sorted(map(tuple, split_hot_join(facts, dim, "k", "k", hot_share=0.1).select("k", "x", "name").collect()))
     want = sorted(map(tuple, facts.join(dim, "k").select("k", "x", "name").collect()))
     assert got == want
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_keep_every_row_with_columns_that_are_not_sorted_by(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(400_000).select("id", F.xxhash64("id").alias("v"), F.lit("other").alias("extra"))
+        got = positions(df, [F.asc("v")], "pos").agg(F.count("*"), F.count_distinct("pos"), F.min("pos"), F.max("pos")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == (400_000, 400_000, 1, 400_000)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
 import pytest
 
-from keelson.streaming import jobs
+from keelson.streaming import jobs, keyed_table
 
 
 def _folder(label: str) -> str:
@@ -45,9 +46,9 @@ def test_movie_stats_restart_counts_each_line_once(spark):
     root = _folder("stats")
     landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
     _land(spark, landing, "a", ["1::10::4::100", "2::10::2::50"])
-    jobs.movie_rating_stats(spark, landing, out, n_buckets=4)
+    jobs.movie_rating_stats(spark, landing, out)
     _land(spark, landing, "b", ["3::10::3::10", "3::11::5::10"])
-    got = {r.product: (r.n_ratings, r.avg_rating) for r in jobs.movie_rating_stats(spark, landing, out, n_buckets=4).collect()}
+    got = {r.product: (r.n_ratings, r.avg_rating) for r in jobs.movie_rating_stats(spark, landing, out).collect()}
     assert got == {10: (3, 3.0), 11: (1, 5.0)}
 
 
@@ -56,11 +57,27 @@ def test_latest_rating_upsert_is_order_free_and_idempotent(spark):
     b1 = spark.createDataFrame([("1::10::4::100",), ("1::10::2::90",), ("2::10::1::5",)], "value string")
     b2 = spark.createDataFrame([("1::10::3::100",), ("1::10::1::80",), ("2::10::5::7",)], "value string")
     for batch in (b2, b1, b1, b2):
-        jobs.upsert_latest_ratings(spark, batch, table, n_buckets=4)
-    got = sorted(tuple(r) for r in jobs.keyed_table.read(spark, table).select("user", "product", "rating", "ts").collect())
+        jobs.upsert_latest_ratings(spark, batch, table)
+    got = sorted(tuple(r) for r in jobs.latest_ratings(spark, table).collect())
     assert got == [(1, 10, 4.0, 100), (2, 10, 5.0, 7)]
 
 
+def test_a_merge_leaves_earlier_files_alone_and_survives_a_stop_before_its_entry(spark):
+    table = os.path.join(_folder("keyed"), "t")
+    schema = "k int, v int"
+    rows = lambda pairs: spark.createDataFrame(pairs, schema).coalesce(1)
+    current = lambda: sorted(tuple(r) for r in keyed_table.read(spark, table, ["k"], ["v"], schema).collect())
+    keyed_table.merge(spark, rows([(1, 1), (2, 5)]), table, ["k"], ["v"])
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{table}/data/*/part-*")}
+    keyed_table.write_folder(spark, rows([(1, 9)]), table)
+    assert current() == [(1, 1), (2, 5)]
+    for i in range(keyed_table.FAN_IN + 1):
+        keyed_table.merge(spark, rows([(1, 9), (3, i)]), table, ["k"], ["v"])
+    assert current() == [(1, 9), (2, 5), (3, keyed_table.FAN_IN)]
+    assert all(os.path.getmtime(f) == t for f, t in before.items())
+    assert len(keyed_table._live_folders(spark, table)) < keyed_table.FAN_IN
+
+
 def test_order_revenue_stream_matches_batch_and_survives_restart(spark):
     root = _folder("revenue")
     landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
