@@ -65,3 +65,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def stored_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder as Parquet and read it back.
+
+    An aggregate, and a checkpoint of one, keeps its rows partitioned by its
+    keys, so Spark can't split the hot keys of a table that joins it. A stored
+    table has no partitioning and a known size: the join splits hot keys at run
+    time, or broadcasts the table where it is small.
+    """
+    path = scratch_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
