@@ -111,41 +111,33 @@ def latest_ratings_stream(spark: SparkSession, landing: str, output: str, trigge
 
 def order_revenue(spark: SparkSession, landing: str, headers: DataFrame, output: str,
                   trigger: dict | None = None, max_files: int | None = None) -> DataFrame:
-    """Revenue per (Month, Year) from arriving order lines, with order headers as reference data.
-
-    Each micro-batch totals its lines per order (partial aggregation), joins
-    the totals to every header row of the order (repeats included; lines
-    without a header never count), sums per month and writes that batch's
-    contribution to ``<output>/partials/batch=<id>``, replacing any earlier
-    attempt of the same batch. The result is the sum of all contributions,
-    so late lines still add to their own month and a restart neither loses
-    nor double-counts lines.
+    """Revenue per (Month, Year) from arriving order lines, kept in the keyed table ``<output>/revenue``.
+
+    ``headers`` is reference data: a line counts once for every header row of
+    its order, repeats included, and never without one. The running sums live
+    in the streaming state store; each micro-batch emits the months it
+    changed, and they replace their rows by merge. Late lines still add to
+    their own month, and a replayed batch carries the same totals.
     """
     date = iso_date("OrderDate")
     calendar = headers.select("OrderID", F.month(date).alias("Month"), F.year(date).alias("Year"))
     reader = spark.readStream.schema(ORDER_LINE).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    lines = reader.parquet(landing)
-    partials = f"{output}/partials"
+    lines = reader.parquet(landing).select("OrderID", line_net_price().alias("net"))
+    running = lines.join(calendar, "OrderID").groupBy("Month", "Year").agg(F.sum("net").alias("revenue"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        per_order = (batch.select("OrderID", line_net_price().alias("net"))
-                     .groupBy("OrderID").agg(F.sum("net").alias("total")))
-        per_month = (per_order.join(calendar, "OrderID", "inner")
-                     .groupBy("Month", "Year").agg(F.sum("total").alias("revenue")))
-        (per_month.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .parquet(f"{partials}/batch={batch_id}"))
-
-    query = _run(lines.writeStream.foreachBatch(write_batch), output, trigger).start()
+        totals = batch.select("Month", "Year", "revenue", F.lit(batch_id).cast("bigint").alias("batch"))
+        keyed_table.merge(spark, totals, f"{output}/revenue", keys=["Month", "Year"], prefer=["batch", "revenue"])
+
+    query = _run(running.writeStream.outputMode("update").foreachBatch(write_batch), output, trigger).start()
     _wait(query)
     return revenue_so_far(spark, output)
 
 
 def revenue_so_far(spark: SparkSession, output: str) -> DataFrame:
-    """Current revenue per (Month, Year): the sum of every written batch contribution."""
-    schema = "Month int, Year int, revenue double"
-    if not keyed_table.table_exists(spark, f"{output}/partials"):
-        return spark.createDataFrame([], schema)
-    parts = spark.read.schema(schema).parquet(f"{output}/partials/*")
-    return parts.groupBy("Month", "Year").agg(F.sum("revenue").alias("revenue"))
+    """Current revenue per (Month, Year)."""
+    totals = keyed_table.read(spark, f"{output}/revenue", ["Month", "Year"], ["batch", "revenue"],
+                              "Month int, Year int, batch bigint, revenue double")
+    return totals.select("Month", "Year", "revenue")
