@@ -55,12 +55,9 @@ def predict(model: ALSModel, test: DataFrame) -> DataFrame:
 
 def prediction_errors_of(predictions: DataFrame) -> DataFrame:
     """One row: test rows, unscorable rows, scored rows and SSE, MSE, RMSE over the scored ones."""
-    unscorable = F.col("prediction").isNull() | F.isnan("prediction")
-    counts = predictions.agg(F.count("*").alias("n_test"), F.count_if(unscorable).alias("n_dropped"))
-    metrics = regression_metrics(predictions, "rating")
-    both = side_by_side(counts, metrics)
-    return both.select("n_test", "n_dropped", (F.col("n_test") - F.col("n_dropped")).alias("n_scored"),
-                       "sse", "mse", "rmse")
+    return regression_metrics(predictions, "rating").select(
+        F.col("n_rows").alias("n_test"), (F.col("n_rows") - F.col("n")).alias("n_dropped"), F.col("n").alias("n_scored"),
+        "sse", "mse", "rmse")
 
 
 def line_counts_of(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
