@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,38 @@ def test_mileage_regression_beats_the_mean_and_fits(spark, data_root):
     assert abs(residuals) < 0.05
 
 
+def _elastic_net(x, y, penalty: float, l1_share: float):
+    """Coefficients and intercept by coordinate descent; the penalty counts in units of the label's deviation."""
+    spread, scale = x.std(axis=0), y.std()
+    xs, ys = (x - x.mean(axis=0)) / spread, (y - y.mean()) / scale
+    gram, target = xs.T @ xs / len(y), xs.T @ ys / len(y)
+    l1, l2 = penalty / scale * l1_share, penalty / scale * (1 - l1_share)
+    w = np.zeros(x.shape[1])
+    for _ in range(20_000):
+        before = w.copy()
+        for j in range(len(w)):
+            rest = target[j] - gram[j] @ w + gram[j, j] * w[j]
+            w[j] = np.sign(rest) * max(abs(rest) - l1, 0.0) / (gram[j, j] + l2)
+        if np.abs(w - before).max() < 1e-12:
+            break
+    coefficients = w * scale / spread
+    return coefficients, y.mean() - x.mean(axis=0) @ coefficients
+
+
+def test_mileage_coefficients_and_predictions_match_coordinate_descent(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    train = mileage.training_rows(spark.read.parquet(f"{folder}/car_mileage.parquet")).toPandas()
+    expected, intercept = _elastic_net(train[mileage.FEATURES].to_numpy(float), train[mileage.LABEL].to_numpy(float),
+                                       mileage.REG_PARAM, mileage.ELASTIC_NET_PARAM)
+    got = {r.term: r.value for r in mileage.mileage_linreg_coefficients(spark, folder).collect()}
+    assert got.pop("intercept") == pytest.approx(intercept, rel=1e-2)
+    rows = mileage.mileage_linreg_test_predictions(spark, folder).toPandas()
+    by_hand = rows[mileage.FEATURES].to_numpy(float) @ expected + intercept
+    assert len(rows) > 0 and np.abs(rows["prediction"] - by_hand).max() < 0.02
+    spread = train[mileage.FEATURES].std().to_numpy()
+    assert np.abs((np.array([got[f] for f in mileage.FEATURES]) - expected) * spread).max() < 0.01
+
+
 def test_survival_tree_quality(spark, data_root):
     folder = f"{data_root}/sf0.1"
     job = passengers.survival_tree_job(spark, folder).first()
