@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.session import reliable_checkpoint
+from keelson.session import reliable_checkpoint, stored_table
 
 BLOCK_CHARS = 4096
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -93,9 +93,9 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
         F.transform(_blocks(F.col("body")), lambda b: _signature(b, seed)).alias("s")))
     known = reliable_checkpoint(
         rows.select("row", "doc_id", "text_sha256").join(_text_names(rows.select("row", "s"), names), "row"))
-    groups = known.groupBy("level", "name").agg(
+    groups = stored_table(known.groupBy("level", "name").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first"),
-        F.count("*").alias("group_size"))
+        F.count("*").alias("group_size")), "text-groups")
     return known.join(groups, ["level", "name"]).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")

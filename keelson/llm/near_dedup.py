@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.shingles import mix, shingle_hashes, text_buffer
 from keelson.operators.graph_algorithms import weak_components
-from keelson.session import reliable_checkpoint
+from keelson.session import reliable_checkpoint, stored_table
 
 SIMILARITY_PERCENT = 75
 BANDS = 32
@@ -191,7 +191,7 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     bands = sets.select("doc_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring(F.col("registers"), i * _BAND_BYTES + 1, F.lit(_BAND_BYTES)))))
     filled = bands.where(F.col("col") != F.lit(bytes(_BAND_BYTES))).select("doc_id", F.xxhash64("pos", "col").alias("band"))
-    shared = filled.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored_table(filled.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
     members = filled.join(shared, "band").withColumn("blocks", F.ceil(F.col("n") / BLOCK_DOCUMENTS))
     placed = _paired_blocks(members, "band", "blocks").select("doc_id", "block").join(sets, "doc_id")
     together = placed.select("block", "doc_id", "n_shingles", "registers").repartition("block").sortWithinPartitions("block")
@@ -219,8 +219,8 @@ def _confirmed_links(texts: DataFrame, sets: DataFrame, percent: int) -> DataFra
     ids = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     family = reliable_checkpoint(weak_components(ids, links).select(F.col("id").alias("doc_id"), "component").join(
         sets.select("doc_id", "n_shingles"), "doc_id"))
-    sizes = family.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    sizes = stored_table(family.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")), "family-sizes")
     placed = _paired_blocks(family.join(sizes, "component"), "component", "blocks").select("doc_id", "block")
     together = placed.join(_possible_members(texts, family), "doc_id").repartition("block").sortWithinPartitions("block")
     return together.mapInArrow(_by_group(_alike_sets(percent)), "src bigint, dst bigint").distinct()
@@ -247,8 +247,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     links = reliable_checkpoint(_confirmed_links(texts, sets, percent))
     ids = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     parts = weak_components(ids, links).withColumnRenamed("id", "first_id")
-    linked = sketches.select("doc_id", "n_shingles", "k1", "k2").join(
-        first.join(parts, "first_id", "left"), ["k1", "k2"], "left")
+    groups = stored_table(first.join(parts, "first_id", "left"), "set-groups")
+    linked = sketches.select("doc_id", "n_shingles", "k1", "k2").join(groups, ["k1", "k2"], "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first_id", "doc_id")).otherwise(F.col("doc_id"))
     return linked.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.url_filter import host_and_path
-from keelson.session import reliable_checkpoint
+from keelson.session import stored_table
 
 MIN_IMPORTANCE = 0.5
 CONTENT_WEIGHT = 0.9
@@ -207,7 +207,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host, _ = host_and_path(F.col("url"))
     rows = pages.select("page_id", "url", F.col("html").alias("body"), host.alias("host"))
-    trees = reliable_checkpoint(style_tree(rows.select("host", "body")))
-    by_host = trees.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("place", "importance"))).alias("tree"))
+    # Only places of low importance change what is kept; a page takes all others as important.
+    dull = style_tree(rows.select("host", "body")).where(F.col("importance") < MIN_IMPORTANCE)
+    by_host = stored_table(dull.groupBy("host").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", "importance"))).alias("tree")), "style-trees")
     return rows.join(by_host, "host", "left").select("page_id", "url", "host", "body", "tree").mapInArrow(
         _extracted, "page_id bigint, url string, text string").withColumn("n_chars", F.length("text").cast("bigint"))

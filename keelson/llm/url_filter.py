@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.session import stored_table
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 MIN_GOOD_SHARE = 0.6
@@ -90,7 +92,8 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
     known = hosts.select("host").distinct().select("host", names["suffix"].alias("suffix"), names["domain"].alias("domain"))
     share = None
     for level, name in names.items():
-        groups = per_host.groupBy(name.alias(level)).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+        groups = stored_table(
+            per_host.groupBy(name.alias(level)).agg(F.sum("good").alias("good"), F.sum("n").alias("n")), f"{level}-outcomes")
         overall, weight = _spread(groups)
         prior = F.lit(overall) if share is None else F.col("share")
         good, n = F.coalesce("good", F.lit(0)), F.coalesce("n", F.lit(0))
@@ -115,7 +118,7 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...] = C
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     outcomes = parsed.select("page_id", "host").join(labels.select("page_id", "good"), "page_id")
-    judged = parsed.join(host_reputation(outcomes, parsed), "host", "left")
+    judged = parsed.join(stored_table(host_reputation(outcomes, parsed), "host-reputation"), "host", "left")
     rule = _first_rule(rules, F.col("host"), F.col("path"))
     own = F.when(F.col("lower_bound") >= min_good_share, "allow").otherwise("block")
     return judged.withColumn("chosen", rule).select(
