@@ -201,6 +201,18 @@ def is_held_out(doc_id):
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+def _training_sample(labelled: DataFrame) -> DataFrame:
+    """The ``TRAINING_ROWS`` rows with the lowest hashes, or all if there are fewer.
+
+    Hashes spread evenly, so a bound that twice as many rows should pass goes first; without it
+    every partition would send that many rows of its own to the task that picks the lowest.
+    """
+    order = F.xxhash64("doc_id", "k")
+    share = min(1.0, 2 * TRAINING_ROWS / max(labelled.count(), 1))
+    low = labelled.where(order <= F.lit(int((share - 0.5) * 2 ** 64))) if share < 1 else labelled
+    return low.orderBy(order).limit(TRAINING_ROWS)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id, k, score`` of every document: the probability that its label is 1.
 
@@ -216,8 +228,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, text: str = "text") -> Dat
     features = reliable_checkpoint(texts.mapInArrow(_featured(vectors), "doc_id bigint, k bigint, features array<float>"))
     known = labels.where(F.col("label").isin(0, 1) & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(
         F.round(F.avg("label")).alias("label"))
-    rows = features.join(known, "doc_id").orderBy(F.xxhash64("doc_id", "k")).limit(TRAINING_ROWS).select(
-        "features", "label").toPandas()
+    rows = _training_sample(features.join(known, "doc_id")).select("features", "label").toPandas()
     if len(rows):
         network = Network(np.stack(rows["features"]).astype(np.float64), rows["label"].to_numpy(np.float64))
     else:

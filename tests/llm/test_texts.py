@@ -99,6 +99,13 @@ def test_quality_is_learnt_without_held_out_labels(spark):
     assert quality.score_quality(docs, labels).where("score between 0 and 1").count() == 902
 
 
+def test_training_sample_is_that_of_a_plain_sort(spark):
+    rows = spark.range(3 * quality.TRAINING_ROWS).select(F.col("id").alias("doc_id"), (F.col("id") % 7).alias("k"))
+    plain = rows.orderBy(F.xxhash64("doc_id", "k")).limit(quality.TRAINING_ROWS)
+    got = quality._training_sample(rows)
+    assert got.count() == quality.TRAINING_ROWS and got.exceptAll(plain).isEmpty()
+
+
 def test_raking_meets_its_targets():
     tokens = np.random.default_rng(0).integers(1, 1000, (4, 3, 2)).astype(float)
     targets = [np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.5, 0.25, 0.25]), np.array([0.6, 0.4])]
