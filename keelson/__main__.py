@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 
 def _jobs():
-    from keelson.plans import cars, follower, mileage, orders, passengers, points, ratings, staff
+    from keelson.plans import cars, follower, mileage, order_cleaning, orders, passengers, points, ratings, staff
+    from keelson.sources import schemas
 
     # Jobs taking (spark, input, output).
     return {
@@ -29,6 +30,10 @@ def _jobs():
         "survival_tree": passengers.survival_tree_job,
         "point_clustering": points.point_clustering_job,
         "movie_recommendation": ratings.movie_recommendation_job,
+        "order_cleaning": order_cleaning.order_cleaning_job,
+        "genre_audience": ratings.genre_audience_job,
+        "movie_top_picks": ratings.movie_top_picks_job,
+        "csv_schema_report": schemas.csv_schema_report_job,
         "follower_pagerank": lambda spark, inp, out: follower.follower_rank_order(spark, inp),
         "weak_components": lambda spark, inp, out: follower.weak_components(spark, inp),
         "strong_components": lambda spark, inp, out: follower.strong_components(spark, inp),

@@ -7,13 +7,13 @@ each algorithm states how it treats them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.operators import graph as g
 from keelson.operators import graph_algorithms as ga
 from keelson.operators.relational import positions
-from keelson.session import read_table, reliable_checkpoint
+from keelson.session import read_table, reliable_checkpoint, stored_table
 
 # Attributes given to vertices that appear only as edge endpoints.
 DEFAULT_VERTEX = {"name": "NA", "age": 0}
@@ -195,3 +195,26 @@ def follower_component_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(kind).alias("kind"), "largest_size", (F.col("largest_size") / F.col("n")).alias("share"))
         for kind, labels in parts.items()]
     return rows[0].unionByName(rows[1])
+
+
+def follow_suggestions_of(follows: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` people whom most of those followed by a person follow, and the person doesn't yet.
+
+    Everyone a person follows counts, however many followers they have. The arcs are written once without
+    repeats, so Spark can split the most followed people when the arcs meet each other; shared connections
+    are counted map-side, and each task keeps only its own best ``k`` per person before they are ranked.
+    """
+    arcs = stored_table(follows.select("src", "dst").where("src <> dst").distinct(), "follow-arcs")
+    second = arcs.select(F.col("src").alias("dst"), F.col("dst").alias("candidate"))
+    shared = (arcs.join(second, "dst").where("src <> candidate")
+              .groupBy(F.col("src").alias("id"), "candidate").agg(F.count("*").alias("n_shared")))
+    followed = arcs.select(F.col("src").alias("id"), F.col("dst").alias("candidate"))
+    best = Window.partitionBy("id").orderBy(F.desc("n_shared"), "candidate")
+    return (shared.join(followed, ["id", "candidate"], "left_anti")
+            .withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .select("id", "position", "candidate", "n_shared"))
+
+
+def follow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten people whom each person might follow next."""
+    return follow_suggestions_of(read_table(spark, folder, "follows"))

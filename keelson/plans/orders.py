@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import iso_date, line_net_price
-from keelson.session import read_table, scratch_folder
+from keelson.session import read_table, scratch_folder, stored_table
 
 
 def line_prices(details: DataFrame) -> DataFrame:
@@ -308,3 +308,53 @@ def monthly_order_growth_of(facts: DataFrame) -> DataFrame:
 def monthly_order_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Month-over-month change of revenue and order count per ship country."""
     return monthly_order_growth_of(_facts(spark, folder))
+
+
+def products_bought_together_of(details: DataFrame) -> DataFrame:
+    """Pairs of products that share an order: orders with both, confidence either way, and lift.
+
+    An order counts each product once. The baskets are written once and joined with themselves by order,
+    so pairs arise within an order only, and are counted map-side.
+    """
+    baskets = stored_table(details.select("OrderID", "ProductID").distinct(), "baskets")
+    n_baskets = baskets.agg(F.count_distinct("OrderID")).scalar()
+    sizes = baskets.groupBy("ProductID").agg(F.count("*").alias("n"))
+    a = baskets.select("OrderID", F.col("ProductID").alias("product_a"))
+    b = baskets.select("OrderID", F.col("ProductID").alias("product_b"))
+    pairs = (a.join(b, "OrderID").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("n_orders")))
+    both = F.col("n_orders").cast("double")
+    return (pairs.join(sizes.select(F.col("ProductID").alias("product_a"), F.col("n").alias("n_a")), "product_a")
+            .join(sizes.select(F.col("ProductID").alias("product_b"), F.col("n").alias("n_b")), "product_b")
+            .select("product_a", "product_b", "n_orders", (both / F.col("n_a")).alias("confidence_ab"),
+                    (both / F.col("n_b")).alias("confidence_ba"),
+                    (both * n_baskets / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each pair of products stands on one order, and how much more often than by chance."""
+    return products_bought_together_of(_details(spark, folder))
+
+
+def customer_cohort_retention_of(headers: DataFrame) -> DataFrame:
+    """Customers per month of first order who order again, by calendar months since.
+
+    One aggregation reduces every customer to the set of months with an order, which the calendar bounds.
+    """
+    from pyspark.sql import Window
+
+    month = F.trunc(iso_date("OrderDate"), "month")
+    customers = (headers.where(F.col("CustomerID").isNotNull()).select("CustomerID", month.alias("month"))
+                 .where("month IS NOT NULL").groupBy("CustomerID").agg(F.collect_set("month").alias("months")))
+    active = customers.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    number = [F.year(c) * 12 + F.month(c) for c in ("month", "cohort")]
+    counts = (active.groupBy("cohort", (number[0] - number[1]).cast("int").alias("months_since"))
+              .agg(F.count("*").alias("n_customers")))
+    # All customers of a cohort order in its first month.
+    size = F.max("n_customers").over(Window.partitionBy("cohort"))
+    return counts.select("cohort", "months_since", "n_customers", (F.col("n_customers") / size).alias("share"))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new customers who order again in later months."""
+    return customer_cohort_retention_of(_headers(spark, folder))

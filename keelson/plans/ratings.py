@@ -10,12 +10,15 @@ the test part; ALS checkpoints its factors to the shared checkpoint folder.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.lines import parse_movie_line, parse_rating_line
+from keelson.functions.lines import parse_movie_line, parse_rating_line, split_fields
 from keelson.operators.ml import regression_metrics, seeded_split_column
 from keelson.operators.relational import side_by_side
 from keelson.session import checkpoint_root, read_table, scratch_folder
@@ -139,3 +142,83 @@ def movie_recommendation_job(spark: SparkSession, folder: str, output: str | Non
     elapsed = time.perf_counter() - started
     write_parquet(spark.createDataFrame([(elapsed,)], "seconds double"), f"{output}/elapsed")
     return spark.read.parquet(f"{output}/report")
+
+
+def rating_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings per user with the first and last rating time, most active first."""
+    ratings = parse_ratings(_lines(spark, folder, "rating_lines"), with_ts=True)
+    return (ratings.groupBy("user").agg(F.count("*").alias("n_ratings"), F.min("ts").alias("first_ts"),
+                                        F.max("ts").alias("last_ts"))
+            .orderBy(F.desc("n_ratings"), "user"))
+
+
+def genre_audience_of(ratings: DataFrame, users: DataFrame, films: DataFrame) -> DataFrame:
+    """Ratings, distinct users and mean rating per genre, gender and age group.
+
+    Takes parsed ``ratings``, ``users`` (user, gender, age_group) and ``films`` (product, genre), each
+    without repeats. Ratings are summed per user and film first, so neither a very active user nor a very
+    popular film sends all its lines to the joins.
+    """
+    per_film = ratings.groupBy("user", "product").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    per_user = (per_film.join(films, "product").groupBy("user", "genre")
+                .agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+    return (per_user.join(users, "user").groupBy("genre", "gender", "age_group")
+            .agg(F.sum("n").alias("n_ratings"), F.count("*").alias("n_users"),
+                 (F.sum("total") / F.sum("n")).alias("avg_rating")))
+
+
+def genre_audience_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """How each gender and age group rates each genre, from the three rating files; written to ``output``."""
+    output = output or scratch_folder(spark, "genre-audience")
+    fields = split_fields("value")
+    users = _lines(spark, folder, "user_lines").select(
+        fields[0].cast("int").alias("user"), fields[1].alias("gender"), fields[2].cast("int").alias("age_group"))
+    films = _lines(spark, folder, "movie_lines").select(*parse_movie_line("value")).select(
+        F.col("movie_id").alias("product"), F.explode("genres").alias("genre"))
+    audience = genre_audience_of(parse_ratings(_lines(spark, folder, "rating_lines")), users.distinct(), films.distinct())
+    write_parquet(audience, f"{output}/genre_audience")
+    return spark.read.parquet(f"{output}/genre_audience")
+
+
+def top_picks_of(model: ALSModel, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the highest prediction among those a user hasn't rated, ties by smaller product.
+
+    Products are films of a catalogue: their factors (about 50 bytes a film) go to every task, and a user's
+    rated films fit in one row. Users are spread over the tasks, which score a few hundred at a time.
+    """
+    spark = ratings.sparkSession
+    films = model.itemFactors.orderBy("id").toPandas()
+    shared = spark.sparkContext.broadcast((films["id"].to_numpy(), np.array(films["features"].tolist(), "float32")))
+    rated = ratings.groupBy("user").agg(F.collect_set("product").alias("rated"))
+    users = model.userFactors.withColumnRenamed("id", "user").join(rated, "user")
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, factors = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                part = batch.iloc[start:start + 256]
+                scores = np.array(part["features"].tolist(), "float32") @ factors.T
+                rows = []
+                for user, seen, score in zip(part["user"], part["rated"], scores):
+                    score[np.searchsorted(ids, seen)] = -np.inf
+                    n = min(k, len(ids) - len(seen))
+                    if n > 0:
+                        least = np.partition(score, len(ids) - n)[len(ids) - n]
+                        near = np.flatnonzero(score >= least)
+                        best = near[np.argsort(-score[near], kind="stable")][:n]
+                        rows += [(user, i + 1, ids[b], score[b]) for i, b in enumerate(best)]
+                yield pd.DataFrame(rows, columns=["user", "position", "product", "prediction"])
+
+    return users.mapInPandas(pick, "user int, position int, product int, prediction float")
+
+
+def movie_top_picks_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Learn from all ratings, then write ten unrated films per user, best first, to ``output``."""
+    output = output or scratch_folder(spark, "movie-top-picks")
+    ratings = parse_ratings(_lines(spark, folder, "rating_lines"))
+    fields = split_fields("value")
+    titles = _lines(spark, folder, "movie_lines").select(
+        fields[0].cast("int").alias("product"), F.regexp_replace(fields[1], r" \(\d{4}\)$", "").alias("title"))
+    picks = top_picks_of(fit_als(ratings), ratings).join(titles, "product", "left")
+    write_parquet(picks.select("user", "position", "product", "title", "prediction"), f"{output}/top_picks")
+    return spark.read.parquet(f"{output}/top_picks")

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import full_name
+from keelson.operators.hierarchy import roll_up
 from keelson.operators.relational import split_hot_join
-from keelson.plans.orders import order_facts_of
-from keelson.session import read_table, scratch_folder
+from keelson.plans.orders import order_facts_of, order_totals_of
+from keelson.session import read_table, reliable_checkpoint, scratch_folder
 from keelson.sources.files import bind_record, write_parquet
 from keelson.sources.records import EMPLOYEE, ORDER, ORDER_LINE
 
@@ -137,3 +138,27 @@ def staff_parquet_conversion_job(spark: SparkSession, csv_path: str, output: str
 
     write_parquet(read_csv_inferred(spark, csv_path, hints=EMPLOYEE), output)
     return spark.read.parquet(output)
+
+
+def staff_team_revenue_of(staff: DataFrame, headers: DataFrame, details: DataFrame) -> DataFrame:
+    """Headcount and revenue of every employee's team: the employee and all direct and indirect reports.
+
+    Orders are summed per employee before they meet the staff table, so an employee with a large share
+    of all orders is one row there. People who report to each other in a circle are all in one team.
+    """
+    own = (headers.where(F.col("EmployeeID").isNotNull()).select("EmployeeID", "OrderID")
+           .join(order_totals_of(details), "OrderID")
+           .groupBy("EmployeeID").agg(F.sum("Total").alias("own_revenue")))
+    people = staff.select("EmployeeID", "ReportsTo").join(own, "EmployeeID", "left").select(
+        "EmployeeID", "ReportsTo", F.coalesce("own_revenue", F.lit(0.0)).alias("own_revenue"))
+    people = reliable_checkpoint(people)
+    teams = roll_up(people.select("EmployeeID", "ReportsTo", F.lit(1).cast("bigint").alias("team_size"),
+                                  F.col("own_revenue").alias("team_revenue")),
+                    "EmployeeID", "ReportsTo", ["team_size", "team_revenue"])
+    return people.join(teams, "EmployeeID").select("EmployeeID", "team_size", "own_revenue", "team_revenue")
+
+
+def staff_team_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Team size, own revenue and team revenue of every employee."""
+    return staff_team_revenue_of(read_table(spark, folder, "staff"), read_table(spark, folder, "order_headers"),
+                                 read_table(spark, folder, "order_details"))

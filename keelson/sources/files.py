@@ -22,9 +22,9 @@ _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "enforceSchema":
 _CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV with every column as a string, named from the header."""
-    return spark.read.options(**_CSV_OPTIONS).csv(path)
+def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """Headed CSV with every column as a string, named from the header; ``line_breaks`` as below."""
+    return spark.read.options(**_CSV_OPTIONS, multiLine=str(line_breaks).lower()).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | None = None,
