@@ -3,9 +3,9 @@
 The element trees of all pages of a host are merged. Two things are measured for every place in
 the merged tree: how varied its presentation is, by the entropy of the child elements it has, and
 how particular its content is, by how evenly each text spreads over the pages. Menus, notices and
-footers look and read alike from page to page; an article does not. What an element is called adds
-a strong prior where it says something, so that a page without neighbours is read well too. The
-branches of low importance are then removed from each page.
+footers look and read alike from page to page; an article does not. What an element is called shifts
+the measured importance up or down, and decides alone where there is nothing to measure, as on a
+page without neighbours. The branches of low importance are then removed from each page.
 """
 
 from __future__ import annotations
@@ -24,7 +24,12 @@ from keelson.session import stored_table
 
 MIN_IMPORTANCE = 0.5
 CONTENT_WEIGHT = 0.9
-PRIOR_WEIGHT = 0.9
+# Importance of a place that only one page of its host has.
+UNMEASURED = 0.8
+# What names add to the importance. Texts that differ on every page measure 0.9: they outweigh a name such as
+# has-sidebar, which may belong to the wrapper of a whole page, but advertisements differ too, so a plain
+# "sidebar" also needs a varied presentation.
+STORY, HINTED, FURNITURE = 0.3, -0.25, -0.45
 MAX_DEPTH = 12
 
 # Elements without an end tag, and those whose text is never shown or belongs to a control.
@@ -35,10 +40,11 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "span strike strong sub sup time tt u var wbr".split())
 MAIN = frozenset(["article", "main"])
 NOISE = frozenset("nav header footer aside form menu dialog".split())
-NOISE_NAMES = re.compile(
-    r"(?:^|[-_ ])(?:ads?|adverts?|advertisement|banner|promo|sponsor(?:ed)?|sidebar|menu|nav(?:bar|igation)?|breadcrumbs?|header|"
-    r"footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|comment-list|disqus|respond|"
-    r"replies)(?:$|[-_ ])", re.I)
+_NOISE_WORDS = (r"(?:ads?|adverts?|advertisement|banner|promo|sponsor(?:ed)?|sidebar|menu|nav(?:bar|igation)?|breadcrumbs?|header|"
+                r"footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|comment-list|disqus|"
+                r"respond|replies)")
+NOISE_NAMES = re.compile(rf"(?:^| ){_NOISE_WORDS}(?:$| )", re.I)
+PARTLY_NOISE_NAMES = re.compile(rf"(?:^|[-_ ]){_NOISE_WORDS}(?:$|[-_ ])", re.I)
 MAIN_NAMES = re.compile(r"(?:^|[-_ ])(?:article|post|entry|main|story)(?:[-_](?:body|content|text))?(?:$| )", re.I)
 
 _PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
@@ -46,29 +52,42 @@ _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 _WHITE = re.compile(r"[\x20\x09-\x0D]+")
 
 
+def _own_shift(tag: str, names: str) -> float:
+    """What an element's own tag and names add to its importance."""
+    if tag in ("html", "body"):
+        return 0.0
+    if tag in NOISE or NOISE_NAMES.search(names):
+        return FURNITURE
+    if PARTLY_NOISE_NAMES.search(names):
+        return HINTED
+    return STORY if tag in MAIN or MAIN_NAMES.search(names) else 0.0
+
+
 class Element:
-    """One open element: its place in the style tree and what its names say of it."""
+    """One open element: its place in the style tree and what names add to its importance.
+
+    ``shift`` is None in hidden elements. Elements inside a branch of noise belong to it, up to an
+    article or main element, which begins a branch of its own.
+    """
 
-    __slots__ = ("tag", "place", "role", "depth")
+    __slots__ = ("tag", "place", "shift", "depth")
 
     def __init__(self, tag: str, names: str, parent: Element | None):
         self.tag = tag
         style = re.sub(r"[0-9]+", "0", f"{tag}.{names}" if names else tag)
         self.depth = parent.depth + 1 if parent else 0
         self.place = f"{parent.place}>{style}" if parent and self.depth < MAX_DEPTH else parent.place if parent else style
-        inside = parent.role if parent else None
-        if tag in HIDDEN:
-            self.role = -1
-        elif inside is not None and inside <= 0:
-            self.role = inside
-        elif tag == "header" and inside == 1:
-            self.role = 1
-        elif tag in NOISE or tag not in ("html", "body") and NOISE_NAMES.search(names):
-            self.role = 0
-        elif tag in MAIN or tag not in ("html", "body") and MAIN_NAMES.search(names):
-            self.role = 1
+        inside, own = parent.shift if parent else 0.0, _own_shift(tag, names)
+        if tag in HIDDEN or inside is None:
+            self.shift = None
+        elif tag == "header" and inside == STORY:
+            self.shift = STORY
+        elif own < 0:
+            self.shift = min(own, inside)
+        elif tag in MAIN:
+            self.shift = STORY
         else:
-            self.role = inside
+            self.shift = inside if inside < 0 else own or inside
 
 
 def walk(page: str) -> Iterator[tuple[str, Element | None, str]]:
@@ -111,17 +130,17 @@ def walk(page: str) -> Iterator[tuple[str, Element | None, str]]:
             open_elements.append(element)
 
 
-def blocks(page: str) -> list[tuple[str, int | None, str]]:
-    """``(place, role, text)`` of every shown block, with references decoded and white space closed up."""
+def blocks(page: str) -> list[tuple[str, float, str]]:
+    """``(place, shift, text)`` of every shown block, with references decoded and white space closed up."""
     found, parts, owner = [], [], None
     def finish():
         text = _WHITE.sub(" ", html.unescape("".join(parts))).strip(" ")
         if text:
-            found.append((owner.place if owner else "", owner.role if owner else None, text))
+            found.append((owner.place if owner else "", owner.shift if owner else 0.0, text))
         parts.clear()
     for kind, element, value in walk(page):
         if kind == "text":
-            if element is None or element.role != -1:
+            if element is None or element.shift is not None:
                 if not parts:
                     owner = element
                 parts.append(value)
@@ -134,13 +153,16 @@ def blocks(page: str) -> list[tuple[str, int | None, str]]:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct ``host, place, kind, feature`` of every page: 0 for presentation, 1 for content."""
+    """Distinct ``host, place, shift, kind, feature`` of every page: kind 0 for presentation, 1 for content."""
     for batch in batches:
-        hosts, places, kinds, features = [], [], [], []
+        hosts, places, shifts, kinds, features = [], [], [], [], []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("body").to_pylist()):
-            rows, children = set(), {}
+            rows, children, shift_of = set(), {}, {"": 0.0}
             for kind, element, _ in walk(page or ""):
-                if kind == "open" and element.role != -1 and ">" in element.place:
+                if kind != "open" or element.shift is None:
+                    continue
+                shift_of[element.place] = element.shift
+                if ">" in element.place:
                     children.setdefault(element.place.rpartition(">")[0], {})[element.tag] = None
                     children.setdefault(element.place, {})
             for place, tags in children.items():
@@ -150,50 +172,50 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for place, kind, feature in rows:
                 hosts.append(host)
                 places.append(place)
+                shifts.append(shift_of[place])
                 kinds.append(kind)
                 features.append(feature - (1 << 63))
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(places, pa.string()), pa.array(kinds, pa.int32()),
-                                          pa.array(features, pa.int64())], ["host", "place", "kind", "feature"])
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(places, pa.string()), pa.array(shifts, pa.float64()),
+                                          pa.array(kinds, pa.int32()), pa.array(features, pa.int64())],
+                                         ["host", "place", "shift", "kind", "feature"])
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """``host, place, importance`` of the merged trees of ``pages`` (``host, body``).
+    """``host, place, shift, importance`` of the merged trees of ``pages`` (``host, body``).
 
     With n pages that have the place, a text on k of them counts 1 - log k / log n; presentation
-    counts by its entropy to the base n. A place that only one page has is fully important.
+    counts by its entropy to the base n. The importance of a place that only one page has is null.
     """
-    seen = pages.mapInArrow(_features, "host string, place string, kind int, feature bigint").groupBy(
-        "host", "place", "kind", "feature").agg(F.count("*").alias("k"))
+    seen = pages.mapInArrow(_features, "host string, place string, shift double, kind int, feature bigint").groupBy(
+        "host", "place", "shift", "kind", "feature").agg(F.count("*").alias("k"))
     style, text = F.col("kind") == 0, F.col("kind") == 1
-    sums = seen.groupBy("host", "place").agg(
+    sums = seen.groupBy("host", "place", "shift").agg(
         F.greatest(F.sum(F.when(style, F.col("k"))), F.max("k"), F.lit(1)).alias("n"),
         F.sum(F.when(style, F.col("k") * F.log("k"))).alias("styles"),
         F.avg(F.when(text, F.log("k"))).alias("spread"))
     scale = F.log("n")
     varied = F.coalesce((scale - F.col("styles") / F.col("n")) / scale, F.lit(0.0))
     particular = 1 - F.coalesce(F.col("spread"), F.lit(0.0)) / scale
-    return sums.select("host", "place", F.when(F.col("n") < 2, 1.0).otherwise(
+    return sums.select("host", "place", "shift", F.when(F.col("n") >= 2,
         CONTENT_WEIGHT * particular + (1 - CONTENT_WEIGHT) * varied).alias("importance"))
 
 
-def main_text(page: str, importance: dict[str, float]) -> str:
-    """Blocks of the important branches, one a line."""
-    kept = []
-    for place, role, text in blocks(page):
-        measured = importance.get(place, 1.0)
-        score = measured if role is None else PRIOR_WEIGHT * role + (1 - PRIOR_WEIGHT) * measured
-        if score >= MIN_IMPORTANCE:
-            kept.append(text)
-    return "\n".join(kept)
+def main_text(page: str, overturned: set[str]) -> str:
+    """Blocks of the important branches, one a line.
+
+    Names decide, except at the places ``overturned``, where what was measured says otherwise.
+    """
+    return "\n".join(text for place, shift, text in blocks(page)
+                     if (UNMEASURED + shift >= MIN_IMPORTANCE) != (place in overturned))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: tuple[str | None, dict[str, float]] = (None, {})
+    known: tuple[str | None, set[str]] = (None, set())
     for batch in batches:
         texts = []
         for host, page, tree in zip(*(batch.column(c) for c in ("host", "body", "tree"))):
             if known[0] != host.as_py():
-                known = host.as_py(), dict(tree.as_py() or [])
+                known = host.as_py(), set(tree.as_py() or [])
             texts.append(main_text(page.as_py() or "", known[1]))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])
@@ -207,9 +229,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host, _ = host_and_path(F.col("url"))
     rows = pages.select("page_id", "url", F.col("html").alias("body"), host.alias("host"))
-    # Only places of low importance change what is kept; a page takes all others as important.
-    dull = style_tree(rows.select("host", "body")).where(F.col("importance") < MIN_IMPORTANCE)
-    by_host = stored_table(dull.groupBy("host").agg(
-        F.map_from_entries(F.collect_list(F.struct("place", "importance"))).alias("tree")), "style-trees")
+    # A page needs only the places where measuring changes what names alone would decide.
+    by_name = F.lit(UNMEASURED) + F.col("shift") >= MIN_IMPORTANCE
+    overturned = style_tree(rows.select("host", "body")).where((F.col("importance") + F.col("shift") >= MIN_IMPORTANCE) != by_name)
+    by_host = stored_table(overturned.groupBy("host").agg(F.collect_list("place").alias("tree")), "style-trees")
     return rows.join(by_host, "host", "left").select("page_id", "url", "host", "body", "tree").mapInArrow(
         _extracted, "page_id bigint, url string, text string").withColumn("n_chars", F.length("text").cast("bigint"))

@@ -138,3 +138,17 @@ def test_repeated_branches_without_telling_names_are_removed(spark):
             for i in range(30)]
     got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert all(r.text == f"Story number {r.page_id}" for r in got)
+
+
+def _main_texts(spark, pages):
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in page_text.extract_main_text(rows).collect()}
+
+
+def test_names_shift_what_is_measured(spark):
+    wrapped = "<body><div class='{}'><{}>Story number {}</{}></div><div class='post'>Please log in</div></body>"
+    pages = [(i, f"http://a.org/{i}", wrapped.format("site has-sidebar", "section", i, "section")) for i in range(9)]
+    pages += [(i, f"http://b.org/{i}", wrapped.format("sidebar", "article", i, "article")) for i in range(10, 19)]
+    pages += [(i, f"http://c.org/{i}", f"<body><p>Story number {i}</p><div class='ad'>Buy {i}</div></body>") for i in range(20, 29)]
+    pages += [(30, "http://d.org/", "<body><div class='content-sidebar-wrap'>Story number 30</div></body>")]
+    assert _main_texts(spark, pages) == {i: f"Story number {i}" for i, _, _ in pages}
