@@ -14,6 +14,7 @@ import html
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -30,7 +31,6 @@ UNMEASURED = 0.8
 # has-sidebar, which may belong to the wrapper of a whole page, but advertisements differ too, so a plain
 # "sidebar" also needs a varied presentation.
 STORY, HINTED, FURNITURE = 0.3, -0.25, -0.45
-MAX_DEPTH = 12
 
 # Elements without an end tag, and those whose text is never shown or belongs to a control.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -52,6 +52,9 @@ _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 _WHITE = re.compile(r"[\x20\x09-\x0D]+")
 
 
+ROOT = 0
+
+
 def _own_shift(tag: str, names: str) -> float:
     """What an element's own tag and names add to its importance."""
     if tag in ("html", "body"):
@@ -67,16 +70,17 @@ class Element:
     """One open element: its place in the style tree and what names add to its importance.
 
     ``shift`` is None in hidden elements. Elements inside a branch of noise belong to it, up to an
-    article or main element, which begins a branch of its own.
+    article or main element, which begins a branch of its own. ``place`` is a hash of the tags and
+    names from the root down, ``above`` that of the element around it.
     """
 
-    __slots__ = ("tag", "place", "shift", "depth")
+    __slots__ = ("tag", "place", "above", "shift")
 
     def __init__(self, tag: str, names: str, parent: Element | None):
         self.tag = tag
         style = re.sub(r"[0-9]+", "0", f"{tag}.{names}" if names else tag)
-        self.depth = parent.depth + 1 if parent else 0
-        self.place = f"{parent.place}>{style}" if parent and self.depth < MAX_DEPTH else parent.place if parent else style
+        self.above = parent.place if parent else ROOT
+        self.place = xxhash.xxh3_64_intdigest(style, self.above)
         inside, own = parent.shift if parent else 0.0, _own_shift(tag, names)
         if tag in HIDDEN or inside is None:
             self.shift = None
@@ -130,13 +134,13 @@ def walk(page: str) -> Iterator[tuple[str, Element | None, str]]:
             open_elements.append(element)
 
 
-def blocks(page: str) -> list[tuple[str, float, str]]:
+def blocks(page: str) -> list[tuple[int, float, str]]:
     """``(place, shift, text)`` of every shown block, with references decoded and white space closed up."""
     found, parts, owner = [], [], None
     def finish():
         text = _WHITE.sub(" ", html.unescape("".join(parts))).strip(" ")
         if text:
-            found.append((owner.place if owner else "", owner.shift if owner else 0.0, text))
+            found.append((owner.place if owner else ROOT, owner.shift if owner else 0.0, text))
         parts.clear()
     for kind, element, value in walk(page):
         if kind == "text":
@@ -152,42 +156,63 @@ def blocks(page: str) -> list[tuple[str, float, str]]:
     return found
 
 
+def _signed(hashes: list[int]) -> pa.Array:
+    return pa.array(np.array(hashes, np.uint64).view(np.int64))
+
+
+def _content_key(shown: list[tuple[int, float, str]]) -> int:
+    """A hash that copies of a page share, also if the notices around their text differ."""
+    story = [text for _, shift, text in shown if shift != FURNITURE]
+    if 2 * sum(map(len, story)) < sum(len(text) for _, _, text in shown):
+        story = [text for _, _, text in shown]
+    return xxhash.xxh3_64_intdigest("\n".join(story))
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct ``host, place, shift, kind, feature`` of every page: kind 0 for presentation, 1 for content."""
+    """``host, content, features`` of every page.
+
+    The features are distinct ``place, shift, kind, feature``: kind 0 for presentation, 1 for content.
+    """
     for batch in batches:
-        hosts, places, shifts, kinds, features = [], [], [], [], []
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("body").to_pylist()):
-            rows, children, shift_of = set(), {}, {"": 0.0}
+        contents, ends, places, shifts, kinds, features = [], [0], [], [], [], []
+        for page in batch.column("body").to_pylist():
+            children, shift_of = {}, {ROOT: 0.0}
             for kind, element, _ in walk(page or ""):
                 if kind != "open" or element.shift is None:
                     continue
                 shift_of[element.place] = element.shift
-                if ">" in element.place:
-                    children.setdefault(element.place.rpartition(">")[0], {})[element.tag] = None
+                if element.above != ROOT:
+                    children.setdefault(element.above, {})[element.tag] = None
                     children.setdefault(element.place, {})
-            for place, tags in children.items():
-                rows.add((place, 0, xxhash.xxh3_64_intdigest(" ".join(tags))))
-            for place, _, text in blocks(page or ""):
-                rows.add((place, 1, xxhash.xxh3_64_intdigest(text)))
-            for place, kind, feature in rows:
-                hosts.append(host)
+            shown = blocks(page or "")
+            rows = {(place, 0, xxhash.xxh3_64_intdigest(" ".join(tags))) for place, tags in children.items()}
+            rows.update((place, 1, xxhash.xxh3_64_intdigest(text)) for place, _, text in shown)
+            for place, kind, feature in sorted(rows):
                 places.append(place)
                 shifts.append(shift_of[place])
                 kinds.append(kind)
-                features.append(feature - (1 << 63))
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(places, pa.string()), pa.array(shifts, pa.float64()),
-                                          pa.array(kinds, pa.int32()), pa.array(features, pa.int64())],
-                                         ["host", "place", "shift", "kind", "feature"])
+                features.append(feature)
+            contents.append(_content_key(shown))
+            ends.append(len(places))
+        rows = pa.StructArray.from_arrays([_signed(places), pa.array(shifts, pa.float64()), pa.array(kinds, pa.int32()),
+                                           _signed(features)], ["place", "shift", "kind", "feature"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), _signed(contents), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)],
+            ["host", "content", "features"])
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """``host, place, shift, importance`` of the merged trees of ``pages`` (``host, body``).
 
-    With n pages that have the place, a text on k of them counts 1 - log k / log n; presentation
-    counts by its entropy to the base n. The importance of a place that only one page has is null.
+    Copies of a page count once. With n pages that have the place, a text on k of them counts
+    1 - log k / log n; presentation counts by its entropy to the base n. The importance of a place
+    that only one page has is null.
     """
-    seen = pages.mapInArrow(_features, "host string, place string, shift double, kind int, feature bigint").groupBy(
-        "host", "place", "shift", "kind", "feature").agg(F.count("*").alias("k"))
+    distinct = pages.mapInArrow(
+        _features, "host string, content bigint, features array<struct<place:bigint,shift:double,kind:int,feature:bigint>>"
+    ).groupBy("host", "content").agg(F.min("features").alias("features"))
+    seen = distinct.select("host", F.inline("features")).groupBy("host", "place", "shift", "kind", "feature").agg(
+        F.count("*").alias("k"))
     style, text = F.col("kind") == 0, F.col("kind") == 1
     sums = seen.groupBy("host", "place", "shift").agg(
         F.greatest(F.sum(F.when(style, F.col("k"))), F.max("k"), F.lit(1)).alias("n"),
@@ -200,7 +225,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
         CONTENT_WEIGHT * particular + (1 - CONTENT_WEIGHT) * varied).alias("importance"))
 
 
-def main_text(page: str, overturned: set[str]) -> str:
+def main_text(page: str, overturned: set[int]) -> str:
     """Blocks of the important branches, one a line.
 
     Names decide, except at the places ``overturned``, where what was measured says otherwise.
@@ -210,12 +235,12 @@ def main_text(page: str, overturned: set[str]) -> str:
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: tuple[str | None, set[str]] = (None, set())
+    known: tuple[str | None, set[int]] = (None, set())
     for batch in batches:
         texts = []
         for host, page, tree in zip(*(batch.column(c) for c in ("host", "body", "tree"))):
             if known[0] != host.as_py():
-                known = host.as_py(), set(tree.as_py() or [])
+                known = host.as_py(), {place % (1 << 64) for place in tree.as_py() or []}
             texts.append(main_text(page.as_py() or "", known[1]))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])

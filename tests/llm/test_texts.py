@@ -152,3 +152,18 @@ def test_names_shift_what_is_measured(spark):
     pages += [(i, f"http://c.org/{i}", f"<body><p>Story number {i}</p><div class='ad'>Buy {i}</div></body>") for i in range(20, 29)]
     pages += [(30, "http://d.org/", "<body><div class='content-sidebar-wrap'>Story number 30</div></body>")]
     assert _main_texts(spark, pages) == {i: f"Story number {i}" for i, _, _ in pages}
+
+
+def test_copies_of_a_page_count_once(spark):
+    page = "<body><div><span>All rights reserved</span></div><section>Story number {}</section><div class='ad'>Buy {}</div></body>"
+    pages = [(i, f"http://a.org/{i}", page.format(1, i)) for i in range(5)]
+    pages += [(i, f"http://b.org/{i}", page.format(i // 2, i)) for i in range(10, 14)]
+    got = _main_texts(spark, pages)
+    assert all(got[i].endswith("Story number 1") for i in range(5))
+    assert [got[i] for i in range(10, 14)] == ["Story number 5", "Story number 5", "Story number 6", "Story number 6"]
+
+
+def test_deeply_nested_elements_have_places_of_their_own(spark):
+    page = "<body>" + "<div>" * 30 + "<section>Story number {}</section><div>All rights reserved</div>" + "</div>" * 30
+    pages = [(i, f"http://a.org/{i}", page.format(i)) for i in range(9)]
+    assert _main_texts(spark, pages) == {i: f"Story number {i}" for i, _, _ in pages}
