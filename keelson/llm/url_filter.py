@@ -38,6 +38,28 @@ class Rule:
 CORPUS_RULES = (Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
                 Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
 
+# Second labels under which each country registers domains; elsewhere the last label is the suffix.
+_SECOND_LABELS = {
+    "ae": "ac co gov mil net org sch", "ar": "com edu gob gov int mil net org tur", "at": "ac co gv or",
+    "au": "asn com edu gov id net org", "bd": "ac com edu gov mil net org", "bo": "com edu gob int mil net org tv",
+    "br": "adv agr art blog com coop eco edu eng gov ind inf jus leg med mil net org tur tv wiki", "cn": "ac com edu gov mil net org",
+    "co": "com edu gov mil net nom org", "cy": "ac com gov ltd net org", "ec": "com edu fin gob gov info med mil net org pro",
+    "eg": "com edu gov mil net org sci", "es": "com edu gob nom org", "fr": "asso com gouv nom prd tm", "gh": "com edu gov mil org",
+    "gr": "com edu gov net org", "hk": "com edu gov idv net org", "id": "ac biz co desa go mil my net or sch web",
+    "il": "ac co gov idf k12 muni net org", "in": "ac co edu firm gen gov ind mil net nic org res", "it": "edu gov",
+    "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go info me mobi ne or sc", "kr": "ac co es go hs kg mil ms ne or pe re sc",
+    "lk": "ac assn com edu gov grp hotel int ltd net ngo org sch soc web", "ma": "ac co gov net org press",
+    "mx": "com edu gob net org", "my": "com edu gov mil name net org", "ng": "com edu gov mil mobi name net org sch",
+    "nz": "ac co cri geek gen govt health iwi kiwi maori mil net org parliament school", "pe": "com edu gob mil net nom org",
+    "ph": "com edu gov mil net ngo org", "pk": "com edu fam gob gok gon gop gos gov net org web", "pl": "biz com edu gov info net org",
+    "pt": "com edu gov int net nome org publ", "py": "com coop edu gov mil net org", "sa": "com edu gov med net org pub sch",
+    "sg": "com edu gov net org per", "th": "ac co go in mi net or", "tr": "av bel biz com dr edu gen gov info k12 mil name net org pol tv web",
+    "tw": "club com ebiz edu game gov idv mil net org", "ua": "com edu gov in net org", "uk": "ac co gov ltd me net nhs org plc police sch",
+    "uy": "com edu gub mil net org", "ve": "co com edu gob gov info mil net org web", "vn": "ac biz com edu gov health info int name net org pro",
+    "za": "ac co edu gov law mil net nom org school web",
+}
+TWO_PART_SUFFIXES = tuple(f"{label}.{country}" for country, labels in _SECOND_LABELS.items() for label in labels.split())
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host in lower case and path of a url; both empty for a null or one without ``://``."""
@@ -56,12 +78,17 @@ def _first_rule(rules: tuple[Rule, ...], host: Column, path: Column) -> Column:
     return chosen
 
 
+def _has_two_part_suffix(host: Column) -> Column:
+    return F.substring_index(host, ".", -2).isin(*TWO_PART_SUFFIXES)
+
+
 def _registered_domain(host: Column) -> Column:
-    return F.substring_index(host, ".", -2)
+    """The suffix and the label before it, as bbc.co.uk of news.bbc.co.uk."""
+    return F.when(_has_two_part_suffix(host), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
 def _suffix(host: Column) -> Column:
-    return F.substring_index(host, ".", -1)
+    return F.when(_has_two_part_suffix(host), F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1))
 
 
 def _spread(groups: DataFrame) -> tuple[float, float]:

@@ -167,3 +167,11 @@ def test_deeply_nested_elements_have_places_of_their_own(spark):
     page = "<body>" + "<div>" * 30 + "<section>Story number {}</section><div>All rights reserved</div>" + "</div>" * 30
     pages = [(i, f"http://a.org/{i}", page.format(i)) for i in range(9)]
     assert _main_texts(spark, pages) == {i: f"Story number {i}" for i, _, _ in pages}
+
+
+def test_hosts_under_two_part_suffixes_learn_from_their_domain(spark):
+    sites = [(f"www.site{d}.co.uk", int(d % 2)) for d in range(10)]
+    outcomes = spark.createDataFrame([site for site in sites for _ in range(20)], "host string, good int")
+    hosts = spark.createDataFrame([("news.site1.co.uk",), ("news.site2.co.uk",), ("a.example.org",)], "host string")
+    got = {r.host: r.good_share for r in url_filter.host_reputation(outcomes, hosts).collect()}
+    assert got["news.site1.co.uk"] > 0.8 and got["news.site2.co.uk"] < 0.2
