@@ -17,12 +17,31 @@ class Kind:
 
     A pattern must find the matches of the plain definition in the comment beside it. Possessive
     repeats and a start that is tied to the run's beginning keep the search linear in the text.
+    ``base`` is the score of a confirmed match without such words.
     """
 
     name: str
     pattern: str
     context: str
     always: bool = True
+    base: float = 0.6
+
+
+# Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _account_pattern() -> str:
+    """Account numbers of exactly their country's length, in groups of four or unbroken."""
+    def body(length):
+        fours, rest = divmod(length - 4, 4)
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{fours}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+    kinds = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}{body(length)}" for length, countries in IBAN_LENGTHS.items())
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{kinds})\b"
 
 
 # [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+
@@ -35,9 +54,9 @@ CARD = Kind("card", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(
             r"card|credit|visa|master|payment|karte|tarjeta|carte")
 # \+[0-9][\x20().0-9-]+[0-9] with 9 to 15 digits
 PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"phone|call|tel|mobile|fax|handy|tel[eé]fono")
-# Two letters, two check digits and 11 to 30 letters or digits, in groups of four or unbroken
-IBAN = Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+\b",
-            r"iban|bank|account|konto|cuenta|compte", always=False)
+# A country, two check digits and as many letters or digits as its accounts have. One code in 97 passes the check by
+# chance, so words around must speak for an account.
+IBAN = Kind("iban", _account_pattern(), r"iban|bank|account|konto|cuenta|compte|\bbic\b|swift", always=False, base=0.4)
 KINDS = (EMAIL, IP, CARD, PHONE, IBAN)
 
 
@@ -93,11 +112,11 @@ def _located(matches: Column, gaps: Column) -> Column:
 
 
 def _scored(kind: Kind, rank: int, text: Column, spans: Column) -> Column:
-    """Confirmed spans with a score: 0.6 for pattern and checks, up to 0.3 more for words around."""
+    """Confirmed spans with a score: the kind's base for pattern and checks, 0.3 more for words around."""
     def finding(span):
         begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
         around = F.lower(F.substring(text, begin + 1, span["end"] - begin + CONTEXT_CHARS))
-        score = F.lit(0.6) + F.when(around.rlike(kind.context), 0.3).otherwise(0.0)
+        score = F.lit(kind.base) + F.when(around.rlike(kind.context), 0.3).otherwise(0.0)
         return F.struct(span["start"].alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"),
                         F.lit(kind.name).alias("kind"), score.alias("score"), F.lit(kind.always).alias("always"))
     return F.transform(F.filter(spans, lambda s: _confirmed(kind, s["value"])), finding)

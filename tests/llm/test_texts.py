@@ -175,3 +175,14 @@ def test_hosts_under_two_part_suffixes_learn_from_their_domain(spark):
     hosts = spark.createDataFrame([("news.site1.co.uk",), ("news.site2.co.uk",), ("a.example.org",)], "host string")
     got = {r.host: r.good_share for r in url_filter.host_reputation(outcomes, hosts).collect()}
     assert got["news.site1.co.uk"] > 0.8 and got["news.site2.co.uk"] < 0.2
+
+
+def test_accounts_end_at_their_country_length_and_need_context(spark):
+    # Public example account numbers in made-up sentences.
+    texts = ["to AT61 1904 3002 3457 3201 BIC", "accounts AT61 1904 3002 3457 3201 BE68 5390 0754 7034 2024",
+             "IBAN GB82WEST12345698765432", "part AT61 1904 3002 3457 3201 in stock"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [r.text[s.start:s.end] for s in r.found if s.kind == "iban"]
+           for r in personal_data.find_personal_data(docs).collect()}
+    assert got == {0: ["AT61 1904 3002 3457 3201"], 1: ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034"],
+                   2: ["GB82WEST12345698765432"], 3: []}
