@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import (
-    bpe, exact_dedup, fingerprints, line_dedup, mixing, near_dedup, page_text, personal_data, quality, url_filter,
+    bpe, exact_dedup, fingerprints, line_dedup, mixing, near_dedup, page_text, personal_data, quality, sharding, url_filter,
 )
-from keelson.session import read_table
+from keelson.session import read_table, scratch_folder
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +67,10 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     return page_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document and its position there, for 24 shards of near equal size."""
+    placed = sharding.shard_documents(read_table(spark, folder, "documents"), 24, scratch_folder(spark, "shard-map"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"),
+                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
