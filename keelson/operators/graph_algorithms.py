@@ -14,47 +14,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.relational import split_hot_join
-from keelson.session import reliable_checkpoint
+from keelson.session import reliable_checkpoint, stored_table
+
+# A vertex with more out-edges than this sends its rank from several partitions.
+PART_EDGES = 100_000
+# So few arcs are quicker to search in one place than in further rounds of jobs.
+FEW_ARCS = 20_000
 
 
 class ConvergenceError(RuntimeError):
     """An iterative algorithm reached its round cap before its fixed point."""
 
 
-def _hashed(df: DataFrame, column: str) -> DataFrame:
-    """Hash-partition ``df`` by ``column`` into the session's shuffle partition count.
+def _hashed(df: DataFrame, *columns: str) -> DataFrame:
+    """Hash-partition ``df`` by ``columns`` into the session's shuffle partition count.
 
     A reliable checkpoint keeps this partitioning, so the per-round joins on
-    ``column`` shuffle only the small side (the round's frontier), never the
+    ``columns`` shuffle only the small side (the round's frontier), never the
     edge table again.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, column)
-
-
-class _Lineage:
-    """Keeps an iteration's state as a reliable checkpoint, one per round.
-
-    Caching alone would not do: a cached table still carries its whole
-    logical plan, and a state read twice per round makes that plan grow
-    exponentially, so every round's state is written and read back.
-    """
-
-    def keep(self, df: DataFrame, count_where: Column | str | None = None) -> tuple[DataFrame, int]:
-        """Checkpoint ``df``; return it with its number of rows matching ``count_where``."""
-        kept = reliable_checkpoint(df)
-        n = (kept.where(count_where) if count_where is not None else kept).count()
-        return kept, n
-
-    def release(self) -> None:
-        """Nothing is cached between rounds; kept for symmetry with callers."""
+    return df.repartition(n, *columns)
 
 
 # ---------------------------------------------------------------------------
 # Weakly connected components: alternating large-star / small-star
 # (Kiveris, Lattanzi, Mirrokni, Rastogi, Vassilvitskii, "Connected Components
 # in MapReduce and Beyond", SoCC 2014). Rounds grow with log^2 of the vertex
-# count, not with the length of the longest path.
+# count, not with the length of the longest path. The least neighbours are
+# stored before they meet the links, so Spark can split the links of a hub.
 
 
 def _links(edges: DataFrame) -> DataFrame:
@@ -66,13 +54,13 @@ def _links(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.select(F.col("x").alias("u"), F.col("y").alias("v")).unionByName(
         links.select(F.col("y").alias("u"), F.col("x").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    larger = split_hot_join(both.where(F.col("v") > F.col("u")), low, "u", "u")
+    low = stored_table(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "least-neighbours")
+    larger = both.where(F.col("v") > F.col("u")).join(low, "u")
     return larger.select(F.col("v").alias("x"), F.col("m").alias("y")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    low = links.groupBy("x").agg(F.min("y").alias("m"))
+    low = stored_table(links.groupBy("x").agg(F.min("y").alias("m")), "least-neighbours")
     joined = links.join(low, "x")
     moved = joined.select(F.col("y").alias("x"), F.col("m").alias("y"))
     centre = low.select("x", F.col("m").alias("y"))
@@ -94,16 +82,13 @@ def weak_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = 5
     when the links form a forest of stars centred on each component's
     smallest id, the fixed point of both steps.
     """
-    lineage = _Lineage()
     links = reliable_checkpoint(_links(edges))
     for _ in range(max_rounds):
-        links, _n = lineage.keep(_small_star(_large_star(links)))
+        links = reliable_checkpoint(_small_star(_large_star(links)))
         if _star_violations(links).limit(1).count() == 0:
             break
     else:
         raise ConvergenceError(f"weak components did not converge in {max_rounds} rounds")
-    links = reliable_checkpoint(links)
-    lineage.release()
     labels = links.select(F.col("x").alias("id"), F.col("y").alias("component"))
     return (vertex_ids.select("id").join(labels, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
@@ -119,6 +104,9 @@ def weak_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = 5
 # take a logarithmic number of rounds. What is left is coloured: the minimum
 # id spreads forward, and the vertices that reach their colour's root within
 # the colour are its component. Every pass removes a vertex or is the last.
+# Vertices joined by arcs in both directions share a component, so they are
+# merged before anything else: their weak components become single vertices.
+# Each pass leaves a fraction of the arcs, and the last few are searched directly.
 
 
 def _simple_arcs(edges: DataFrame) -> DataFrame:
@@ -204,17 +192,80 @@ def _chain_components(chain: DataFrame, labels: DataFrame) -> DataFrame:
     return known.where("head_label = tail_label").select("id", F.col("head_label").alias("component"))
 
 
-def strong_components(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
+def _mutual_groups(arcs: DataFrame) -> DataFrame | None:
+    """``id, group`` of the vertices that arcs in both directions join to a smaller one; None if there are none."""
+    reverse = arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    mutual = reliable_checkpoint(arcs.where("src > dst").join(reverse, ["src", "dst"], "left_semi"))
+    if mutual.isEmpty():
+        return None
+    ends = mutual.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    return stored_table(weak_components(ends, mutual).where("id <> component")
+                        .select("id", F.col("component").alias("group")), "mutual-groups")
+
+
+def _merged(arcs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The arcs between groups; a vertex outside all groups stays itself."""
+    for end in ("src", "dst"):
+        of_end = groups.select(F.col("id").alias(end), F.col("group").alias(f"{end}_group"))
+        arcs = arcs.join(of_end, end, "left")
+    return _simple_arcs(arcs.select(F.coalesce("src_group", "src").alias("src"), F.coalesce("dst_group", "dst").alias("dst")))
+
+
+def _group_components(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """``id, component`` of merged vertices: that of the vertex that stood for them."""
+    found = groups.join(labels.select(F.col("id").alias("group"), "component"), "group", "left")
+    return found.select("id", F.coalesce("component", "group").alias("component"))
+
+
+def _searched_components(arcs: DataFrame) -> DataFrame:
+    """``id, component`` of the few arcs left, by a depth-first search (Tarjan 1972) outside Spark."""
+    ahead: dict[int, list[int]] = {}
+    for src, dst in arcs.collect():
+        ahead.setdefault(src, []).append(dst)
+        ahead.setdefault(dst, [])
+    order, low, open_ids, found = {}, {}, [], []
+    for start in ahead:
+        path = [] if start in order else [(start, iter(ahead[start]))]
+        while path:
+            vertex, targets = path[-1]
+            if vertex not in order:
+                order[vertex] = low[vertex] = len(order)
+                open_ids.append(vertex)
+            for target in targets:
+                if target not in order:
+                    path.append((target, iter(ahead[target])))
+                    break
+                low[vertex] = min(low[vertex], low.get(target, low[vertex]))
+            else:
+                path.pop()
+                if path:
+                    low[path[-1][0]] = min(low[path[-1][0]], low[vertex])
+                if low[vertex] == order[vertex]:
+                    members = [open_ids.pop()]
+                    while members[-1] != vertex:
+                        members.append(open_ids.pop())
+                    least = min(members)
+                    for member in members:
+                        found.append((member, least))
+                        del low[member]  # a closed vertex no longer lowers others
+    return arcs.sparkSession.createDataFrame(found, "id bigint, component bigint")
+
+
+def strong_components(vertex_ids: DataFrame, edges: DataFrame, few_arcs: int = FEW_ARCS) -> DataFrame:
     """``id, component``: the smallest id among the vertices mutually reachable with each vertex.
 
     Runs to completion whatever the length of paths. Self-loops and repeated
-    edges change nothing.
+    edges change nothing. ``few_arcs`` bounds what is searched on the driver.
     """
     arcs = reliable_checkpoint(_simple_arcs(edges))
     ids = vertex_ids.select("id")
     labels = ids.select("id", F.col("id").alias("component")).limit(0)
-    chains = []
-    while not arcs.isEmpty():
+    replaced = []
+    while (left := arcs.count()) > few_arcs:
+        groups = _mutual_groups(arcs)
+        if groups is not None:
+            replaced.append((_group_components, groups))
+            arcs = reliable_checkpoint(_merged(arcs, groups))
         dead = reliable_checkpoint(_dead(arcs))
         trimmed = not dead.isEmpty()
         if trimmed:
@@ -222,7 +273,7 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
         found = _chains(arcs)
         if found is not None:
             chain, rings = found
-            chains.append(chain)
+            replaced.append((_chain_components, chain))
             labels = labels.unionByName(rings)
             short = chain.select(F.col("head").alias("src"), F.col("tail").alias("dst")).where("src != dst")
             inner = chain.select("id").unionByName(rings.select("id"))
@@ -231,9 +282,11 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
             part = reliable_checkpoint(_backward_reach(_forward_colours(arcs), arcs))
             labels = labels.unionByName(part)
             arcs = reliable_checkpoint(_without(arcs, part))
+    if left:
+        labels = labels.unionByName(_searched_components(arcs))
     labels = reliable_checkpoint(labels)
-    for chain in reversed(chains):
-        labels = reliable_checkpoint(labels.unionByName(_chain_components(chain, labels)))
+    for components_of, vertices in reversed(replaced):
+        labels = reliable_checkpoint(labels.unionByName(components_of(vertices, labels)))
     least = labels.groupBy("component").agg(F.least(F.col("component"), F.min("id")).alias("least"))
     named = split_hot_join(labels, reliable_checkpoint(least), "component", "component").select("id", "least")
     roots = least.select(F.col("component").alias("id"), "least")
@@ -252,7 +305,7 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
 def triangle_counts(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, triangles`` for every vertex; direction, repeats and self-loops are ignored."""
     links = _links(edges).select(F.col("x").alias("a"), F.col("y").alias("b"))
-    deg = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("d")))
+    deg = stored_table(links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("d")), "degrees")
     ranked = (links.join(deg.select(F.col("id").alias("a"), F.col("d").alias("da")), "a")
               .join(deg.select(F.col("id").alias("b"), F.col("d").alias("db")), "b"))
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
@@ -279,31 +332,38 @@ def triangle_counts(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
 # not rescaled.
 
 
+def _rank_shares(edges: DataFrame, part_edges: int) -> tuple[DataFrame, DataFrame]:
+    """(``src, part, dst, w``: the share of its rank that a vertex sends along its edges; ``id, parts``).
+
+    The edges of a vertex with many of them are dealt to several parts, each of
+    which gets a partition of its own choosing, so no task holds them all.
+    """
+    out = stored_table(edges.groupBy("src").agg(F.count("*").alias("deg")).select(
+        "src", "deg", F.ceil(F.col("deg") / part_edges).cast("int").alias("parts")), "out-degrees")
+    shares = (edges.groupBy("src", "dst").agg(F.count("*").alias("n")).join(out, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst", (F.col("n") / F.col("deg")).alias("w")))
+    return reliable_checkpoint(_hashed(shares, "src", "part")), out.select(F.col("src").alias("id"), "parts")
+
+
 def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 0.1, reset_prob: float = 0.15,
-             max_rounds: int = 10_000) -> DataFrame:
+             max_rounds: int = 10_000, part_edges: int = PART_EDGES) -> DataFrame:
     """``id, rank`` of every vertex; edge attributes are ignored, repeated edges count each time."""
-    out_deg = edges.groupBy("src").agg(F.count("*").alias("deg"))
-    weights = reliable_checkpoint(_hashed(
-        edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
-        .join(out_deg, "src").select("src", "dst", (F.col("n") / F.col("deg")).alias("w")), "src"))
-    lineage = _Lineage()
-    state, _n = lineage.keep(vertex_ids.select(
-        "id", F.lit(reset_prob).alias("rank"), F.lit(reset_prob).alias("delta"), F.lit(True).alias("fresh")))
+    shares, parts = _rank_shares(edges, part_edges)
+    state = reliable_checkpoint(vertex_ids.select("id").join(parts, "id", "left").select(
+        "id", "parts", F.lit(reset_prob).alias("rank"), F.lit(reset_prob).alias("delta"), F.lit(True).alias("fresh")))
     damping = 1.0 - reset_prob
     for _ in range(max_rounds):
-        senders = state.where(F.col("fresh") & (F.col("delta") > F.lit(tol))).select(
-            F.col("id").alias("src"), "delta")
-        received = (weights.join(senders, "src")
+        senders = state.where(F.col("fresh") & (F.col("delta") > F.lit(tol)) & F.col("parts").isNotNull()).select(
+            F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "delta")
+        received = (shares.join(senders, ["src", "part"])
                     .groupBy(F.col("dst").alias("id"))
                     .agg((F.lit(damping) * F.sum(F.col("delta") * F.col("w"))).alias("incoming")))
-        state, fresh = lineage.keep(
+        state = reliable_checkpoint(
             state.join(received, "id", "left").select(
-                "id",
+                "id", "parts",
                 (F.col("rank") + F.coalesce("incoming", F.lit(0.0))).alias("rank"),
                 F.coalesce("incoming", "delta").alias("delta"),
-                F.col("incoming").isNotNull().alias("fresh")), "fresh")
-        if fresh == 0:
-            out = reliable_checkpoint(state.select("id", "rank"))
-            lineage.release()
-            return out
+                F.col("incoming").isNotNull().alias("fresh")))
+        if state.where("fresh").isEmpty():
+            return state.select("id", "rank")
     raise ConvergenceError(f"pagerank did not converge in {max_rounds} rounds")

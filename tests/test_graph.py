@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -155,5 +156,52 @@ def test_chains_between_components_stay_apart_and_chains_within_join(spark):
         [(5, 6), (6, 5), (6, 7), (7, 8), (8, 9), (9, 10), (10, 9), (9, 2), (2, 1), (1, 9), (20, 21), (21, 20)],
         "src long, dst long")
     ids = g.endpoint_ids(edges)
-    assert _as_dict(ga.strong_components(ids, edges)) == {
+    assert _as_dict(ga.strong_components(ids, edges, few_arcs=0)) == {
         5: 5, 6: 5, 7: 7, 8: 8, 9: 1, 10: 1, 1: 1, 2: 1, 20: 20, 21: 20}
+
+
+def _checkpoints(monkeypatch):
+    """Count the tables that the graph algorithms write."""
+    written = []
+    for name in ("reliable_checkpoint", "stored_table"):
+        original = getattr(ga, name)
+        monkeypatch.setattr(ga, name, lambda *args, _original=original: written.append(1) or _original(*args))
+    return written
+
+
+def test_a_long_path_of_mutual_follows_takes_few_rounds(spark, monkeypatch):
+    n, written = 10_000, _checkpoints(monkeypatch)
+    there = spark.range(1, n).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    back = there.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    found = ga.strong_components(spark.range(1, n + 1), there.unionByName(back), few_arcs=0)
+    assert found.count() == n and found.where("component <> 1").isEmpty()
+    assert len(written) < 100
+
+
+@pytest.mark.parametrize("few_arcs", [0, ga.FEW_ARCS])
+def test_strong_components_equal_brute_force_on_random_graphs(spark, few_arcs):
+    rng = random.Random(4)
+    edges, expected = [], {}
+    for graph in range(12):
+        ids = [100 * graph + i for i in range(14)]
+        own = [(rng.choice(ids), rng.choice(ids)) for _ in range(rng.randint(8, 34))]
+        own += [(b, a) for a, b in own if rng.random() < 0.25]
+        reach = {i: {i} for i in ids}
+        for _ in ids:
+            for a, b in own:
+                reach[a] |= reach[b]
+        expected |= {i: min(j for j in reach[i] if i in reach[j]) for i in ids}
+        edges += own
+    ids = spark.createDataFrame([(i,) for i in expected], "id long")
+    assert _as_dict(ga.strong_components(ids, spark.createDataFrame(edges, "src long, dst long"), few_arcs)) == expected
+
+
+def test_edges_of_a_hot_source_are_spread_and_ranks_stay(spark):
+    edges = [(0, i) for i in range(1, 4000)] + [(i, 0) for i in range(1, 300)] + [(i, i + 1) for i in range(1, 3000)]
+    table = spark.createDataFrame(edges, "src long, dst long")
+    shares, parts = ga._rank_shares(table, part_edges=200)
+    per_task = [r["count"] for r in shares.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 2 * len(edges) / len(per_task) and _as_dict(parts)[0] == 20
+    expected = _brute_pagerank(range(4000), edges)
+    got = _as_dict(ga.pagerank(spark.range(4000), table, part_edges=200))
+    assert got == pytest.approx(expected, rel=1e-9)
