@@ -1,27 +1,21 @@
 """X/Y points: k-means clustering for k = 2 and 4, and the scientific functions program.
 
-K-means is ``pyspark.ml`` Lloyd iteration (k-means|| start, at most 20
-rounds, stop when centres move less than 1e-4). Each round is one
-distributed aggregation of per-centre sums; only the k centres reach the
-driver. Assignment and distance are computed against the fitted centres, a
-k-row table broadcast by construction.
+K-means runs several starts for both numbers of clusters at once: each of at most
+20 rounds is one aggregation of per-centre sums, and only the centres reach the
+driver. The start of lowest cost counts, as one start may end in a poor optimum.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import safe_hypot, safe_ln, safe_log10, safe_sqrt
-from keelson.operators.ml import assemble
+from keelson.operators.clustering import Clusters, kmeans, nearest_centre
 from keelson.session import read_table, scratch_folder
 from keelson.sources.files import write_parquet
 
 KS = (2, 4)
-MAX_ITER = 20
-TOL = 1e-4
-SEEDS = (7, 11, 13, 17, 19)
 # The literal values of the math program.
 LITERAL_VALUES = [10, 100, 1000]
 
@@ -30,33 +24,17 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "xy_points")
 
 
-def fit_kmeans(points: DataFrame, k: int) -> KMeansModel:
-    """The fit of lowest cost over several seeded starts; one start may end in a poor optimum."""
-    features = assemble(points.select("point_id", "X", "Y"), ["X", "Y"]).select("features").persist()
-    try:
-        fits = [KMeans(k=k, maxIter=MAX_ITER, tol=TOL, seed=seed, featuresCol="features", predictionCol="cluster")
-                .fit(features) for seed in SEEDS]
-        return min(fits, key=cost_of)
-    finally:
-        features.unpersist()
+def fit_points(points: DataFrame) -> dict[int, Clusters]:
+    """The fitted clusters for each k."""
+    return kmeans(points, ["X", "Y"], KS)
 
 
-def centres_of(spark: SparkSession, model: KMeansModel, k: int) -> DataFrame:
-    rows = [(k, i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())]
-    return spark.createDataFrame(rows, "k int, cluster int, center_x double, center_y double")
-
-
-def assignments_of(spark: SparkSession, points: DataFrame, model: KMeansModel, k: int) -> DataFrame:
-    """Nearest centre of every point with the Euclidean distance to it."""
-    scored = model.transform(assemble(points.select("point_id", "X", "Y"), ["X", "Y"]))
-    centres = F.broadcast(centres_of(spark, model, k))
-    joined = scored.select("point_id", "X", "Y", F.col("cluster").cast("int").alias("cluster")).join(centres, "cluster")
-    return joined.select("point_id", F.lit(k).cast("int").alias("k"), "cluster",
-                         F.hypot(F.col("X") - F.col("center_x"), F.col("Y") - F.col("center_y")).alias("distance"))
-
-
-def cost_of(model: KMeansModel) -> float:
-    return float(model.summary.trainingCost)
+def assignments_of(points: DataFrame, fits: dict[int, Clusters]) -> DataFrame:
+    """Nearest centre of every point, for each k, with the Euclidean distance to it."""
+    nearest = F.array(*[F.struct(F.lit(k).alias("k"), nearest_centre(["X", "Y"], fit.centres).alias("to"))
+                        for k, fit in fits.items()])
+    return points.select("point_id", F.explode(nearest).alias("of")).select(
+        "point_id", "of.k", "of.to.cluster", F.sqrt("of.to.distance").alias("distance"))
 
 
 # ---------------------------------------------------------------------------
@@ -66,17 +44,12 @@ def cost_of(model: KMeansModel) -> float:
 def point_cluster_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest centre and distance of every point for k = 2 and k = 4."""
     points = _points(spark, folder)
-    parts = [assignments_of(spark, points, fit_kmeans(points, k), k) for k in KS]
-    return parts[0].unionByName(parts[1])
+    return assignments_of(points, fit_points(points))
 
 
 def point_cluster_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Within-cluster sum of squares and point count for k = 2 and k = 4."""
-    points = _points(spark, folder)
-    rows = []
-    for k in KS:
-        model = fit_kmeans(points, k)
-        rows.append((k, cost_of(model), int(sum(model.summary.clusterSizes))))
+    rows = [(k, fit.cost, sum(fit.sizes)) for k, fit in fit_points(_points(spark, folder)).items()]
     return spark.createDataFrame(rows, "k int, cost double, n_points bigint")
 
 
@@ -84,17 +57,11 @@ def point_clustering_job(spark: SparkSession, folder: str, output: str | None =
     """The clustering program: centres, sizes and cost per k; side output ``assignments``."""
     output = output or scratch_folder(spark, "point-clustering")
     points = _points(spark, folder)
-    tables, assigned = [], []
-    for k in KS:
-        model = fit_kmeans(points, k)
-        sizes = list(model.summary.clusterSizes)
-        rows = [(k, i, float(c[0]), float(c[1]), int(sizes[i]), cost_of(model))
-                for i, c in enumerate(model.clusterCenters())]
-        tables.append(spark.createDataFrame(
-            rows, "k int, cluster int, center_x double, center_y double, size bigint, cost double"))
-        assigned.append(assignments_of(spark, points, model, k))
-    write_parquet(assigned[0].unionByName(assigned[1]), f"{output}/assignments")
-    return tables[0].unionByName(tables[1])
+    fits = fit_points(points)
+    write_parquet(assignments_of(points, fits), f"{output}/assignments")
+    rows = [(k, i, float(x), float(y), n, fit.cost)
+            for k, fit in fits.items() for i, ((x, y), n) in enumerate(zip(fit.centres, fit.sizes))]
+    return spark.createDataFrame(rows, "k int, cluster int, center_x double, center_y double, size bigint, cost double")
 
 
 def literal_functions(spark: SparkSession) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keelson.operators.clustering import kmeans
 from keelson.operators.ml import regression_metrics, seeded_split_column
 from keelson.plans import mileage, passengers, points, ratings
 
@@ -112,16 +113,15 @@ def test_tree_learns_a_planted_rule(spark):
 def test_kmeans_assignments_are_nearest_and_cost_matches(spark, data_root):
     folder = f"{data_root}/sf0.01"
     pts = spark.read.parquet(f"{folder}/xy_points.parquet")
-    for k in points.KS:
-        model = points.fit_kmeans(pts, k)
-        centres = model.clusterCenters()
-        assigned = points.assignments_of(spark, pts, model, k).join(pts, "point_id").collect()
-        cost = 0.0
-        for r in assigned:
-            dists = [math.hypot(r.X - c[0], r.Y - c[1]) for c in centres]
-            assert r.distance == pytest.approx(min(dists), abs=1e-9)
-            cost += min(dists) ** 2
-        assert cost == pytest.approx(points.cost_of(model), rel=1e-6)
+    fits = points.fit_points(pts)
+    assigned = points.assignments_of(pts, fits).join(pts, "point_id").collect()
+    for k, fit in fits.items():
+        rows = [r for r in assigned if r.k == k]
+        for r in rows:
+            distances = [math.dist((r.X, r.Y), centre) for centre in fit.centres]
+            assert r.distance == pytest.approx(min(distances)) == pytest.approx(distances[r.cluster])
+        assert sum(r.distance**2 for r in rows) == pytest.approx(fit.cost, rel=1e-6)
+        assert [sum(r.cluster == i for r in rows) for i in range(k)] == list(fit.sizes)
     costs = {r.k: r.cost for r in points.point_cluster_cost(spark, folder).collect()}
     assert costs[4] < 0.5 * costs[2]
 
@@ -136,3 +136,12 @@ def test_als_beats_the_mean_rating(spark, data_root):
     assert errors.n_scored == errors.n_test - errors.n_dropped
     assert errors.mse == pytest.approx(errors.sse / errors.n_scored)
     assert errors.rmse < baseline
+
+
+def test_kmeans_finds_separate_groups_and_skips_incomplete_points(spark):
+    groups = [(0, 0), (0, 50), (70, 0)]
+    rows = [(x + i % 3 + 0.0, y + i // 3 + 0.0, "") for x, y in groups for i in range(9)] + [(None, 1.0, ""), (float("nan"), 2.0, "")]
+    found = kmeans(spark.createDataFrame(rows, "a double, b double, cluster string"), ["a", "b"], [1, 3, 40])
+    assert sorted(map(tuple, found[3].centres.tolist())) == [(1.0, 1.0), (1.0, 51.0), (71.0, 1.0)]
+    assert found[3].sizes == (9, 9, 9) and found[3].cost == pytest.approx(3 * 12) and found[1].sizes == (27,)
+    assert sum(found[40].sizes) == 27 and found[40].cost == 0
