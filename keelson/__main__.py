@@ -29,6 +29,7 @@ def _jobs():
         "passenger_survival_tables": passengers.passenger_survival_tables_job,
         "survival_tree": passengers.survival_tree_job,
         "point_clustering": points.point_clustering_job,
+        "passenger_folder_merge": passengers.passenger_folder_merge_job,
         "movie_recommendation": ratings.movie_recommendation_job,
         "order_cleaning": order_cleaning.order_cleaning_job,
         "genre_audience": ratings.genre_audience_job,

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from keelson.sources.files import read_csv_inferred, write_csv, write_parquet
 from keelson.sources.records import CAR
 
-CAR_COLUMNS = [f.name for f in CAR.fields]
-
 
 def cars_export_job(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
     """Read the headed car CSV, write ``<output>/count``, ``<output>/csv`` and ``<output>/parquet``.
@@ -18,7 +16,7 @@ def cars_export_job(spark: SparkSession, csv_path: str, output: str) -> DataFram
     its own) and replaces earlier output as a whole. Returns the Parquet copy
     read back, with the catalogue's column order and types.
     """
-    cars = read_csv_inferred(spark, csv_path, hints=CAR, line_breaks=True).select(*CAR_COLUMNS)
+    cars = read_csv_inferred(spark, csv_path, schema=CAR, line_breaks=True)
     write_parquet(cars.agg(F.count("*").alias("n_cars")), f"{output}/count")
     write_csv(cars, f"{output}/csv")
     write_parquet(cars, f"{output}/parquet", partition_by=["year"])

@@ -19,7 +19,7 @@ from keelson.operators.relational import side_by_side
 from keelson.operators.ml import accuracy, assemble, frequency_index, index_strings, seeded_split_column
 from keelson.session import read_table, scratch_folder
 from keelson.sources.files import read_csv_folder, write_parquet
-from keelson.sources.records import PASSENGER_ANALYSED
+from keelson.sources.records import PASSENGER, PASSENGER_ANALYSED
 
 ANALYSED = [f.name for f in PASSENGER_ANALYSED.fields]
 LABEL = "Survived"
@@ -155,7 +155,7 @@ def passenger_survival_tables_job(spark: SparkSession, csv_folder: str, output:
     (Survived, AgeBracket) pairs with their counts.
     """
     spark_output = output or scratch_folder(spark, "passenger-tables")
-    passengers = read_csv_folder(spark, csv_folder, keep=ANALYSED, hints=PASSENGER_ANALYSED)
+    passengers = read_csv_folder(spark, csv_folder, PASSENGER_ANALYSED)
     write_parquet(passengers.groupBy("Gender").count(), f"{spark_output}/per_gender")
     write_parquet(stats.crosstab_long(passengers, LABEL, "Gender", "n"), f"{spark_output}/survival_by_gender")
     write_parquet(stats.crosstab_long(passengers, LABEL, "SibSp", "n"), f"{spark_output}/survival_by_siblings")
@@ -165,4 +165,13 @@ def passenger_survival_tables_job(spark: SparkSession, csv_folder: str, output:
 
 def passenger_folder_read(spark: SparkSession, csv_folder: str) -> DataFrame:
     """All CSV files of a passenger folder as one table of the seven analysed columns."""
-    return read_csv_folder(spark, csv_folder, keep=ANALYSED, hints=PASSENGER_ANALYSED)
+    return read_csv_folder(spark, csv_folder, PASSENGER_ANALYSED)
+
+
+def passenger_folder_merge_job(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
+    """Merge a folder of passenger CSV files into one Parquet table at ``output``, replacing earlier output.
+
+    The files may differ in the order of their columns or lack some; each is bound by its own header.
+    """
+    write_parquet(read_csv_folder(spark, csv_folder, PASSENGER, line_breaks=True), output)
+    return spark.read.parquet(output)

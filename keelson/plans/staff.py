@@ -131,12 +131,11 @@ def scratch_suffix(path: str) -> str:
 def staff_parquet_conversion_job(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
     """Convert headed staff CSV to Parquet, replacing earlier output, and read the Parquet back.
 
-    Column types are inferred, except that the declared text columns stay
-    text (a zip code keeps its leading zero) and ids are 64-bit.
+    The columns have the types of the employee record, so a zip code keeps its leading zero.
     """
     from keelson.sources.files import read_csv_inferred
 
-    write_parquet(read_csv_inferred(spark, csv_path, hints=EMPLOYEE), output)
+    write_parquet(read_csv_inferred(spark, csv_path, schema=EMPLOYEE), output)
     return spark.read.parquet(output)
 
 

@@ -10,16 +10,19 @@ never leaves a mix of two runs.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Columns are found by position, so every file's header is checked against the first one's.
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "enforceSchema": "false"}
 # Leading and trailing spaces are data (a country name may end in a space).
-_CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
@@ -27,7 +30,7 @@ def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = False) ->
     return spark.read.options(**_CSV_OPTIONS, multiLine=str(line_breaks).lower()).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | None = None,
+def read_csv_inferred(spark: SparkSession, path: str | list[str], schema: StructType | None = None,
                       hints: StructType | None = None, line_breaks: bool = False) -> DataFrame:
     """Headed CSV with column types inferred from the data, or read with ``schema`` when given.
 
@@ -51,16 +54,39 @@ def read_csv_inferred(spark: SparkSession, path: str, schema: StructType | None
     return options().schema(StructType(fields)).csv(path)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, keep: Sequence[str] | None = None,
-                    hints: StructType | None = None) -> DataFrame:
-    """All headed CSV files of a folder as one table, types inferred; optionally keep some columns.
+def _headers(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The headers that occur in a folder's CSV files, each with its files."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(folder).select(F.col("_metadata.file_path").alias("path"), "value", place.alias("place"))
+    files: dict[tuple[str, ...], list[str]] = {}
+    for path, first in lines.groupBy("path").agg(F.min_by("value", "place")).collect():
+        files.setdefault(tuple(next(csv.reader([first.removeprefix("\ufeff")]), ())), []).append(unquote(path))
+    return files
 
-    ``keep`` names are matched without regard to case and come back spelled as given.
+
+def read_csv_folder(spark: SparkSession, folder: str, record: StructType, line_breaks: bool = False) -> DataFrame:
+    """All headed CSV files of a folder as one table of a declared record type.
+
+    Every file is bound by its own header, whatever the order of its columns. Names are matched without
+    regard to case; columns that a file lacks are null, and those that the record lacks are dropped.
+    Files with the same header are read together, after one scan that finds the headers. A name that
+    stands twice in a header, or a folder without any declared column, raises ``ValueError``.
     """
-    df = read_csv_inferred(spark, folder, hints=hints)
-    if keep is None:
-        return df
-    return df.select(*[F.col(_resolve(df, name)).alias(name) for name in keep])
+    types = {f.name.lower(): f for f in record.fields}
+    tables = []
+    for header, paths in sorted(_headers(spark, folder).items()):
+        names = [name.lower() for name in header]
+        if len(set(names)) < len(names):
+            raise ValueError(f"a column name is repeated in the header {', '.join(header)}")
+        schema = StructType([StructField(h, types[n].dataType if n in types else StringType()) for h, n in zip(header, names)])
+        rows = read_csv_inferred(spark, sorted(paths), schema=schema, line_breaks=line_breaks)
+        found = dict(zip(names, header))
+        if found.keys() & types.keys():
+            tables.append(rows.select(*[(F.col(f"`{found[n]}`") if n in found else F.lit(None).cast(f.dataType)).alias(f.name)
+                                        for n, f in types.items()]))
+    if not tables:
+        raise ValueError(f"no CSV file in {folder} has a declared column")
+    return reduce(DataFrame.unionByName, tables)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,7 +101,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:

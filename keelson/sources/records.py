@@ -44,6 +44,10 @@ CAR_MILEAGE = record(
     "mpg double, displacement double, hp int, torque int, CRatio double, RARatio double, CarbBarrells int, "
     "NoOfSpeed int, length double, width double, weight int, automatic int")
 
+PASSENGER = record(
+    "PassengerId bigint, Survived int, Pclass int, Name string, Gender string, Age double, SibSp int, Parch int, "
+    "Ticket string, Fare double, Cabin string, Embarked string")
+
 PASSENGER_ANALYSED = record(
     "Pclass int, Survived int, Gender string, Age double, SibSp int, Parch int, Fare double")
 

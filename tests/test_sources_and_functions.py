@@ -116,3 +116,18 @@ def test_describe_columns(spark):
     assert (got["x"].n, got["x"].mean, got["x"].min, got["x"].max) == (2, 2.0, 1.0, 3.0)
     assert math.isclose(got["x"].stddev, math.sqrt(2))
     assert (got["y"].n, got["y"].mean, got["y"].stddev) == (0, None, None)
+
+
+def test_csv_files_are_bound_by_their_own_headers(spark):
+    folder = _fresh("folder")
+    os.makedirs(folder)
+    # Made-up deliveries with headers that differ in order, case, quoting and columns.
+    texts = {"a.csv": 'id,name,price\n1,"x, ""y""",2.5\n2,,\n', "b b.csv": '"PRICE","id","colour"\n3.5,3,red\n',
+             "c.csv": "﻿name,price,id\n0012,1,4\n", "d.csv": "id,name,price\n", "e.csv": "colour\nred\n"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+            file.write(text)
+    rows = files.read_csv_folder(spark, folder, record("id bigint, name string, price double"))
+    assert sorted(map(tuple, rows.collect())) == [(1, 'x, "y"', 2.5), (2, None, None), (3, None, 3.5), (4, "0012", 1.0)]
+    with pytest.raises(ValueError, match="declared"):
+        files.read_csv_folder(spark, folder, record("weight double"))
