@@ -1,30 +1,17 @@
-"""A keyed Parquet table updated by merge.
+"""A keyed Parquet table: batches are appended as they come, and readers pick one row for each key.
 
-A merge writes only the incoming rows, one per key, to a folder of their own, and then enters that
-folder in the table's log. Readers take the folders that the log names and resolve each key to one
-row. When several folders of like size have gathered, they are written again as one, and the log
-says which it replaces; so a row is rewritten a few times in all, however often others change.
-
-A folder counts from the moment its log entry exists. A job that stops earlier leaves the table as
-it was, and the replayed batch is written anew. Resolution is a deterministic, associative choice
-(the greatest row by a preference order), so the same batch may be merged twice. Folders that were
-replaced stay for readers that still use them; clearing them out is a matter of retention.
+Which row counts is a deterministic choice (the greatest by a preference order), so batches may arrive
+in any order, and a batch that is written again after a stop changes nothing. Nothing is rewritten.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOG = "folder string, n_rows bigint, replaces array<string>"
-# Folders whose row counts lie within this factor are of like size; so many are merged into one.
-FAN_IN = 8
-
 
 def resolve(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``prefer`` values (compared in order).
@@ -49,49 +36,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _live_folders(spark: SparkSession, path: str) -> dict[str, int]:
-    """Folders that make up the table now, with their numbers of rows."""
-    if not table_exists(spark, f"{path}/log"):
-        return {}
-    entries = spark.read.schema(_LOG).parquet(f"{path}/log").collect()
-    replaced = {old for e in entries for old in e["replaces"]}
-    return {e["folder"]: e["n_rows"] for e in entries if e["folder"] not in replaced}
-
-
-def write_folder(spark: SparkSession, rows: DataFrame, path: str) -> tuple[str, int]:
-    """Write ``rows`` beside the table's data; they don't belong to it before ``enter_folder``."""
-    folder = uuid.uuid4().hex
-    rows.write.parquet(f"{path}/data/{folder}")
-    return folder, spark.read.parquet(f"{path}/data/{folder}").count()
-
-
-def enter_folder(spark: SparkSession, path: str, folder: str, n_rows: int, replaces: Sequence[str] = ()) -> None:
-    """Make a written folder part of the table, in place of those it ``replaces``."""
-    entry = spark.createDataFrame([(folder, n_rows, list(replaces))], _LOG).coalesce(1)
-    entry.write.mode("append").parquet(f"{path}/log")
-
-
-def merge(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], prefer: Sequence[str]) -> None:
-    """Merge ``batch`` into the keyed table at ``path`` (created on first use)."""
-    folder, n_rows = write_folder(spark, resolve(batch, keys, prefer), path)
-    if n_rows:
-        enter_folder(spark, path, folder, n_rows)
-        _compact(spark, path, keys, prefer)
-
-
-def _compact(spark: SparkSession, path: str, keys: Sequence[str], prefer: Sequence[str]) -> None:
-    by_size = defaultdict(list)
-    for folder, n_rows in _live_folders(spark, path).items():
-        by_size[(n_rows.bit_length() - 1) // (FAN_IN.bit_length() - 1)].append(folder)
-    for folders in by_size.values():
-        if len(folders) >= FAN_IN:
-            rows = spark.read.parquet(*[f"{path}/data/{f}" for f in folders])
-            enter_folder(spark, path, *write_folder(spark, resolve(rows, keys, prefer), path), replaces=folders)
+def merge(batch: DataFrame, path: str, keys: Sequence[str], prefer: Sequence[str]) -> None:
+    """Add ``batch`` to the keyed table at ``path`` (created on first use), one row per key."""
+    resolve(batch, keys, prefer).write.mode("append").parquet(path)
 
 
 def read(spark: SparkSession, path: str, keys: Sequence[str], prefer: Sequence[str], schema: str) -> DataFrame:
     """The current rows, one per key; empty with ``schema`` if nothing was merged yet."""
-    folders = _live_folders(spark, path)
-    if not folders:
+    if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return resolve(spark.read.schema(schema).parquet(*[f"{path}/data/{f}" for f in folders]), keys, prefer)
+    return resolve(spark.read.schema(schema).parquet(path), keys, prefer)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 import tempfile
 
@@ -62,20 +61,25 @@ def test_latest_rating_upsert_is_order_free_and_idempotent(spark):
     assert got == [(1, 10, 4.0, 100), (2, 10, 5.0, 7)]
 
 
-def test_a_merge_leaves_earlier_files_alone_and_survives_a_stop_before_its_entry(spark):
+def test_a_replayed_or_cut_off_batch_counts_once(spark):
     table = os.path.join(_folder("keyed"), "t")
-    schema = "k int, v int"
-    rows = lambda pairs: spark.createDataFrame(pairs, schema).coalesce(1)
-    current = lambda: sorted(tuple(r) for r in keyed_table.read(spark, table, ["k"], ["v"], schema).collect())
-    keyed_table.merge(spark, rows([(1, 1), (2, 5)]), table, ["k"], ["v"])
-    before = {f: os.path.getmtime(f) for f in glob.glob(f"{table}/data/*/part-*")}
-    keyed_table.write_folder(spark, rows([(1, 9)]), table)
-    assert current() == [(1, 1), (2, 5)]
-    for i in range(keyed_table.FAN_IN + 1):
-        keyed_table.merge(spark, rows([(1, 9), (3, i)]), table, ["k"], ["v"])
-    assert current() == [(1, 9), (2, 5), (3, keyed_table.FAN_IN)]
-    assert all(os.path.getmtime(f) == t for f, t in before.items())
-    assert len(keyed_table._live_folders(spark, table)) < keyed_table.FAN_IN
+    schema = "batch long, k int, v double"
+    for rows in ([(0, 1, 5.0)], [(0, 1, 5.0), (0, 2, 1.0)], [(1, 1, 2.0)]):  # the first try of batch 0 was cut off
+        keyed_table.merge(spark.createDataFrame(rows, schema), table, ["batch", "k"], ["v"])
+    current = keyed_table.read(spark, table, ["batch", "k"], ["v"], schema)
+    assert sorted(map(tuple, current.collect())) == [(0, 1, 5.0), (0, 2, 1.0), (1, 1, 2.0)]
+
+
+def test_late_lines_change_the_chart_of_their_own_week(spark):
+    root = _folder("chart")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    monday = 1_704_067_200  # 2024-01-01 00:00 UTC
+    _land(spark, landing, "a", [f"1::10::4::{monday}", f"1::11::2::{monday + 7 * 86400 - 1}", f"1::12::5::{monday - 1}"])
+    first = jobs.weekly_movie_chart(spark, landing, out, size=1)
+    assert sorted(map(str, (r.week for r in first.collect()))) == ["2023-12-25", "2024-01-01"]
+    _land(spark, landing, "b", [f"3::11::3::{monday + 5}"])
+    got = {(str(r.week), r.position): tuple(r)[2:] for r in jobs.weekly_movie_chart(spark, landing, out, size=1).collect()}
+    assert got == {("2023-12-25", 1): (12, 1, 5.0), ("2024-01-01", 1): (11, 2, 2.5)}
 
 
 def test_order_revenue_stream_matches_batch_and_survives_restart(spark):
