@@ -14,7 +14,9 @@ from pyspark.sql import SparkSession
 
 
 def _jobs():
-    from keelson.plans import cars, follower, mileage, order_cleaning, orders, passengers, points, ratings, staff
+    from keelson.plans import (
+        cars, delivery_audit, follower, mileage, order_cleaning, orders, passengers, points, ratings, sales, staff,
+    )
     from keelson.sources import schemas
 
     # Jobs taking (spark, input, output).
@@ -34,6 +36,14 @@ def _jobs():
         "order_cleaning": order_cleaning.order_cleaning_job,
         "genre_audience": ratings.genre_audience_job,
         "movie_top_picks": ratings.movie_top_picks_job,
+        "sales_warehouse": sales.sales_warehouse_job,
+        "customer_segments": sales.customer_segments_job,
+        "revenue_forecast": sales.revenue_forecast_job,
+        "input_audit": delivery_audit.input_audit_job,
+        "similar_movies": ratings.similar_movies_job,
+        "recommender_tuning": ratings.recommender_tuning_job,
+        "survival_model_comparison": passengers.survival_model_comparison_job,
+        "steps_to_most_followed": follower.steps_to_most_followed_job,
         "csv_schema_report": schemas.csv_schema_report_job,
         "follower_pagerank": lambda spark, inp, out: follower.follower_rank_order(spark, inp),
         "weak_components": lambda spark, inp, out: follower.weak_components(spark, inp),

@@ -367,3 +367,28 @@ def pagerank(vertex_ids: DataFrame, edges: DataFrame, tol: float = 0.1, reset_pr
         if state.where("fresh").isEmpty():
             return state.select("id", "rank")
     raise ConvergenceError(f"pagerank did not converge in {max_rounds} rounds")
+
+
+# ---------------------------------------------------------------------------
+# Steps to chosen vertices: a breadth-first search against the direction of
+# the edges, from all targets at once. Each round joins the edges with the
+# vertices found in the round before.
+
+
+def steps_to(targets: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """``id, target, steps``: the fewest edges that lead from each vertex to each target (column ``target``) it reaches.
+
+    A target is 0 steps from itself. Self-loops and repeated edges change nothing.
+    """
+    arcs = stored_table(_simple_arcs(edges), "arcs")
+    found = fresh = reliable_checkpoint(targets.select(
+        F.col("target").alias("id"), "target", F.lit(0).alias("steps")).distinct())
+    for step in range(1, max_rounds + 1):
+        reached = arcs.join(fresh.select(F.col("id").alias("dst"), "target"), "dst").select(F.col("src").alias("id"), "target").distinct()
+        fresh = reliable_checkpoint(reached.join(found, ["id", "target"], "left_anti").withColumn("steps", F.lit(step)))
+        if fresh.isEmpty():
+            return found
+        found = found.unionByName(fresh)
+        if step % 8 == 0:  # keep the plan of a long search short
+            found = reliable_checkpoint(found)
+    raise ConvergenceError(f"steps to the targets were not complete after {max_rounds} rounds")

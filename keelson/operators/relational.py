@@ -70,3 +70,9 @@ def split_hot_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
         hot_part = hot_facts.join(hot_dim, hot_facts[fact_key] == hot_dim[dim_key], "inner")
         cold_part = cold_facts.join(dim, cold_facts[fact_key] == dim[dim_key], "inner")
     return hot_part.unionByName(cold_part)
+
+
+def rows_below(df: DataFrame, column: str) -> DataFrame:
+    """``column, n_below``: for every value, how many rows have a smaller one; null is the smallest."""
+    placed = positions(df.select(column), [F.asc_nulls_first(column)], "_place")
+    return placed.groupBy(column).agg((F.min("_place") - 1).alias("n_below"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from keelson.operators import graph as g
 from keelson.operators import graph_algorithms as ga
 from keelson.operators.relational import positions
-from keelson.session import read_table, reliable_checkpoint, stored_table
+from keelson.session import read_table, reliable_checkpoint, scratch_folder, stored_table
+from keelson.sources.files import write_parquet
 
 # Attributes given to vertices that appear only as edge endpoints.
 DEFAULT_VERTEX = {"name": "NA", "age": 0}
@@ -218,3 +219,18 @@ def follow_suggestions_of(follows: DataFrame, k: int = 10) -> DataFrame:
 def follow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Ten people whom each person might follow next."""
     return follow_suggestions_of(read_table(spark, folder, "follows"))
+
+
+def steps_to_most_followed_of(follows: DataFrame, n_targets: int = 5) -> DataFrame:
+    """``id, target, steps``: how many follows lead from each person to each of the most followed people."""
+    arcs = follows.select("src", "dst").where("src <> dst").distinct()
+    targets = (arcs.groupBy(F.col("dst").alias("target")).agg(F.count("*").alias("n"))
+               .orderBy(F.desc("n"), "target").limit(n_targets).select("target"))
+    return ga.steps_to(targets, arcs)
+
+
+def steps_to_most_followed_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the steps to the five most followed people to ``<output>/steps`` and return them."""
+    output = output or scratch_folder(spark, "follow-steps")
+    write_parquet(steps_to_most_followed_of(read_table(spark, folder, "follows")), f"{output}/steps")
+    return spark.read.parquet(f"{output}/steps")

@@ -8,16 +8,20 @@ tree with ``pyspark.ml``.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from functools import reduce
+
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel, DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import numeric_bucket
 from keelson.operators import stats
-from keelson.operators.relational import side_by_side
-from keelson.operators.ml import accuracy, assemble, frequency_index, index_strings, seeded_split_column
-from keelson.session import read_table, scratch_folder
+from keelson.operators.ml import accuracy, assemble, frequency_index, index_strings, seeded_split_column, uniform_from_key
+from keelson.operators.relational import positions, side_by_side
+from keelson.session import read_table, scratch_folder, stored_table
 from keelson.sources.files import read_csv_folder, write_parquet
 from keelson.sources.records import PASSENGER, PASSENGER_ANALYSED
 
@@ -32,6 +36,8 @@ IMPURITY = "gini"
 TEST_SHARE = 0.1
 SPLIT_SEED = 17
 TREE_SEED = 29
+FOLDS = 5
+LEVELS_A_BLOCK = 100_000
 
 
 def _passengers(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +65,38 @@ def fit_tree(train: DataFrame) -> DecisionTreeClassificationModel:
     return tree.fit(assemble(train.withColumn(LABEL, F.col(LABEL).cast("double")), FEATURES))
 
 
+def classifiers() -> dict:
+    """The kinds of classifier that are compared, by name."""
+    common = {"featuresCol": "features", "labelCol": LABEL}
+    return {"decision_tree": DecisionTreeClassifier(**common, impurity=IMPURITY, maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=TREE_SEED),
+            "random_forest": RandomForestClassifier(**common, numTrees=20, maxDepth=MAX_DEPTH, seed=TREE_SEED),
+            "boosted_trees": GBTClassifier(**common, maxIter=10, maxDepth=3, seed=TREE_SEED),
+            "logistic_regression": LogisticRegression(**common)}
+
+
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """``model, n_rows, accuracy, auc`` of rows ``model, label, prediction, probability``.
+
+    ``auc`` is the chance that a random row of label 1 has a higher probability than one of label 0, ties
+    counting half. It follows from the number of rows at each probability, so no row meets another.
+    """
+    levels = scored.groupBy("model", "probability").agg(
+        F.count("*").alias("n"), F.sum("label").alias("n_1"), F.count_if(F.col("label") == F.col("prediction")).alias("n_right"))
+    placed = positions(levels, ["model", "probability"], "place").select("model", "place", "n", "n_1", "n_right")
+    # Running counts are summed for blocks of levels first, so no task has to pass over all of them.
+    block = F.floor(F.col("place") / LEVELS_A_BLOCK).alias("block")
+    before = Window.partitionBy("model").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("model", block).agg(F.sum(F.col("n") - F.col("n_1")).alias("in_block")).select(
+        "model", "block", F.coalesce(F.sum("in_block").over(before), F.lit(0)).alias("below_block"))
+    within = Window.partitionBy("model", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    zeros = F.col("n") - F.col("n_1")
+    ranked = placed.withColumn("block", block).withColumn("below", F.coalesce(F.sum(zeros).over(within), F.lit(0))).join(blocks, ["model", "block"])
+    wins = F.sum(F.col("n_1") * (F.col("below_block") + F.col("below") + zeros / 2))
+    return ranked.groupBy("model").agg(
+        F.sum("n").alias("n_rows"), (F.sum("n_right") / F.sum("n")).alias("accuracy"),
+        F.try_divide(wins, (F.sum("n_1") * F.sum(zeros)).cast("double")).alias("auc"))
+
+
 def tree_predictions_of(model: DecisionTreeClassificationModel, rows: DataFrame) -> DataFrame:
     scored = model.transform(assemble(rows, FEATURES))
     return scored.select("PassengerId", LABEL, "prediction",
@@ -175,3 +213,30 @@ def passenger_folder_merge_job(spark: SparkSession, csv_folder: str, output: str
     """
     write_parquet(read_csv_folder(spark, csv_folder, PASSENGER, line_breaks=True), output)
     return spark.read.parquet(output)
+
+
+def survival_model_comparison_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """``model, n_rows, accuracy, auc, best``: four kinds of classifier compared by five-fold cross-validation.
+
+    Every complete passenger is predicted by models that were trained on the other folds. The kind with the
+    highest auc is trained again on all of them and saved to ``<output>/model``.
+    """
+    output = output or scratch_folder(spark, "survival-models")
+    prepared = prepared_rows(_passengers(spark, folder)).withColumn(LABEL, F.col(LABEL).cast("double"))
+    fold = F.floor(uniform_from_key(SPLIT_SEED, "PassengerId") * FOLDS).cast("int")
+    rows = assemble(prepared, FEATURES).select(LABEL, "features", fold.alias("fold")).persist()
+    try:
+        scored = []
+        for name, classifier in classifiers().items():
+            for k in range(FOLDS):
+                model = classifier.fit(rows.where(F.col("fold") != k))
+                scored.append(model.transform(rows.where(F.col("fold") == k)).select(
+                    F.lit(name).alias("model"), F.col(LABEL).cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"),
+                    vector_to_array("probability")[1].alias("probability")))
+        found = ranking_quality(stored_table(reduce(DataFrame.unionByName, scored), "scored-passengers")).collect()
+        best = min(found, key=lambda r: (-(r.auc or 0.0), r.model)).model
+        classifiers()[best].fit(rows).write().overwrite().save(f"{output}/model")
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame([(*r, r.model == best) for r in found],
+                                 "model string, n_rows bigint, accuracy double, auc double, best boolean")

@@ -15,13 +15,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.lines import parse_movie_line, parse_rating_line, split_fields
 from keelson.operators.ml import regression_metrics, seeded_split_column
 from keelson.operators.relational import side_by_side
-from keelson.session import checkpoint_root, read_table, scratch_folder
+from keelson.session import checkpoint_root, read_table, scratch_folder, stored_table
 from keelson.sources.files import write_parquet
 
 # Factorisation settings of the recommender program.
@@ -31,6 +31,8 @@ MAX_ITER = 20
 TEST_SHARE = 0.2
 SPLIT_SEED = 11
 ALS_SEED = 13
+# Ranks and regularisations that the tuning job compares.
+TUNED = [(rank, regularisation) for rank in (6, 12, 24) for regularisation in (0.03, 0.1, 0.3)]
 
 
 def parse_ratings(lines: DataFrame, with_ts: bool = False) -> DataFrame:
@@ -43,9 +45,9 @@ def split_ratings(lines: DataFrame) -> DataFrame:
     return lines.select(*parse_rating_line("value"), seeded_split_column(SPLIT_SEED, TEST_SHARE, "value").alias("part"))
 
 
-def fit_als(train: DataFrame) -> ALSModel:
+def fit_als(train: DataFrame, rank: int = RANK, regularisation: float = REG_PARAM) -> ALSModel:
     checkpoint_root(train.sparkSession)
-    als = ALS(rank=RANK, regParam=REG_PARAM, maxIter=MAX_ITER, userCol="user", itemCol="product",
+    als = ALS(rank=rank, regParam=regularisation, maxIter=MAX_ITER, userCol="user", itemCol="product",
               ratingCol="rating", coldStartStrategy="nan", implicitPrefs=False, seed=ALS_SEED,
               checkpointInterval=10)
     return als.fit(train)
@@ -222,3 +224,66 @@ def movie_top_picks_job(spark: SparkSession, folder: str, output: str | None = N
     picks = top_picks_of(fit_als(ratings), ratings).join(titles, "product", "left")
     write_parquet(picks.select("user", "position", "product", "title", "prediction"), f"{output}/top_picks")
     return spark.read.parquet(f"{output}/top_picks")
+
+
+def current_ratings_of(lines: DataFrame) -> DataFrame:
+    """``user, product, rating``: the latest rating of each pair, the highest where times are equal."""
+    rated = parse_ratings(lines, with_ts=True).groupBy("user", "product").agg(F.max(F.struct("ts", "rating")).alias("last"))
+    return rated.select("user", "product", "last.rating")
+
+
+def similar_movies_of(lines: DataFrame, n_similar: int = 10, shrink: int = 10) -> DataFrame:
+    """The films that the same users rate alike: ``product, position, similar, similarity, n_common``.
+
+    Similarity is the cosine of the users' deviations from their own mean, drawn toward 0 where few users
+    rated both films. A user's films are paired once, the smaller id first, and pairs are summed map-side;
+    no user has more pairs than the catalogue.
+    """
+    rated = current_ratings_of(lines)
+    means = rated.groupBy("user").agg(F.avg("rating").alias("mean"))
+    deviations = stored_table(rated.join(means, "user").select("user", "product", (F.col("rating") - F.col("mean")).alias("d")), "deviations")
+    other = deviations.select("user", F.col("product").alias("similar"), F.col("d").alias("e"))
+    pairs = deviations.join(other, "user").where("product < similar").groupBy("product", "similar").agg(
+        F.sum(F.col("d") * F.col("e")).alias("dot"), F.count("*").alias("n_common"))
+    norms = deviations.groupBy("product").agg(F.sqrt(F.sum(F.col("d") * F.col("d"))).alias("norm"))
+    cosine = F.try_divide("dot", F.col("norm") * F.col("other_norm"))
+    scored = (pairs.join(norms, "product").join(norms.select(F.col("product").alias("similar"), F.col("norm").alias("other_norm")), "similar")
+              .withColumn("similarity", F.round(cosine * F.col("n_common") / (F.col("n_common") + shrink), 6)).where("similarity > 0"))
+    both = F.explode(F.array(F.struct("product", "similar"), F.struct(F.col("similar").alias("product"), F.col("product").alias("similar"))))
+    best = Window.partitionBy("product").orderBy(F.desc("similarity"), "similar")
+    return (scored.select(both.alias("of"), "similarity", "n_common").select("of.*", "similarity", "n_common")
+            .withColumn("position", F.row_number().over(best)).where(F.col("position") <= n_similar)
+            .select("product", "position", "similar", "similarity", "n_common"))
+
+
+def similar_movies_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the ten most similar films of every film to ``<output>/similar`` and return them."""
+    output = output or scratch_folder(spark, "similar-movies")
+    write_parquet(similar_movies_of(_lines(spark, folder, "rating_lines")), f"{output}/similar")
+    return spark.read.parquet(f"{output}/similar")
+
+
+def recommender_tuning_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """``rank, regularisation, n_test, rmse, best`` of every setting in ``TUNED``, by error on held-out ratings.
+
+    All lines of one (user, product) pair are on the same side of the split. The best setting is trained
+    again on all ratings, and its factors are written to ``<output>/user_factors`` and ``product_factors``.
+    """
+    output = output or scratch_folder(spark, "recommender-tuning")
+    ratings = parse_ratings(_lines(spark, folder, "rating_lines"))
+    rows = stored_table(ratings.withColumn("part", seeded_split_column(SPLIT_SEED, TEST_SHARE, "user", "product")), "split-ratings")
+    train, test = rows.where("part = 'train'").persist(), rows.where("part = 'test'")
+    tried = []
+    try:
+        for rank, regularisation in TUNED:
+            errors = prediction_errors_of(predict(fit_als(train, rank, regularisation), test)).first()
+            tried.append((rank, regularisation, errors.n_scored, errors.rmse))
+    finally:
+        train.unpersist()
+    best = min(tried, key=lambda t: (t[3] if t[3] is not None else float("inf"), t[0], t[1]))
+    if best[2]:
+        model = fit_als(rows, best[0], best[1])
+        write_parquet(model.userFactors, f"{output}/user_factors")
+        write_parquet(model.itemFactors, f"{output}/product_factors")
+    return spark.createDataFrame([(*t, t is best) for t in tried],
+                                 "rank int, regularisation double, n_test bigint, rmse double, best boolean")

@@ -145,3 +145,30 @@ def test_kmeans_finds_separate_groups_and_skips_incomplete_points(spark):
     assert sorted(map(tuple, found[3].centres.tolist())) == [(1.0, 1.0), (1.0, 51.0), (71.0, 1.0)]
     assert found[3].sizes == (9, 9, 9) and found[3].cost == pytest.approx(3 * 12) and found[1].sizes == (27,)
     assert sum(found[40].sizes) == 27 and found[40].cost == 0
+
+
+def test_ranking_quality_equals_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(passengers, "LEVELS_A_BLOCK", 3)
+    rng = random.Random(8)
+    rows = [(model, rng.randint(0, 1), rng.randint(0, 1), rng.randint(0, 12) / 12) for model in "ab" for _ in range(90)]
+    got = {r.model: r for r in passengers.ranking_quality(
+        spark.createDataFrame(rows, "model string, label int, prediction int, probability double")).collect()}
+    for model in "ab":
+        own = [r for r in rows if r[0] == model]
+        wins = [(p > q) + (p == q) / 2 for _, x, _, p in own if x for _, y, _, q in own if not y]
+        assert got[model].auc == pytest.approx(sum(wins) / len(wins)) and got[model].n_rows == 90
+        assert got[model].accuracy == pytest.approx(sum(r[1] == r[2] for r in own) / 90)
+
+
+def test_the_best_classifier_is_kept(spark, data_root, tmp_path):
+    rows = passengers.survival_model_comparison_job(spark, f"{data_root}/sf0.01", str(tmp_path)).collect()
+    assert len(rows) == 4 and len({r.n_rows for r in rows}) == 1
+    assert [r.best for r in rows] == [r.auc == max(x.auc for x in rows) for r in rows] and all(r.accuracy > 0.6 for r in rows)
+    assert (tmp_path / "model").exists()
+
+
+def test_tuning_keeps_the_setting_with_the_least_error(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(ratings, "TUNED", [(6, 0.1), (6, 3.0)])
+    rows = ratings.recommender_tuning_job(spark, f"{data_root}/sf0.01", str(tmp_path)).collect()
+    assert [(r.rank, r.regularisation, r.best) for r in rows] == [(6, 0.1, True), (6, 3.0, False)]
+    assert rows[0].n_test == rows[1].n_test > 0 and len(spark.read.parquet(f"{tmp_path}/user_factors").first().features) == 6
