@@ -6,6 +6,9 @@ bring together the documents that may be alike; documents with equal sets are on
 Within a band, sketches with an estimated similarity far below the threshold part again. What
 stays connected is a family, and only the members of a family compare their full sets.
 
+Sets of a few shingles fill too few registers for this. They carry all their hashes instead, meet
+others that share one of their lowest hashes (as alike sets must), and are compared exactly at once.
+
 Groups are cut into blocks of bounded size, and every pair of blocks is compared in a task of its
 own that returns no more links than it has members. No pair is given up on account of a group's
 size; the work for a family of many different, alike texts grows with the pairs of its blocks.
@@ -31,6 +34,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 # Below the threshold by more than five standard deviations of an estimate from all registers.
 ESTIMATE_MARGIN = 0.25
+# Sets up to this size are compared by all their hashes, not by registers.
+FEW_SHINGLES = 16
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1_000_000
 # Bits of the filter that leaves most texts without a family where they are: 4 MB at any scale.
@@ -91,7 +96,9 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, high = (pa.array(np.array([k[i] for k in keys], np.uint64).view(np.int64)) for i in (0, 1))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), low, high,
-                 pa.array([sketch(s).tobytes() for s in sets], pa.binary())], ["doc_id", "n_shingles", "k1", "k2", "registers"])
+                 pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
+                 pa.array([s.view(np.int64) if len(s) <= FEW_SHINGLES else None for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "k1", "k2", "registers", "hashes"])
 
 
 def _by_group(handle: Callable[[pa.Table], tuple[list, list]]):
@@ -135,13 +142,19 @@ def _joined(linked: np.ndarray, ids: np.ndarray) -> tuple[list, list]:
     return sources, targets
 
 
-def _alike_sketches(least: float):
+def _alike_sketches(percent: int):
+    """Links by estimate, and by all hashes between two sets that carry them."""
     def handle(table: pa.Table) -> tuple[list, list]:
         if table.num_rows < 2:
             return [], []
         ids, sizes = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy()
         registers = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(len(ids), REGISTERS)
+        least = percent / 100 - ESTIMATE_MARGIN
         linked = np.stack([estimated_similarity(registers, sizes, registers[i], sizes[i]) >= least for i in range(len(ids))])
+        few = np.flatnonzero(sizes <= FEW_SHINGLES)
+        if len(few):
+            sets = [np.array(hashes, np.int64) for hashes in table.column("hashes").take(few).to_pylist()]
+            linked[np.ix_(few, few)] = similar_sets(sets, percent)
         return _joined(linked, ids)
     return handle
 
@@ -191,11 +204,15 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     bands = sets.select("doc_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring(F.col("registers"), i * _BAND_BYTES + 1, F.lit(_BAND_BYTES)))))
     filled = bands.where(F.col("col") != F.lit(bytes(_BAND_BYTES))).select("doc_id", F.xxhash64("pos", "col").alias("band"))
+    # Two sets with the share s in common differ in too few hashes not to have one of these lowest ones in common.
+    n_lowest = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    lowest = F.slice("hashes", F.lit(1), n_lowest.cast("int"))
+    filled = filled.unionByName(sets.where("hashes is not null").select("doc_id", F.explode(lowest).alias("band")))
     shared = stored_table(filled.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
     members = filled.join(shared, "band").withColumn("blocks", F.ceil(F.col("n") / BLOCK_DOCUMENTS))
     placed = _paired_blocks(members, "band", "blocks").select("doc_id", "block").join(sets, "doc_id")
-    together = placed.select("block", "doc_id", "n_shingles", "registers").repartition("block").sortWithinPartitions("block")
-    return together.mapInArrow(_by_group(_alike_sketches(percent / 100 - ESTIMATE_MARGIN)), "src bigint, dst bigint").distinct()
+    together = placed.select("block", "doc_id", "n_shingles", "registers", "hashes").repartition("block").sortWithinPartitions("block")
+    return together.mapInArrow(_by_group(_alike_sketches(percent)), "src bigint, dst bigint").distinct()
 
 
 def _possible_members(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -238,11 +255,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("body"))
     sketches = reliable_checkpoint(texts.mapInArrow(
-        _sketched, "doc_id bigint, n_shingles bigint, k1 bigint, k2 bigint, registers binary"))
+        _sketched, "doc_id bigint, n_shingles bigint, k1 bigint, k2 bigint, registers binary, hashes array<bigint>"))
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     first = linkable.groupBy("k1", "k2").agg(F.min("doc_id").alias("first_id"))
     sets = reliable_checkpoint(
-        linkable.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "n_shingles", "registers")).alias("s")).select("s.*")
+        linkable.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "n_shingles", "registers", "hashes")).alias("s")).select("s.*")
         .dropDuplicates(["doc_id"]))
     links = reliable_checkpoint(_confirmed_links(texts, sets, percent))
     ids = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()

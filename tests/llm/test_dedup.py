@@ -68,6 +68,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(texts)
 
 
+def test_no_link_between_very_short_texts_is_lost(spark):
+    texts = {}
+    for pair in range(3000):  # eight words and the first seven of them: 3 of 4 shingles in common
+        words = [f"{pair}.{k}" for k in range(8)]
+        texts |= {2 * pair: " ".join(words), 2 * pair + 1: " ".join(words[:7])}
+    got = near_dedup.near_duplicates(_docs(spark, texts.items()))
+    assert got.where("component_id <> doc_id - doc_id % 2").isEmpty() and got.where("kept").count() == 3000
+
+
 def test_estimates_follow_true_similarity():
     rng = np.random.default_rng(3)
     shared, own = (np.sort(rng.integers(0, 2**63, n, dtype=np.uint64)) for n in (3000, 1000))
