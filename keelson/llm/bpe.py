@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.rows import packed_row, schema_beside_row
+
 WORD_END = "</w>"
 MAX_CACHED_WORDS = 400_000
 
@@ -194,9 +196,8 @@ def tokenise(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     of those names. Null and empty texts have no tokens and decode to an empty text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_specification(tokenizer))
-    rows = docs.select(F.struct(*[c for c in docs.columns], F.lit(0).alias("_")).alias("row"), F.col(text).alias("body"))
-    kind = rows.schema["row"].dataType.simpleString()
-    coded = rows.mapInArrow(_coder(shared), f"row {kind}, tokens binary, decoded string")
+    rows = docs.select(packed_row(docs.columns), F.col(text).alias("body"))
+    coded = rows.mapInArrow(_coder(shared), schema_beside_row(rows, "tokens binary, decoded string"))
     added = ("tokens", "n_tokens", "decoded")
     return coded.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], "tokens",
                         (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"), "decoded")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.rows import packed_row, schema_beside_row
 from keelson.llm.shingles import mix, shingle_hashes, text_buffer
 
 BINS = 512
@@ -90,9 +91,8 @@ def _fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def add_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``fingerprint`` to every row, replacing a column of that name; null counts as empty."""
-    rows = docs.select(F.struct("*", F.lit(0).alias("_")).alias("row"), F.col(text).alias("body"))
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(_fingerprinted, f"row {kind}, fingerprint string").select(
+    rows = docs.select(packed_row(docs.columns), F.col(text).alias("body"))
+    return rows.mapInArrow(_fingerprinted, schema_beside_row(rows, "fingerprint string")).select(
         *[F.col("row")[c].alias(c) for c in docs.columns if c != "fingerprint"], "fingerprint")
 
 

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.rows import packed_row, schema_beside_row
 from keelson.llm.shingles import mix
 from keelson.session import reliable_checkpoint
 
@@ -193,8 +194,7 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", min_documents: int =
     """
     if not 1 <= min_documents <= _MAX_COUNT:
         raise ValueError(f"min_documents must be between 1 and {_MAX_COUNT}")
-    rows = docs.select(F.struct(*[c for c in docs.columns if c != text], F.lit(0).alias("_")).alias("row"),
-                       F.col(text).alias("body"))
+    rows = docs.select(packed_row([c for c in docs.columns if c != text]), F.col(text).alias("body"))
     rows = rows.withColumns({"k1": F.xxhash64("body"), "k2": F.xxhash64(F.lit(1), "row", "body")})
     index, n_shards = line_index(rows)
     copy = F.pmod("k2", F.lit(SHARD_COPIES)).cast("int").alias("copy")
@@ -205,9 +205,8 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", min_documents: int =
              .repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("arrays").isNull()))
     found = dealt.mapInArrow(_frequent(min_documents), "k1 bigint, k2 bigint, line bigint")
     per_document = found.groupBy("k1", "k2").agg(F.collect_set("line").alias("lines"))
-    kind = rows.select("row").schema["row"].dataType.simpleString()
     cleaned = rows.join(per_document, ["k1", "k2"], "left").select("row", "body", "lines").mapInArrow(
-        _without_lines, f"row {kind}, body string, n_lines bigint, n_dropped bigint")
+        _without_lines, schema_beside_row(rows, "body string, n_lines bigint, n_dropped bigint"))
     added = ("n_lines", "n_dropped")
     return cleaned.select(*[F.col("body").alias(c) if c == text else F.col("row")[c].alias(c)
                             for c in docs.columns if c not in added], *added)

@@ -4,8 +4,8 @@ The tokens of every combination of source, language and topic are counted. Rakin
 counts by one factor for each source, language and topic until the weighted totals have the target
 shares; documents are then sampled with probabilities in proportion to their combination's weight.
 
-Targets name the categories that matter; all others of a kind are one category, so the table of
-combinations is as small as the targets, whatever the corpus holds.
+Every source and language has a target of its own, however small it is. Counts, factors and weights are
+tables that Spark joins in each round, so a corpus may have as many of them as it likes.
 """
 
 from __future__ import annotations
@@ -15,20 +15,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.rows import packed_row, schema_beside_row
 from keelson.llm.shingles import mix, text_buffer, word_hashes
-from keelson.session import reliable_checkpoint
+from keelson.session import stored_table
 
 OTHER = "other"
 KINDS = ("source", "lang", "topic")
 TOPIC_BITS = 3
 TOPICS = tuple(f"words-{i}" for i in range(1 << TOPIC_BITS))
+# Targets that are not given are the shares found, to this power.
 TEMPER = 0.8
-LEAST_SHARE = 0.01
 # Share of the tokens that may lie in combinations too rare to reach their full weight.
 RARE_SHARE = 0.01
+# Raking ends once no total is further than this from its target, or after so many rounds.
+TOLERANCE = 1e-3
+MAX_ROUNDS = 20
 _ROWS_AT_ONCE = 256
 
 
@@ -47,24 +51,6 @@ class Targets:
         return {**named, OTHER: named.get(OTHER, max(0.0, 1 - sum(named.values())))}
 
 
-def tempered_targets(counts: DataFrame, exponent: float = TEMPER, least_share: float = LEAST_SHARE) -> Targets:
-    """Targets that draw the shares found in ``counts`` together: each to the power ``exponent``.
-
-    ``counts`` holds ``source, lang, topic, n``. Categories with ``least_share`` of all tokens are
-    named, of which there can't be more than ``1 / least_share`` of a kind; the rest is one category.
-    """
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    shares = {}
-    for kind in KINDS:
-        large = counts.where(F.col(kind).isNotNull()).groupBy(kind).agg(F.sum("n").alias("n")).where(
-            (F.col("n") >= least_share * total) & (F.col("n") > 0)).collect()
-        found = {r[kind]: r["n"] / total for r in large if r[kind] != OTHER}
-        found[OTHER] = max(0.0, 1 - sum(found.values()))
-        drawn = {k: v ** exponent if v > 0 else 0.0 for k, v in found.items()}
-        shares[kind] = {k: v / (sum(drawn.values()) or 1.0) for k, v in drawn.items()}
-    return Targets(**shares)
-
-
 def topics_and_sizes(texts: pa.Array) -> tuple[list[str], np.ndarray]:
     """A topic and the number of words of every text.
 
@@ -89,73 +75,83 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["row", "topic", "n_tokens"])
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 1000) -> np.ndarray:
-    """Weight of every cell so that the weighted token shares along each axis meet its targets.
+def tempered_shares(cells: DataFrame, kind: str) -> DataFrame:
+    """``kind, share``: the share of the tokens in each category, drawn toward the others by ``TEMPER``."""
+    return cells.groupBy(kind).agg(F.pow(F.sum("n"), F.lit(TEMPER)).alias("share"))
 
-    Categories without tokens pass their share on to the others of their axis. If the targets
-    can't all be met because cells are empty, the weights of the last round stand.
-    """
-    weights = (tokens > 0).astype(float)
-    total = tokens.sum()
-    axes = range(tokens.ndim)
-    wanted = []
-    for axis, target in zip(axes, targets):
-        present = tokens.sum(axis=tuple(a for a in axes if a != axis)) > 0
-        share = np.where(present, target, 0.0)
-        wanted.append(total * (share / share.sum() if share.sum() > 0 else present / max(present.sum(), 1)))
-    for _ in range(rounds):
-        before = weights.copy()
-        for axis in axes:
-            now = (weights * tokens).sum(axis=tuple(a for a in axes if a != axis))
-            factor = np.divide(wanted[axis], now, out=np.zeros_like(now), where=now > 0)
-            weights = weights * factor.reshape([-1 if a == axis else 1 for a in axes])
-        if np.abs(weights - before).max() <= tolerance * max(weights.max(), 1.0):
-            break
-    return weights
 
+def raked(cells: DataFrame, shares: dict[str, DataFrame]) -> DataFrame:
+    """The combinations ``source, lang, topic, n`` with a ``weight`` by which their totals meet the target shares.
 
-def _category(kind: str, names: list[str]) -> Column:
-    return F.when(F.col(kind).isin(names), F.col(kind)).otherwise(OTHER)
+    ``shares`` has a table ``kind, share`` for each kind; shares need not add up to 1. Categories without
+    tokens pass their share on to the others of their kind. If the targets can't all be met because
+    combinations are missing, the weights of the last round stand.
+    """
+    total = cells.agg(F.sum("n")).first()[0] or 0
+    factors = {}
+    for kind in KINDS:
+        present = cells.select(kind).distinct().join(shares[kind], kind, "left").select(kind, F.coalesce("share", F.lit(0.0)).alias("share"))
+        whole = present.agg(F.sum("share")).first()[0]
+        wanted = F.col("share") / whole if whole else F.lit(1.0)
+        factors[kind] = stored_table(present.select(kind, (wanted * total).alias("wanted"), F.lit(1.0).alias(f"{kind}_factor")), "factors")
+
+    def weighted(kinds: list[str]) -> DataFrame:
+        rows = cells.withColumn("weight", F.lit(1.0))
+        for kind in kinds:
+            rows = rows.join(factors[kind].drop("wanted"), kind).withColumn("weight", F.col("weight") * F.col(f"{kind}_factor"))
+        return rows.select(*KINDS, "n", "weight")
+    for _ in range(MAX_ROUNDS):
+        moved = 0.0
+        for kind in KINDS:
+            reached = weighted([k for k in KINDS if k != kind]).groupBy(kind).agg(F.sum(F.col("n") * F.col("weight")).alias("reached"))
+            factor = F.coalesce(F.try_divide("wanted", "reached"), F.lit(0.0))
+            factors[kind] = stored_table(factors[kind].join(reached, kind).select(
+                kind, "wanted", factor.alias(f"{kind}_factor"), F.abs(F.col(f"{kind}_factor") - factor).alias("moved"), factor.alias("size")), "factors")
+            moved = max(moved, factors[kind].agg(F.max(F.try_divide("moved", "size"))).first()[0] or 0.0)
+            factors[kind] = factors[kind].drop("moved", "size")
+        if moved <= TOLERANCE:
+            break
+    return weighted(list(KINDS))
 
 
-def _probabilities(weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Weights in proportion to one that all but the rarest combinations stay below."""
-    order = np.argsort(weights, axis=None)
-    reached = np.cumsum(tokens.ravel()[order]) >= (1 - RARE_SHARE) * tokens.sum()
-    scale = weights.ravel()[order][reached.argmax()]
-    return np.minimum(weights / scale, 1.0) if scale > 0 else np.ones_like(weights)
+def full_weight(weights: DataFrame) -> float:
+    """The weight that all but the rarest combinations stay below, to a hundredth; they are sampled in proportion to it."""
+    steps = weights.where("weight > 0").groupBy(F.floor(F.ln("weight") * 100).alias("step")).agg(
+        F.sum("n").alias("n"), F.max("weight").alias("weight")).orderBy("step").collect()
+    left = (1 - RARE_SHARE) * sum(r.n for r in steps)
+    for r in steps:
+        left -= r.n
+        if left <= 0:
+            return r.weight
+    return 1.0
 
 
 def mix_sources(docs: DataFrame, targets: Targets | None = None, text: str = "text", seed: int = 0) -> DataFrame:
     """Add ``topic, n_tokens, weight, probability, sampled`` to every row of ``docs``.
 
-    ``docs`` has ``doc_id, source, lang`` and the text. Without ``targets`` those of
-    ``tempered_targets`` hold. ``weight`` is the raking weight of the row's combination;
+    ``docs`` has ``doc_id, source, lang`` and the text. Without ``targets`` every category has the share
+    of ``tempered_shares``. ``weight`` is the raking weight of the row's combination;
     ``probability`` is in proportion to it, as large as lets the expected tokens of the sample keep
     the target shares. ``sampled`` follows from a hash of ``doc_id``: a row has the same luck in
-    every run, and rows with one id share it. Null and unnamed sources and languages count as other
-    ones. Combinations without tokens, as of empty texts, have weight and probability 1. Columns of
+    every run, and rows with one id share it. Null sources and languages are one category, ``other``, and
+    so are those that given ``targets`` don't name. Combinations without tokens, as of empty texts, have weight and probability 1. Columns of
     ``docs`` with the added names are replaced.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("body"))
-    kind = rows.schema["row"].dataType.simpleString()
-    described = rows.mapInArrow(_described, f"row {kind}, topic string, n_tokens bigint").select(
-        "row", "topic", "n_tokens", F.col("row.source").alias("source"), F.col("row.lang").alias("lang"))
-    counts = reliable_checkpoint(described.groupBy(*KINDS).agg(F.sum("n_tokens").alias("n")))
-    targets = targets or tempered_targets(counts)
-    names = {k: [n for n in targets.of(k) if n != OTHER] + [OTHER] for k in KINDS}
-    keys = [f"{k}_kind" for k in KINDS]
-    categories = {f"{k}_kind": _category(k, names[k]) for k in KINDS}
-    tokens = np.zeros([len(names[k]) for k in KINDS])
-    for cell in counts.withColumns(categories).groupBy(*keys).agg(F.sum("n").alias("n")).collect():
-        tokens[tuple(names[k].index(cell[f"{k}_kind"]) for k in KINDS)] = cell["n"]
-    weights = np.where(tokens > 0, rake(tokens, [np.array([targets.of(k)[n] for n in names[k]]) for k in KINDS]), 1.0)
-    odds = np.where(tokens > 0, _probabilities(np.where(tokens > 0, weights, 0.0), tokens), 1.0)
-    table = docs.sparkSession.createDataFrame(
-        [(*(names[k][i] for k, i in zip(KINDS, cell)), float(w), float(odds[cell])) for cell, w in np.ndenumerate(weights)],
-        ", ".join(f"{k} string" for k in keys) + ", weight double, probability double")
+    rows = docs.select(packed_row(docs.columns), F.col(text).alias("body"))
+    described = rows.mapInArrow(_described, schema_beside_row(rows, "topic string, n_tokens bigint"))
+    category = {"source": F.col("row.source"), "lang": F.col("row.lang"), "topic": F.col("topic")}
+    if targets:
+        category = {k: F.when(c.isin([n for n in targets.of(k) if n != OTHER]), c) for k, c in category.items()}
+    described = described.select("row", "n_tokens", F.col("topic").alias("own_topic"), *[
+        F.coalesce(c, F.lit(OTHER)).alias(k) for k, c in category.items()])
+    cells = stored_table(described.groupBy(*KINDS).agg(F.sum("n_tokens").alias("n")).where("n > 0"), "token-counts")
+    shares = {k: docs.sparkSession.createDataFrame(list(targets.of(k).items()), f"{k} string, share double") if targets
+              else tempered_shares(cells, k) for k in KINDS}
+    weights = stored_table(raked(cells, shares), "weights")
+    odds = F.least(F.col("weight") / full_weight(weights), F.lit(1.0))
     luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("row.doc_id")), 11) / float(1 << 53)
-    added = {"topic", "n_tokens", "weight", "probability", "sampled"}
-    return described.withColumns(categories).join(F.broadcast(table), keys, "left").withColumn(
-        "sampled", luck < F.col("probability")).select(
-        *[F.col("row")[c].alias(c) for c in docs.columns if c not in added], "topic", "n_tokens", "weight", "probability", "sampled")
+    added = ("topic", "n_tokens", "weight", "probability", "sampled")
+    return (described.join(weights.drop("n").withColumn("probability", odds), list(KINDS), "left")
+            .withColumns({"weight": F.coalesce("weight", F.lit(1.0)), "probability": F.coalesce("probability", F.lit(1.0))})
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], F.col("own_topic").alias("topic"),
+                    "n_tokens", "weight", "probability", (luck < F.col("probability")).alias("sampled")))

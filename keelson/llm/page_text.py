@@ -31,6 +31,9 @@ UNMEASURED = 0.8
 # has-sidebar, which may belong to the wrapper of a whole page, but advertisements differ too, so a plain
 # "sidebar" also needs a varied presentation.
 STORY, HINTED, FURNITURE = 0.3, -0.25, -0.45
+# Reader comments differ from page to page as articles do, and sidebars may hold articles of their own: no measure
+# and no element inside brings these back.
+CLOSED = -0.6
 
 # Elements without an end tag, and those whose text is never shown or belongs to a control.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,12 +42,18 @@ HIDDEN = frozenset("head script style noscript template iframe object svg math c
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 MAIN = frozenset(["article", "main"])
-NOISE = frozenset("nav header footer aside form menu dialog".split())
+NOISE = frozenset("header form menu dialog".split())
+CLOSED_TAGS = frozenset("nav footer aside".split())
 _NOISE_WORDS = (r"(?:ads?|adverts?|advertisement|banner|promo|sponsor(?:ed)?|sidebar|menu|nav(?:bar|igation)?|breadcrumbs?|header|"
                 r"footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|comment-list|disqus|"
                 r"respond|replies)")
 NOISE_NAMES = re.compile(rf"(?:^| ){_NOISE_WORDS}(?:$| )", re.I)
 PARTLY_NOISE_NAMES = re.compile(rf"(?:^|[-_ ]){_NOISE_WORDS}(?:$|[-_ ])", re.I)
+# Not the marks of a page or article that has comments, such as has-comments or comments-open.
+CLOSED_NAMES = re.compile(
+    r"(?:^| )(?:(?:user|reader|post|article|page|fb|facebook|the|all)[-_]?)?comments?(?:[-_]?(?:section|area|body|list|thread|container|wrapper|wrap|"
+    r"box|block|form|item|content|text|author|meta|reply|replies|respond|\d))*(?:$| )"
+    r"|(?:^| )related(?:[-_]?(?:posts?|articles?|stories|links?|content|items?|news|reading))+(?:$| )", re.I)
 MAIN_NAMES = re.compile(r"(?:^|[-_ ])(?:article|post|entry|main|story)(?:[-_](?:body|content|text))?(?:$| )", re.I)
 
 _PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
@@ -59,6 +68,8 @@ def _own_shift(tag: str, names: str) -> float:
     """What an element's own tag and names add to its importance."""
     if tag in ("html", "body"):
         return 0.0
+    if tag in CLOSED_TAGS or CLOSED_NAMES.search(names):
+        return CLOSED
     if tag in NOISE or NOISE_NAMES.search(names):
         return FURNITURE
     if PARTLY_NOISE_NAMES.search(names):
@@ -70,7 +81,7 @@ class Element:
     """One open element: its place in the style tree and what names add to its importance.
 
     ``shift`` is None in hidden elements. Elements inside a branch of noise belong to it, up to an
-    article or main element, which begins a branch of its own. ``place`` is a hash of the tags and
+    article or main element, which begins a branch of its own unless the branch is closed. ``place`` is a hash of the tags and
     names from the root down, ``above`` that of the element around it.
     """
 
@@ -84,6 +95,8 @@ class Element:
         inside, own = parent.shift if parent else 0.0, _own_shift(tag, names)
         if tag in HIDDEN or inside is None:
             self.shift = None
+        elif inside == CLOSED:
+            self.shift = CLOSED
         elif tag == "header" and inside == STORY:
             self.shift = STORY
         elif own < 0:
@@ -162,7 +175,7 @@ def _signed(hashes: list[int]) -> pa.Array:
 
 def _content_key(shown: list[tuple[int, float, str]]) -> int:
     """A hash that copies of a page share, also if the notices around their text differ."""
-    story = [text for _, shift, text in shown if shift != FURNITURE]
+    story = [text for _, shift, text in shown if shift > FURNITURE]
     if 2 * sum(map(len, story)) < sum(len(text) for _, _, text in shown):
         story = [text for _, _, text in shown]
     return xxhash.xxh3_64_intdigest("\n".join(story))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.llm import bpe, fingerprints, mixing, page_text, personal_data, quality, url_filter
+from keelson.llm import bpe, fingerprints, line_dedup, mixing, page_text, personal_data, quality, url_filter
 
 
 @pytest.fixture(scope="module")
@@ -106,12 +106,25 @@ def test_training_sample_is_that_of_a_plain_sort(spark):
     assert got.count() == quality.TRAINING_ROWS and got.exceptAll(plain).isEmpty()
 
 
-def test_raking_meets_its_targets():
-    tokens = np.random.default_rng(0).integers(1, 1000, (4, 3, 2)).astype(float)
-    targets = [np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.5, 0.25, 0.25]), np.array([0.6, 0.4])]
-    weighted = mixing.rake(tokens, targets) * tokens / tokens.sum()
-    for axis, target in enumerate(targets):
-        assert np.allclose(weighted.sum(axis=tuple(a for a in range(3) if a != axis)), target)
+def test_raking_gives_every_small_source_its_own_target(spark):
+    rng = random.Random(3)
+    cells = spark.createDataFrame(
+        [(f"s{i}", lang, topic, rng.randint(1, 20) * (5000 if i == 0 else 7 if i == 1 else 1)) for i in range(400) for lang in ("en", "de")
+         for topic in ("a", "b", "c")], "source string, lang string, topic string, n long")
+    shares = {k: mixing.tempered_shares(cells, k) for k in mixing.KINDS}
+    weighted = mixing.raked(cells, shares).toPandas()
+    tokens = weighted.n * weighted.weight
+    for kind in mixing.KINDS:
+        wanted = shares[kind].toPandas().set_index(kind).share
+        off = tokens.groupby(weighted[kind]).sum() / weighted.n.sum() / (wanted / wanted.sum())
+        assert abs(off - 1).max() < 0.005
+
+
+def test_columns_with_any_name_pass_through(spark, tokenizer_path):
+    docs = spark.createDataFrame([(1, "one two", "en", "x", 5)], "doc_id long, text string, lang string, source string, `my-col` int")
+    for found in (mixing.mix_sources(docs), fingerprints.add_fingerprints(docs), line_dedup.drop_shared_lines(docs),
+                  bpe.tokenise(docs, tokenizer_path)):
+        assert found.first()["my-col"] == 5
 
 
 def test_sampling_moves_shares_toward_targets(spark):
@@ -133,6 +146,15 @@ def test_main_text_of_pages(spark):
     assert got == [(1, "A & B\nOne two three\nfour", 24), (2, "", 0), (3, "", 0), (3, "plain < text", 12)]
 
 
+@pytest.mark.parametrize("extra", [
+    '<section id="comments-section"><p>no</p></section>', '<div class="comment-body">no</div>', '<ol class="commentlist"><li>no</ol>',
+    '<div class="user-comments"><article class="comment">no</article></div>', '<aside><article>no</article></aside>',
+    '<div class="related-posts"><article>no</article></div>'])
+def test_reader_comments_and_sidebars_go(extra):
+    page = f'<body class="has-comments"><div class="post comments-open"><article>Story.</article>{extra}</div></body>'
+    assert page_text.main_text(page, set()) == "Story."
+
+
 def test_repeated_branches_without_telling_names_are_removed(spark):
     rows = [(i, f"http://a.org/{i}", f"<body><div><span>All rights reserved</span></div><section>Story number {i}</section></body>")
             for i in range(30)]
