@@ -22,7 +22,8 @@ from keelson.session import reliable_checkpoint
 
 MIN_DOCUMENTS = 10
 SHARD_LINES = 1 << 16
-SHARD_COPIES = 16
+# Probes of a shard that one copy of its arrays answers; shards with frequent lines get more copies.
+COPY_PROBES = 1 << 20
 
 _WHITE = b"\t\n\x0b\x0c\r "
 _MAX_COUNT = np.iinfo(np.uint16).max
@@ -128,14 +129,15 @@ def _built(key: tuple, lines: pa.Table) -> pa.Table:
 
 
 def line_index(texts: DataFrame) -> tuple[DataFrame, int]:
-    """(``shard, arrays`` over every distinct line of the column ``body``, number of shards)."""
+    """(``shard, arrays, copies`` over every distinct line of the column ``body``, number of shards)."""
     counts = reliable_checkpoint(
         texts.select("body").mapInArrow(_partial_counts, "line bigint, n bigint")
         .where("line != 0").groupBy("line").agg(F.sum("n").alias("n")))
     n_shards = counts.count() // SHARD_LINES + 1
-    shards = counts.withColumn("shard", _shard_number(n_shards)).groupBy("shard").applyInArrow(
-        _built, "shard int, arrays binary")
-    return reliable_checkpoint(shards), n_shards
+    placed = counts.withColumn("shard", _shard_number(n_shards))
+    copies = placed.groupBy("shard").agg(F.ceil(F.sum("n") / COPY_PROBES).cast("int").alias("copies"))
+    shards = placed.groupBy("shard").applyInArrow(_built, "shard int, arrays binary")
+    return reliable_checkpoint(shards.join(copies, "shard")), n_shards
 
 
 def _probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,11 +199,12 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", min_documents: int =
     rows = docs.select(packed_row([c for c in docs.columns if c != text]), F.col(text).alias("body"))
     rows = rows.withColumns({"k1": F.xxhash64("body"), "k2": F.xxhash64(F.lit(1), "row", "body")})
     index, n_shards = line_index(rows)
-    copy = F.pmod("k2", F.lit(SHARD_COPIES)).cast("int").alias("copy")
     probes = rows.select("k1", "k2", "body").mapInArrow(_probes, "k1 bigint, k2 bigint, line bigint").where("line != 0")
-    heads = index.select("shard", F.explode(F.sequence(F.lit(0), F.lit(SHARD_COPIES - 1))).alias("copy"), "arrays")
-    dealt = (heads.unionByName(probes.select(_shard_number(n_shards).alias("shard"), copy, "k1", "k2", "line"),
-                               allowMissingColumns=True)
+    heads = index.select("shard", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), "arrays")
+    # A row for each shard, of which there is one for every SHARD_LINES distinct lines.
+    asked = probes.withColumn("shard", _shard_number(n_shards)).join(index.select("shard", "copies"), "shard")
+    copy = F.pmod("k2", F.col("copies")).cast("int").alias("copy")
+    dealt = (heads.unionByName(asked.select("shard", copy, "k1", "k2", "line"), allowMissingColumns=True)
              .repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("arrays").isNull()))
     found = dealt.mapInArrow(_frequent(min_documents), "k1 bigint, k2 bigint, line bigint")
     per_document = found.groupBy("k1", "k2").agg(F.collect_set("line").alias("lines"))

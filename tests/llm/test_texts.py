@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -208,3 +209,23 @@ def test_accounts_end_at_their_country_length_and_need_context(spark):
            for r in personal_data.find_personal_data(docs).collect()}
     assert got == {0: ["AT61 1904 3002 3457 3201"], 1: ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034"],
                    2: ["GB82WEST12345698765432"], 3: []}
+
+
+def test_personal_data_in_long_texts_equals_plain_search(spark):
+    rng = random.Random(12)
+    parts = ["a.b@c-d.org", "x@y", "10.0.0.256", "192.168.0.1", "+49 (30) 1234-5678", "4111 1111 1111 1111", "4111-1111-1111-1112", "é", "phone", "\n", "word", "12"]
+    texts = [" ".join(rng.choices(parts, k=n)) for n in (0, 1, 5, 40, 300, 129, 2000)]
+    plain = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m.split("."))),
+             ("card", r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(re.sub(r"\D", "", m)) <= 19 and _luhn(re.sub(r"\D", "", m))),
+             ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(re.sub(r"\D", "", m)) <= 15)]
+    got = {r.doc_id: r for r in personal_data.personal_data_report(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        spans = sorted((m.start(), k, f"{name}:{m.start()}:{m.end()}") for k, (name, pattern, check) in enumerate(plain)
+                       for m in re.finditer(pattern, text) if check(m[0]))
+        assert got[i].base_sha256 == hashlib.sha256(",".join(s for _, _, s in spans).encode()).hexdigest()
+
+
+def _luhn(digits: str) -> bool:
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
