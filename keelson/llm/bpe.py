@@ -1,13 +1,13 @@
 """Byte-pair encoding and decoding through a deterministic automaton of merge gadgets.
 
-The automaton reads tokens. It starts with one state per base symbol and an arc for every symbol.
-Each merge ``left + right -> token`` then adds a gadget, in order of priority: where ``left`` led
-to a state with an arc for ``right``, that arc goes and an arc for ``token`` opens beside the two.
-A later gadget inherits the arcs of its parts as they were at that moment. So a sequence of tokens
-is a path exactly when it is the encoding that the merges produce, and each word has one path.
-
-The table holds one row per gadget. Whether a state has an arc follows from the rows of the two
-tokens' parts, and every answer is kept, so frequent transitions are single lookups.
+The automaton reads tokens. At first one state has an arc for every base symbol. Each merge
+``left + right -> token`` then adds a gadget, in order of priority: the new token's arcs lead where
+those of ``right`` lead and open wherever those of ``left`` are open, and after ``left`` the arc for
+``right`` closes. So a sequence of tokens is a path exactly when it is the encoding that the merges
+produce, and each word has one path.
+
+States that no gadget told apart yet are shared, and so are tokens whose arcs are open in the same
+states. That keeps the table small enough to send to every task: 20 megabytes for 49,000 merges.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from keelson.llm.rows import packed_row, schema_beside_row
 
 WORD_END = "</w>"
 MAX_CACHED_WORDS = 400_000
+NO_TOKEN = -1  # marks a beginning of longer labels that is no label itself
 
 # Unicode white space, as the tokenizer file's patterns mean it by \s.
 _SPACE = r"\t-\r\x20\x85\xA0  -     　"
@@ -44,82 +45,90 @@ def byte_symbols() -> list[str]:
 
 
 class MergeAutomaton:
-    """The compiled merges; ``path`` returns the token ids of one word given as symbols."""
+    """The compiled merges; ``path`` returns the token ids of one word given as bytes.
+
+    Row ``state[token]`` of the table is the state after a token, and column ``column[token]`` says
+    in which states the token has an arc.
+    """
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
         size = max(vocabulary.values()) + 1
-        self.left, self.right = list(range(size)), list(range(size))
-        self.born = [-1] * size
-        self.gadgets: dict[tuple[int, int], int] = {}
-        for order, (left, right) in enumerate(merges):
-            token, a, b = vocabulary[left + right], vocabulary[left], vocabulary[right]
-            self.gadgets.setdefault((a, b), order)
-            if self.born[token] < 0:
-                self.left[token], self.right[token], self.born[token] = a, b, order
-        self.labels: dict = {}
+        self.state, self.column = [0] * size, [0] * size
+        self._compile([(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in merges])
+        values = {symbol: value for value, symbol in enumerate(byte_symbols())}
+        self.inner: dict[bytes, int] = {}
+        self.final: dict[bytes, int] = {}
         for label, token in vocabulary.items():
-            node = self.labels
-            for symbol in label.removesuffix(WORD_END):
-                node = node.setdefault(symbol, {})
-            node[WORD_END if label.endswith(WORD_END) else ""] = token
-        self.arcs: dict[tuple[int, int], bool] = {}
-
-    def has_arc(self, state: int, token: int) -> bool:
-        """Whether ``token`` may follow in the state that ``state`` leads to."""
-        known = self.arcs.get((state, token))
-        if known is None:
-            known = self.arcs[state, token] = self._inherited(state, token)
-        return known
-
-    def _inherited(self, a: int, b: int) -> bool:
-        """Walk back through the gadgets: did one take the arc away before these tokens were born?
-
-        ``until_a`` and ``until_b`` say when the current parts were merged on into larger tokens. A
-        gadget for the two counts only if it came first; of equal merges the one further left does.
-        """
-        until_a = until_b = len(self.born) + len(self.gadgets)
-        while True:
-            order = self.gadgets.get((a, b))
-            if order is not None and order < until_a and order <= until_b:
-                return False
-            if self.born[a] < 0 and self.born[b] < 0:
-                return True
-            if self.born[a] > self.born[b]:
-                until_a, a = self.born[a], self.right[a]
+            spelt = bytes(values[symbol] for symbol in label.removesuffix(WORD_END))
+            if label.endswith(WORD_END):
+                self.final[spelt] = token
             else:
-                until_b, b = self.born[b], self.left[b]
-
-    def _ahead(self, symbols: str, at: int) -> list[tuple[int, int]]:
-        """Tokens whose label starts at ``at``, with their ends, shortest first."""
-        node, found, final = self.labels, [], len(symbols) - 1
-        for i in range(at, len(symbols)):
-            node = node.get(symbols[i])
-            if node is None:
-                break
-            token = node.get(WORD_END if i == final else "")
-            if token is not None:
-                found.append((token, i + 1))
-        return found
-
-    def path(self, symbols: str) -> list[int]:
+                self.inner[spelt] = token
+                for end in range(1, len(spelt)):
+                    self.inner.setdefault(spelt[:end], NO_TOKEN)
+        self.longest_final = max(map(len, self.final), default=0)
+
+    def _compile(self, merges: list[tuple[int, int, int]]) -> None:
+        """Add one gadget after another to the table, then pack it to bits."""
+        if len({token for *_, token in merges}) < len(merges):
+            raise ValueError("two merges make the same token")
+        table = np.ones((1024, 1024), bool)
+        sharing_state, sharing_column = [len(self.state)], [len(self.column)]
+
+        def own(kind: list[int], sharing: list[int], token: int) -> tuple[int, int]:
+            """Give the token a row or column that it shares with no other; returns old and new."""
+            old = kind[token]
+            if sharing[old] > 1:
+                sharing[old] -= 1
+                kind[token] = len(sharing)
+                sharing.append(1)
+            return old, kind[token]
+
+        def close(left: int, right: int) -> None:
+            old, new = own(self.state, sharing_state, left)
+            table[new] = table[old]
+            old, new = own(self.column, sharing_column, right)
+            table[:, new] = table[:, old]
+            table[self.state[left], self.column[right]] = False
+
+        for left, right, token in merges:
+            if max(len(sharing_state), len(sharing_column)) + 2 > len(table):
+                table = np.pad(table, (0, len(table)))
+            for kind, sharing, part in ((self.state, sharing_state, right), (self.column, sharing_column, left)):
+                sharing[kind[token]] -= 1
+                kind[token] = kind[part]
+                sharing[kind[token]] += 1
+            close(left, right)
+            if left == right:  # Of three equal symbols the first two merge.
+                close(left, token)
+        packed = np.packbits(table[:len(sharing_state), :len(sharing_column)], axis=1, bitorder="little")
+        self.width, self.table = packed.shape[1], packed.tobytes()
+
+    def path(self, word: bytes) -> list[int]:
         """Token ids of a word: the one path whose labels spell it.
 
-        Only one path leads to any position, so a position without a way on is never tried twice.
+        Every beginning of the word has one path of its own, so one sweep finds the last arc to each
+        position, and the arcs are then read back from the end.
         """
-        taken, ends, options, dead = [], [0], [self._ahead(symbols, 0)], set()
-        while ends[-1] < len(symbols):
-            while options[-1]:
-                token, end = options[-1].pop()
-                if end not in dead and (not taken or self.has_arc(taken[-1], token)):
-                    taken.append(token)
-                    ends.append(end)
-                    options.append(self._ahead(symbols, end))
+        length, table, column = len(word), self.table, self.column
+        arcs, origins, rows = [0] * length, [0] * length, [0] * length
+        for start in range(length):
+            row = rows[start]
+            if length - start <= self.longest_final:
+                token = self.final.get(word[start:])
+                if token is not None and (not start or table[row + (column[token] >> 3)] >> (column[token] & 7) & 1):
+                    tokens = [token]
+                    while start:
+                        tokens.append(arcs[start])
+                        start = origins[start]
+                    return tokens[::-1]
+            for end in range(start + 1, length):
+                token = self.inner.get(word[start:end])
+                if token is None:
                     break
-            else:
-                dead.add(ends.pop())
-                options.pop()
-                taken.pop()
-        return taken
+                if token != NO_TOKEN and (not start or table[row + (column[token] >> 3)] >> (column[token] & 7) & 1):
+                    arcs[end], origins[end], rows[end] = token, start, self.state[token] * self.width
+        return []
 
 
 class WordEncoder(dict):
@@ -127,14 +136,12 @@ class WordEncoder(dict):
 
     def __init__(self, automaton: MergeAutomaton):
         super().__init__()
-        self.automaton, self.symbols = automaton, byte_symbols()
+        self.automaton = automaton
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
-            self.automaton.arcs.clear()
-        path = self.automaton.path("".join([self.symbols[b] for b in word.encode()]))
-        packed = self[word] = np.array(path, dtype="<u4").tobytes()
+        packed = self[word] = np.array(self.automaton.path(word.encode()), dtype="<u4").tobytes()
         return packed
 
 
@@ -177,7 +184,7 @@ def read_specification(path: str) -> str:
 
 def _coder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(json.loads(shared.value))
+        encoder = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
@@ -191,11 +198,12 @@ def _coder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
 def tokenise(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Encode every text and decode it again.
 
-    ``tokenizer`` is the path of a tokenizer file. All rows and columns stay; ``tokens`` (packed
+    ``tokenizer`` is the path of a tokenizer file. Its automaton is compiled once and sent to the
+    tasks; a Python worker keeps it, and the words it has met, from one task to the next. All rows and columns stay; ``tokens`` (packed
     little-endian unsigned 32-bit ids), ``n_tokens`` and ``decoded`` are added and replace columns
     of those names. Null and empty texts have no tokens and decode to an empty text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_specification(tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast(TextEncoder(json.loads(read_specification(tokenizer))))
     rows = docs.select(packed_row(docs.columns), F.col(text).alias("body"))
     coded = rows.mapInArrow(_coder(shared), schema_beside_row(rows, "tokens binary, decoded string"))
     added = ("tokens", "n_tokens", "decoded")

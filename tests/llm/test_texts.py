@@ -37,6 +37,23 @@ def test_tokens_equal_those_of_the_tokenizers_library(tokenizer_path):
         assert own.decode(packed) == library.decode(expected, skip_special_tokens=False)
 
 
+def test_merge_automaton_against_library_on_made_up_words(tokenizer_path):
+    from tokenizers import Tokenizer
+    library, own = Tokenizer.from_file(tokenizer_path), bpe.TextEncoder(json.loads(bpe.read_specification(tokenizer_path)))
+    library.no_truncation()
+    rng = random.Random(5)
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 40))) for letters in ("o", "aeost", "thein", ".!-", "abcdefghijklmnop", "éüñø漢字")
+             for _ in range(2000)]
+    expected = [code.ids for code in library.encode_batch(words, add_special_tokens=False)]
+    assert [np.frombuffer(own.encode(word), "<u4").tolist() for word in words] == expected
+
+
+def test_merges_that_make_one_token_twice_are_refused():
+    vocabulary = {"a": 0, "b": 1, "ab": 2, "ba": 3, "aba": 4}
+    with pytest.raises(ValueError, match="same token"):
+        bpe.MergeAutomaton(vocabulary, [("a", "b"), ("b", "a"), ("ab", "a"), ("a", "ba")])
+
+
 def test_tokenise_keeps_rows_and_columns(spark, tokenizer_path):
     docs = spark.createDataFrame([(1, "hello world", "x"), (1, None, "y"), (None, "", None)], "doc_id long, text string, decoded string")
     got = bpe.tokenise(docs, tokenizer_path)
