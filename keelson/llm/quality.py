@@ -5,30 +5,38 @@ vectors around all its occurrences in the corpus, so tokens used alike get like
 pool the vectors of their tokens; a two-layer network learns the label from them, and a temperature
 fitted on rows that the network has not seen makes its probabilities honest.
 
-Tokens share ``BUCKETS`` rows of one table, so what is gathered and sent out has a fixed size.
+Every distinct token has a vector of its own, however many there are. The vectors of ``HEAD_WORDS``
+frequent tokens, most of any text, are sent to all tasks. Occurrences of the others are shuffled to
+their word, where its vector is summed up, and what they add to a document is shuffled to that
+document. Which tokens are sent only decides who does the work, not the result.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.shingles import mix, text_buffer, word_hashes
 from keelson.session import reliable_checkpoint
 
-BUCKETS = 1 << 13
+HEAD_WORDS = 1 << 15
+HEAD_SAMPLE_ROWS = 20_000
 DIMENSIONS = 32
 INDEX_ENTRIES = 2
 WINDOW = 2
+FEATURES = DIMENSIONS + 3
 TRAINING_ROWS = 40_000
 HIDDEN_UNITS = 32
 PARTIAL_SUMS_A_TASK = 32
 
 _ROWS_AT_ONCE = 256
+_TOKENS_AT_ONCE = 1 << 17
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
 
 
@@ -57,85 +65,240 @@ def _class_spans(block: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(bucket of every token in order, row bounds); case counts."""
-    hashes, first = word_hashes(*text_buffer(texts), spans=_class_spans, values=_VALUES)
-    return (hashes % np.uint64(BUCKETS)).astype(np.int64), first
+    """(hash of every token in order, row bounds); case counts."""
+    return word_hashes(*text_buffer(texts), spans=_class_spans, values=_VALUES)
 
 
-def index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Dimensions and signs of the few entries in each bucket's index vector."""
-    random = mix(np.arange(BUCKETS * INDEX_ENTRIES, dtype=np.uint64) + np.uint64(77)).reshape(BUCKETS, INDEX_ENTRIES)
-    return (random % np.uint64(DIMENSIONS)).astype(np.int64), np.where(random >> np.uint64(63), 1.0, -1.0)
+# An entry of an index vector is a code: its dimension, plus DIMENSIONS if it is negative.
+_NO_ENTRY = 2 * DIMENSIONS
+_ENTRY_VECTORS = np.concatenate([np.eye(DIMENSIONS), -np.eye(DIMENSIONS), np.zeros((1, DIMENSIONS))]).astype(np.int8)
 
 
-def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One table of summed index vectors for all texts of a task."""
-    places, signs = index_vectors()
-    sums = np.zeros(BUCKETS * DIMENSIONS)
+def _contexts(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Codes of all index entries around every token, eight bytes each."""
+    own = np.stack([(words >> np.uint64(8 * i)) % np.uint64(_NO_ENTRY) for i in range(INDEX_ENTRIES)], axis=1).astype(np.uint8)
+    codes = np.full((len(words), 2 * WINDOW, INDEX_ENTRIES), _NO_ENTRY, np.uint8)
+    rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    for step in range(1, WINDOW + 1):
+        left = np.flatnonzero(rows[step:] == rows[:-step])
+        codes[left, 2 * step - 2] = own[left + step]
+        codes[left + step, 2 * step - 1] = own[left]
+    return codes.reshape(len(words), 2 * WINDOW * INDEX_ENTRIES)
+
+
+def _unit(sums: np.ndarray) -> np.ndarray:
+    """Vectors of length 127, rounded to bytes."""
+    return np.rint(sums * (127 / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9))).astype(np.int8)
+
+
+def _places(head: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word stands in the sorted ``head``, and whether it is there."""
+    if not len(head):
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    at = np.minimum(np.searchsorted(head, words), len(head) - 1)
+    return at, head[at] == words
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            tokens, first = _tokens(batch.column(0).slice(start, _ROWS_AT_ONCE))
-            rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            for step in range(1, WINDOW + 1):
-                near = rows[step:] == rows[:-step]
-                left, right = tokens[:-step][near], tokens[step:][near]
-                for word, other in ((left, right), (right, left)):
-                    for entry in range(INDEX_ENTRIES):
-                        sums += np.bincount(word * DIMENSIONS + places[other, entry], signs[other, entry], len(sums))
-    yield pa.RecordBatch.from_arrays([pa.array([sums.astype(np.float32).tobytes()], pa.binary())], ["sums"])
+            yield batch.slice(start, _ROWS_AT_ONCE)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _parts(batches):
+        words, counts = np.unique(_tokens(part.column("body"))[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+
+
+def frequent_words(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the ``HEAD_WORDS`` most frequent tokens in about ``HEAD_SAMPLE_ROWS`` texts."""
+    share = min(1.0, HEAD_SAMPLE_ROWS / max(texts.count(), 1))
+    sample = texts.where(F.col("k") <= F.lit(int((share - 0.5) * 2 ** 64))) if share < 1 else texts
+    counts = sample.select("body").mapInArrow(_counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).select("word").toPandas()
+    return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
+
+
+def _packed_sums(sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([zlib.compress(sums.tobytes(), 1)], pa.binary())], ["sums"])
+
+
+def _head_sums(shared):
+    """One table of summed index vectors of the frequent words for all texts of a task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, width = shared.value, _NO_ENTRY + 1
+        counts = np.zeros(len(head) * width, np.int64)
+        for part in _parts(batches):
+            words, first = _tokens(part.column("body"))
+            codes = _contexts(words, first)
+            for start in range(0, len(words), _TOKENS_AT_ONCE):
+                at, known = _places(head, words[start:start + _TOKENS_AT_ONCE])
+                np.add.at(counts, (at[known, None] * width + codes[start:start + _TOKENS_AT_ONCE][known]).ravel(), 1)
+        counts = counts.reshape(len(head), width)
+        yield _packed_sums(counts[:, :DIMENSIONS] - counts[:, DIMENSIONS:_NO_ENTRY])
+    return run
 
 
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(BUCKETS * DIMENSIONS)
+    total = None
     for batch in batches:
-        for sums in batch.column(0):
-            total += np.frombuffer(sums.as_py(), np.float32)
-    yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["sums"])
-
+        for packed in batch.column("sums"):
+            sums = np.frombuffer(zlib.decompress(packed.as_py()), np.int64)
+            total = sums if total is None else total + sums
+    if total is not None:
+        yield _packed_sums(total)
 
-def word_vectors(texts: DataFrame) -> np.ndarray:
-    """Unit word vectors of all buckets from every text in the one column of ``texts``.
 
-    Each task sends a table of one megabyte; the tables are added up in steps, a few in each task.
-    """
-    sums = texts.mapInArrow(_context_sums, "sums binary")
+def head_vectors(texts: DataFrame, head) -> np.ndarray:
+    """Word vectors of the broadcast ``head`` from all texts; tables are added up in steps, a few in each task."""
+    sums = texts.select("body").mapInArrow(_head_sums(head), "sums binary")
     left = sums.rdd.getNumPartitions()
     while left > 1:
         left = -(-left // PARTIAL_SUMS_A_TASK)
         sums = sums.repartition(left).mapInArrow(_added, "sums binary")
     found = sums.first()
-    table = np.frombuffer(found[0], np.float32).reshape(BUCKETS, DIMENSIONS) if found else np.zeros((BUCKETS, DIMENSIONS))
-    return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)).astype(np.float32)
-
-
-def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Features of every text: its mean word vector, that vector's length, the mean likeness of
-    neighbouring words and the logarithm of the number of tokens."""
-    tokens, first = _tokens(texts)
-    out = np.zeros((len(first) - 1, DIMENSIONS + 3), np.float32)
-    for row, (start, stop) in enumerate(zip(first[:-1], first[1:])):
-        if stop > start:
-            words = vectors[tokens[start:stop]]
-            mean = words.mean(axis=0)
-            out[row, :DIMENSIONS] = mean
-            out[row, DIMENSIONS] = np.sqrt(mean @ mean)
-            out[row, DIMENSIONS + 1] = np.einsum("ij,ij->", words[1:], words[:-1]) / max(stop - start - 1, 1)
-            out[row, DIMENSIONS + 2] = np.log(stop - start)
-    return out
-
-
-def _featured(shared):
+    table = np.frombuffer(zlib.decompress(found[0]), np.int64) if found else np.zeros(len(head.value) * DIMENSIONS)
+    return _unit(table.reshape(-1, DIMENSIONS))
+
+
+# Rows on their way to a word or a document. Those of a document (with k) carry its sums as 32-bit
+# floats: the vectors of its frequent words, how well these fit their surroundings, and its length.
+# Those of one occurrence of another word carry its context first, then a vector in bytes and its fit.
+_MOVING = "place bigint, key bigint, doc_id bigint, k bigint, sums binary"
+_FIT = DIMENSIONS
+_LENGTH = DIMENSIONS + 1
+
+
+def _binaries(rows: np.ndarray) -> pa.Array:
+    """Each row of a two-dimensional array as one binary value."""
+    data = np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1)
+    bounds = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(data.shape[1])
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds), pa.py_buffer(data.tobytes())])
+
+
+def _values(column: pa.Array, kind, width: int) -> np.ndarray:
+    """The inverse of ``_binaries``."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), width)
+
+
+def _moving(place: pa.Array, key: pa.Array, doc_id: pa.Array | None, k: pa.Array | None, sums: pa.Array) -> pa.RecordBatch:
+    none = pa.nulls(len(key), pa.int64())
+    return pa.RecordBatch.from_arrays([place, key, none if doc_id is None else doc_id, none if k is None else k, sums],
+                                      ["place", "key", "doc_id", "k", "sums"])
+
+
+def _split_texts(shared):
+    """One row for every text with the sums of its frequent words, and one for each other token."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = shared.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                part = batch.slice(start, _ROWS_AT_ONCE)
-                rows = pooled(part.column("body"), vectors)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("k"), pa.array(list(rows), pa.list_(pa.float32()))], ["doc_id", "k", "features"])
+        head, vectors = shared.value
+        signed = np.concatenate([vectors, -vectors, np.zeros((len(vectors), 1), np.int8)], axis=1)
+        for part in _parts(batches):
+            words, first = _tokens(part.column("body"))
+            codes, keys = _contexts(words, first), part.column("key").to_numpy()
+            rows = np.repeat(np.arange(part.num_rows), np.diff(first))
+            sums = np.zeros((part.num_rows, _LENGTH + 1), np.float32)
+            sums[:, _LENGTH] = np.diff(first)
+            for start in range(0, len(words), _TOKENS_AT_ONCE):
+                span = slice(start, start + _TOKENS_AT_ONCE)
+                at, known = _places(head, words[span])
+                owner, around = rows[span], codes[span]
+                if known.any():
+                    found, texts = at[known], owner[known]
+                    starts = np.flatnonzero(np.diff(texts, prepend=-1))
+                    sums[texts[starts], :DIMENSIONS] += np.add.reduceat(vectors[found], starts, axis=0, dtype=np.int64)
+                    fits = signed[found[:, None], around[known]].sum(axis=1, dtype=np.int64)
+                    sums[texts[starts], _FIT] += np.add.reduceat(fits, starts)
+                if not known.all():
+                    yield _moving(pa.array(words[span][~known].view(np.int64)), pa.array(keys[owner[~known]]), None, None,
+                                  _binaries(around[~known]))
+            yield _moving(part.column("key"), part.column("key"), part.column("doc_id"), part.column("k"), _binaries(sums))
     return run
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Tables that hold all rows of each value of the sorted ``column`` in them."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(column).to_numpy()
+        if held and values[-1] == last:
+            held.append(batch)
+            continue
+        cut = int(np.searchsorted(values, values[-1]))
+        if held or cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+        held, last = [batch.slice(cut)], values[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _word_to_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up each word's vector and give it to all its occurrences; rows of documents pass."""
+    for table in _whole_groups(batches, "place"):
+        rows = table.combine_chunks()
+        of_text = rows.column("k").is_valid()
+        for batch in rows.filter(of_text).to_batches():
+            yield batch
+        tokens = rows.filter(pa.compute.invert(of_text))
+        if not tokens.num_rows:
+            continue
+        words = tokens.column("place").to_numpy()
+        codes = _values(tokens.column("sums"), np.uint8, 2 * WINDOW * INDEX_ENTRIES)
+        around = np.zeros((len(words), DIMENSIONS), np.int16)
+        for entry in codes.T:
+            around += _ENTRY_VECTORS[entry]
+        starts = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
+        vectors = _unit(np.add.reduceat(around, starts, axis=0, dtype=np.int64))
+        own = np.repeat(vectors, np.diff(starts, append=len(words)), axis=0)
+        fits = np.einsum("ij,ij->i", own, around, dtype=np.int64, casting="unsafe").astype(np.int16)
+        key = tokens.column("key").combine_chunks()
+        yield _moving(pa.nulls(len(words), pa.int64()), key, None, None,
+                      _binaries(np.concatenate([own.view(np.uint8), fits[:, None].view(np.uint8)], axis=1)))
+
+
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features of every text: its mean word vector, that vector's length, how well its words fit
+    their surroundings on average, and the logarithm of the number of tokens."""
+    for table in _whole_groups(batches, "key"):
+        rows = table.combine_chunks()
+        of_text = rows.column("k").is_valid()
+        texts, tokens = rows.filter(of_text), rows.filter(pa.compute.invert(of_text))
+        keys, owners = texts.column("key").to_numpy(), tokens.column("key").to_numpy()
+        sums = _values(texts.column("sums"), np.float32, _LENGTH + 1).astype(np.float64)
+        if len(owners):
+            packed = _values(tokens.column("sums"), np.uint8, DIMENSIONS + 2)
+            starts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]]))
+            more = np.zeros((len(starts), DIMENSIONS + 1))
+            more[:, :DIMENSIONS] = np.add.reduceat(packed[:, :DIMENSIONS].view(np.int8), starts, axis=0, dtype=np.int64)
+            more[:, _FIT] = np.add.reduceat(np.ascontiguousarray(packed[:, DIMENSIONS:]).view(np.int16)[:, 0], starts, dtype=np.int64)
+            # Repeated rows of one text have one key, and each got the tokens of all of them.
+            at, known = _places(owners[starts], keys)
+            copies = np.searchsorted(keys, keys, side="right") - np.searchsorted(keys, keys)
+            sums[known, :_LENGTH] += more[at[known]] / copies[known, None]
+        length = np.maximum(sums[:, _LENGTH:], 1)
+        mean = sums[:, :DIMENSIONS] / length / 127
+        out = np.concatenate([mean, np.linalg.norm(mean, axis=1, keepdims=True), sums[:, _FIT:_LENGTH] / length / 127,
+                              np.log(length)], axis=1).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([texts.column("doc_id").combine_chunks(), texts.column("k").combine_chunks(),
+                                          pa.array(list(out), pa.list_(pa.float32()))], ["doc_id", "k", "features"])
+
+
+def pooled(texts: DataFrame) -> DataFrame:
+    """``doc_id, k, features`` of every row of ``texts``, which holds ``doc_id, k, body``.
+
+    Tokens outside the frequent ones are rare, so one task can hold all occurrences of such a word.
+    """
+    context = texts.sparkSession.sparkContext
+    head = frequent_words(texts)
+    vectors = head_vectors(texts, context.broadcast(head))
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "k"))
+    by_word = keyed.mapInArrow(_split_texts(context.broadcast((head, vectors))), _MOVING).repartition("place").sortWithinPartitions("place")
+    by_text = by_word.mapInArrow(_word_to_documents, _MOVING).repartition("key").sortWithinPartitions("key")
+    return by_text.mapInArrow(_features, "doc_id bigint, k bigint, features array<float>")
+
+
 # ---------------------------------------------------------------------------
 
 
@@ -189,7 +352,7 @@ class Network:
 def _scored(network: Network):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, DIMENSIONS + 3)
+            features = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, FEATURES)
             scores = network.scores(features) if batch.num_rows else np.zeros(0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("k"), pa.array(scores, pa.float64())],
                                              ["doc_id", "k", "score"])
@@ -222,17 +385,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, text: str = "text") -> Dat
     have a score like any other. ``k`` is a hash of the text that tells rows of one id apart.
     Without labels every score is 0.5.
     """
-    spark = docs.sparkSession
     texts = docs.select("doc_id", F.xxhash64(text).alias("k"), F.col(text).alias("body"))
-    vectors = spark.sparkContext.broadcast(word_vectors(texts.select("body")))
-    features = reliable_checkpoint(texts.mapInArrow(_featured(vectors), "doc_id bigint, k bigint, features array<float>"))
+    features = reliable_checkpoint(pooled(texts))
     known = labels.where(F.col("label").isin(0, 1) & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(
         F.round(F.avg("label")).alias("label"))
     rows = _training_sample(features.join(known, "doc_id")).select("features", "label").toPandas()
     if len(rows):
         network = Network(np.stack(rows["features"]).astype(np.float64), rows["label"].to_numpy(np.float64))
     else:
-        network = Network(np.zeros((2, DIMENSIONS + 3)), np.array([0.0, 1.0]), steps=0)
+        network = Network(np.zeros((2, FEATURES)), np.array([0.0, 1.0]), steps=0)
     return features.mapInArrow(_scored(network), "doc_id bigint, k bigint, score double")
 
 

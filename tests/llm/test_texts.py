@@ -117,6 +117,40 @@ def test_quality_is_learnt_without_held_out_labels(spark):
     assert quality.score_quality(docs, labels).where("score between 0 and 1").count() == 902
 
 
+@pytest.mark.parametrize("head_words", [0, 7, 1000])
+def test_pooled_word_vectors_against_plain_sums(spark, monkeypatch, head_words):
+    monkeypatch.setattr(quality, "HEAD_WORDS", head_words)
+    rng = random.Random(4)
+    texts = [None, "", "one", *(" ".join(rng.choices([f"w{chr(97 + i)}" for i in range(26)], k=rng.randint(1, 60))) for _ in range(80))]
+    rows = [*enumerate(texts), (5, texts[5]), (5, texts[5]), (None, "one wa")]
+    docs = spark.createDataFrame(rows, "doc_id long, body string").withColumn("k", F.xxhash64("body"))
+
+    spelt = [[int(w) for w in quality._tokens(pa.array([text], pa.string()))[0]] for _, text in rows]
+    def entries(word):
+        vector = np.zeros(quality.DIMENSIONS)
+        for i in range(quality.INDEX_ENTRIES):
+            code = (word >> 8 * i) % (2 * quality.DIMENSIONS)
+            vector[code % quality.DIMENSIONS] += 1 if code < quality.DIMENSIONS else -1
+        return vector
+    def around(words, i):
+        return sum((entries(words[j]) for j in range(max(i - 2, 0), min(i + 3, len(words))) if j != i), np.zeros(quality.DIMENSIONS))
+    sums = {}
+    for words in spelt:
+        for i, word in enumerate(words):
+            sums[word] = sums.get(word, 0) + around(words, i)
+    vectors = {word: np.rint(127 * v / max(np.linalg.norm(v), 1e-9)) / 127 for word, v in sums.items()}
+    expected = {}
+    for (doc_id, text), words in zip(rows, spelt):
+        mean = sum((vectors[w] for w in words), np.zeros(quality.DIMENSIONS)) / max(len(words), 1)
+        fit = sum(vectors[w] @ around(words, i) for i, w in enumerate(words)) / max(len(words), 1)
+        expected[doc_id] = [*mean, np.linalg.norm(mean), fit, np.log(max(len(words), 1))]
+
+    got = quality.pooled(docs).collect()
+    assert sorted(str(r.doc_id) for r in got) == sorted(str(doc_id) for doc_id, _ in rows)
+    for row in got:
+        assert np.allclose(row.features, expected[row.doc_id], atol=0.01), row.doc_id
+
+
 def test_training_sample_is_that_of_a_plain_sort(spark):
     rows = spark.range(3 * quality.TRAINING_ROWS).select(F.col("id").alias("doc_id"), (F.col("id") % 7).alias("k"))
     plain = rows.orderBy(F.xxhash64("doc_id", "k")).limit(quality.TRAINING_ROWS)
