@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from keelson.llm.shingles import mix, text_buffer, word_hashes
 from keelson.session import reliable_checkpoint
 
-HEAD_WORDS = 1 << 15
+HEAD_WORDS = 1 << 16
 HEAD_SAMPLE_ROWS = 20_000
 DIMENSIONS = 32
 INDEX_ENTRIES = 2
