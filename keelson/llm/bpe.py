@@ -86,9 +86,11 @@ class MergeAutomaton:
 
         def close(left: int, right: int) -> None:
             old, new = own(self.state, sharing_state, left)
-            table[new] = table[old]
+            if new != old:
+                table[new] = table[old]
             old, new = own(self.column, sharing_column, right)
-            table[:, new] = table[:, old]
+            if new != old:
+                table[:, new] = table[:, old]
             table[self.state[left], self.column[right]] = False
 
         for left, right, token in merges:
