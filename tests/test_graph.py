@@ -205,3 +205,40 @@ def test_edges_of_a_hot_source_are_spread_and_ranks_stay(spark):
     expected = _brute_pagerank(range(4000), edges)
     got = _as_dict(ga.pagerank(spark.range(4000), table, part_edges=200))
     assert got == pytest.approx(expected, rel=1e-9)
+
+
+def _brute_suggestions(edges, k=10):
+    ahead = defaultdict(set)
+    for a, b in edges:
+        if a != b:
+            ahead[a].add(b)
+    rows = set()
+    for a, followed in list(ahead.items()):
+        shared = defaultdict(int)
+        for b in followed:
+            for c in ahead.get(b, ()):
+                if c != a and c not in followed:
+                    shared[c] += 1
+        best = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:k]
+        rows |= {(a, i + 1, c, n) for i, (c, n) in enumerate(best)}
+    return rows
+
+
+@pytest.mark.parametrize("n_hubs", [0, 3, 8])
+def test_follow_suggestions_through_hubs_equal_brute_force(spark, n_hubs):
+    rng = random.Random(7)
+    edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(900)]
+    edges += [(rng.randrange(300), 290 + rng.randrange(6)) for _ in range(700)]
+    edges += [(290 + rng.randrange(6), rng.randrange(300)) for _ in range(500)]
+    found = follower.follow_suggestions_of(spark.createDataFrame(edges, "src long, dst long"), n_hubs=n_hubs, list_length=4)
+    rows = [tuple(row) for row in found.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == _brute_suggestions(edges)
+
+
+def test_a_hub_with_a_billion_paths_is_not_walked(spark):
+    n = 40_000
+    fans = spark.range(1, n + 1).select(F.col("id").alias("src"), F.lit(0).cast("long").alias("dst"))
+    followed = spark.range(n + 1, 2 * n + 1).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    found = follower.follow_suggestions_of(fans.unionByName(followed))
+    right = (F.col("candidate") == n + F.col("position")) & (F.col("n_shared") == 1)
+    assert found.agg(F.count("*"), F.count_if(right), F.countDistinct("id")).first() == (10 * n, 10 * n, n)
