@@ -82,9 +82,9 @@ def weak_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = 5
     when the links form a forest of stars centred on each component's
     smallest id, the fixed point of both steps.
     """
-    links = reliable_checkpoint(_links(edges))
+    links = stored_table(_links(edges), "links")
     for _ in range(max_rounds):
-        links = reliable_checkpoint(_small_star(_large_star(links)))
+        links = stored_table(_small_star(_large_star(links)), "links")
         if _star_violations(links).limit(1).count() == 0:
             break
     else:
@@ -107,6 +107,8 @@ def weak_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = 5
 # Vertices joined by arcs in both directions share a component, so they are
 # merged before anything else: their weak components become single vertices.
 # Each pass leaves a fraction of the arcs, and the last few are searched directly.
+# Many graphs have one giant component, and peeling it off layer by layer takes long. So the first step
+# searches from the busiest vertex in both directions: what it meets both ways shares a component with it.
 
 
 def _simple_arcs(edges: DataFrame) -> DataFrame:
@@ -217,6 +219,32 @@ def _group_components(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return found.select("id", F.coalesce("component", "group").alias("component"))
 
 
+def _met(arcs: DataFrame, hub: int, near: str, far: str, few: int) -> DataFrame:
+    """``id`` of ``hub`` and the vertices met from it along arcs ``near`` to ``far``, until a step meets few more."""
+    met = fresh = arcs.sparkSession.createDataFrame([(hub,)], "id bigint")
+    n_fresh, n_before = 1, 0
+    while n_fresh > min(few, n_before):
+        ahead = arcs.join(fresh.select(F.col("id").alias(near)), near).select(F.col(far).alias("id")).distinct()
+        fresh = stored_table(ahead.join(met, "id", "left_anti"), "met")
+        n_fresh, n_before = fresh.count(), n_fresh
+        met = met.unionByName(fresh)
+    return met
+
+
+def _core(arcs: DataFrame) -> DataFrame | None:
+    """``id, group`` of the vertices found to share a component with the busiest vertex, the ``group``; None if there is none.
+
+    The search stops where its steps dwindle, so a few members may stay out; later passes find them.
+    """
+    ends = [arcs.groupBy(F.col(end).alias("id")).agg(F.count("*").alias(end)) for end in ("src", "dst")]
+    hub = ends[0].join(ends[1], "id").orderBy(F.desc(F.col("src") * F.col("dst")), "id").select("id").first()
+    if hub is None:
+        return None
+    few = arcs.count() // 100
+    both = _met(arcs, hub.id, "src", "dst", few).join(_met(arcs, hub.id, "dst", "src", few), "id")
+    return stored_table(both.where(F.col("id") != hub.id).select("id", F.lit(hub.id).alias("group")), "core")
+
+
 def _searched_components(arcs: DataFrame) -> DataFrame:
     """``id, component`` of the few arcs left, by a depth-first search (Tarjan 1972) outside Spark."""
     ahead: dict[int, list[int]] = {}
@@ -257,10 +285,14 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, few_arcs: int = F
     Runs to completion whatever the length of paths. Self-loops and repeated
     edges change nothing. ``few_arcs`` bounds what is searched on the driver.
     """
-    arcs = reliable_checkpoint(_simple_arcs(edges))
+    arcs = stored_table(_simple_arcs(edges), "arcs")
     ids = vertex_ids.select("id")
     labels = ids.select("id", F.col("id").alias("component")).limit(0)
     replaced = []
+    core = _core(arcs) if arcs.count() > few_arcs else None
+    if core is not None:
+        replaced.append((_group_components, core))
+        arcs = reliable_checkpoint(_merged(arcs, core))
     while (left := arcs.count()) > few_arcs:
         groups = _mutual_groups(arcs)
         if groups is not None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keelson.operators import graph as g
 from keelson.operators import graph_algorithms as ga
 from keelson.operators.relational import positions
-from keelson.session import read_table, reliable_checkpoint, scratch_folder, stored_table
+from keelson.session import read_table, scratch_folder, stored_table
 from keelson.sources.files import write_parquet
 
 # Attributes given to vertices that appear only as edge endpoints.
@@ -111,8 +111,9 @@ def followed_people_own_age(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _checkpointed_graph(spark: SparkSession, folder: str) -> g.Graph:
+    """The ids and arcs alone; the arcs stay where they are stored already."""
     graph = follower_graph(spark, folder)
-    return g.Graph(reliable_checkpoint(graph.vertices), reliable_checkpoint(graph.edges))
+    return g.Graph(stored_table(_ids(graph), "people"), graph.edges.select("src", "dst"))
 
 
 def weak_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -242,3 +242,14 @@ def test_a_hub_with_a_billion_paths_is_not_walked(spark):
     found = follower.follow_suggestions_of(fans.unionByName(followed))
     right = (F.col("candidate") == n + F.col("position")) & (F.col("n_shared") == 1)
     assert found.agg(F.count("*"), F.count_if(right), F.countDistinct("id")).first() == (10 * n, 10 * n, n)
+
+
+def test_a_giant_component_is_found_before_its_layers_are_peeled(spark):
+    rng = random.Random(9)
+    edges = [(i, rng.randrange(3000)) for i in range(3000) for _ in range(5)] + [(i, 0) for i in range(0, 3000, 7)]
+    table = spark.createDataFrame(sorted({(a, b) for a, b in edges if a != b}), "src long, dst long")
+    searched = _as_dict(ga.strong_components(spark.range(3000), table))
+    giant = {i for i, component in searched.items() if component == 0}
+    core = _as_dict(ga._core(table))
+    assert set(core) < giant and len(core) > 0.9 * len(giant) > 2000
+    assert _as_dict(ga.strong_components(spark.range(3000), table, few_arcs=0)) == searched
