@@ -69,10 +69,10 @@ class MergeAutomaton:
         self.longest_final = max(map(len, self.final), default=0)
 
     def _compile(self, merges: list[tuple[int, int, int]]) -> None:
-        """Add one gadget after another to the table, then pack it to bits."""
+        """Add one gadget after another to the table, which holds eight columns a byte."""
         if len({token for *_, token in merges}) < len(merges):
             raise ValueError("two merges make the same token")
-        table = np.ones((1024, 1024), bool)
+        table = np.full((1024, 128), 255, np.uint8)
         sharing_state, sharing_column = [len(self.state)], [len(self.column)]
 
         def own(kind: list[int], sharing: list[int], token: int) -> tuple[int, int]:
@@ -90,12 +90,14 @@ class MergeAutomaton:
                 table[new] = table[old]
             old, new = own(self.column, sharing_column, right)
             if new != old:
-                table[:, new] = table[:, old]
-            table[self.state[left], self.column[right]] = False
+                is_open = table[:, old >> 3] >> (old & 7) & 1
+                table[:, new >> 3] &= 255 - ((1 - is_open) << (new & 7))
+            new = self.column[right]
+            table[self.state[left], new >> 3] &= 255 - (1 << (new & 7))
 
         for left, right, token in merges:
             if max(len(sharing_state), len(sharing_column)) + 2 > len(table):
-                table = np.pad(table, (0, len(table)))
+                table = np.pad(table, ((0, table.shape[0]), (0, table.shape[1])), constant_values=255)
             for kind, sharing, part in ((self.state, sharing_state, right), (self.column, sharing_column, left)):
                 sharing[kind[token]] -= 1
                 kind[token] = kind[part]
@@ -103,7 +105,7 @@ class MergeAutomaton:
             close(left, right)
             if left == right:  # Of three equal symbols the first two merge.
                 close(left, token)
-        packed = np.packbits(table[:len(sharing_state), :len(sharing_column)], axis=1, bitorder="little")
+        packed = table[:len(sharing_state), :(len(sharing_column) + 7) // 8]
         self.width, self.table = packed.shape[1], packed.tobytes()
 
     def path(self, word: bytes) -> list[int]:

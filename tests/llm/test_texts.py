@@ -7,6 +7,7 @@ import json
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,18 @@ def tokenizer_path():
     return bpe.word_tokenizer_path()
 
 
+def test_merges_are_compiled_in_a_table_of_bits():
+    letters = [chr(c) for c in range(ord("!"), ord("!") + 60)]
+    pairs = [(a, b) for a in letters for b in letters]
+    merges = pairs + [(a + b, letters[(i + 1) % 60]) for i, (a, b) in enumerate(pairs)]
+    vocabulary = {label: i for i, label in enumerate([*letters, *[a + b for a, b in merges]])}
+    tracemalloc.start()
+    automaton = bpe.MergeAutomaton(vocabulary, merges)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(automaton.table) < 3_000_000 and peak < 12_000_000
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(tokenizer_path):
     from tokenizers import Tokenizer
     library, own = Tokenizer.from_file(tokenizer_path), bpe.TextEncoder(json.loads(bpe.read_specification(tokenizer_path)))
