@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from keelson.functions.lines import parse_movie_line, parse_rating_line, split_fields
 from keelson.operators.ml import regression_metrics, seeded_split_column
 from keelson.operators.relational import side_by_side
-from keelson.session import checkpoint_root, read_table, scratch_folder, stored_table
+from keelson.session import at_once, checkpoint_root, read_table, scratch_folder, stored_table
 from keelson.sources.files import write_parquet
 
 # Factorisation settings of the recommender program.
@@ -33,6 +34,8 @@ SPLIT_SEED = 11
 ALS_SEED = 13
 # Ranks and regularisations that the tuning job compares.
 TUNED = [(rank, regularisation) for rank in (6, 12, 24) for regularisation in (0.03, 0.1, 0.3)]
+# So many settings are trained at the same time; each keeps its own copy of the ratings in memory or on disk.
+TRAINED_AT_ONCE = 3
 
 
 def parse_ratings(lines: DataFrame, with_ts: bool = False) -> DataFrame:
@@ -273,11 +276,15 @@ def recommender_tuning_job(spark: SparkSession, folder: str, output: str | None
     ratings = parse_ratings(_lines(spark, folder, "rating_lines"))
     rows = stored_table(ratings.withColumn("part", seeded_split_column(SPLIT_SEED, TEST_SHARE, "user", "product")), "split-ratings")
     train, test = rows.where("part = 'train'").persist(), rows.where("part = 'test'")
+
+    def tried_setting(rank: int, regularisation: float) -> tuple:
+        errors = prediction_errors_of(predict(fit_als(train, rank, regularisation), test)).first()
+        return rank, regularisation, errors.n_scored, errors.rmse
+
     tried = []
     try:
-        for rank, regularisation in TUNED:
-            errors = prediction_errors_of(predict(fit_als(train, rank, regularisation), test)).first()
-            tried.append((rank, regularisation, errors.n_scored, errors.rmse))
+        for start in range(0, len(TUNED), TRAINED_AT_ONCE):
+            tried += at_once(*[partial(tried_setting, *setting) for setting in TUNED[start:start + TRAINED_AT_ONCE]])
     finally:
         train.unpersist()
     best = min(tried, key=lambda t: (t[3] if t[3] is not None else float("inf"), t[0], t[1]))
