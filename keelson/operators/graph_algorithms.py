@@ -10,16 +10,16 @@ cap raises an error; partial labels are never returned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.operators.relational import split_hot_join
-from keelson.session import reliable_checkpoint, stored_table
+from keelson.session import at_once, reliable_checkpoint, stored_table
 
 # A vertex with more out-edges than this sends its rank from several partitions.
 PART_EDGES = 100_000
 # So few arcs are quicker to search in one place than in further rounds of jobs.
-FEW_ARCS = 20_000
+FEW_ARCS = 100_000
 
 
 class ConvergenceError(RuntimeError):
@@ -82,14 +82,21 @@ def weak_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = 5
     when the links form a forest of stars centred on each component's
     smallest id, the fixed point of both steps.
     """
+    return _for_all(vertex_ids, _weak_labels(edges, max_rounds))
+
+
+def _weak_labels(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
+    """``id, component`` of the vertices that an edge joins to a smaller one, directly or through others."""
     links = stored_table(_links(edges), "links")
     for _ in range(max_rounds):
         links = stored_table(_small_star(_large_star(links)), "links")
-        if _star_violations(links).limit(1).count() == 0:
-            break
-    else:
-        raise ConvergenceError(f"weak components did not converge in {max_rounds} rounds")
-    labels = links.select(F.col("x").alias("id"), F.col("y").alias("component"))
+        if _star_violations(links).isEmpty():
+            return links.select(F.col("x").alias("id"), F.col("y").alias("component"))
+    raise ConvergenceError(f"weak components did not converge in {max_rounds} rounds")
+
+
+def _for_all(vertex_ids: DataFrame, labels: DataFrame) -> DataFrame:
+    """``id, component`` of every vertex; one without a label is its own component."""
     return (vertex_ids.select("id").join(labels, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 
@@ -105,10 +112,12 @@ def weak_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = 5
 # id spreads forward, and the vertices that reach their colour's root within
 # the colour are its component. Every pass removes a vertex or is the last.
 # Vertices joined by arcs in both directions share a component, so they are
-# merged before anything else: their weak components become single vertices.
+# merged before anything else: their weak components become single vertices. A few of them can wait until
+# nothing else gets on.
 # Each pass leaves a fraction of the arcs, and the last few are searched directly.
 # Many graphs have one giant component, and peeling it off layer by layer takes long. So the first step
 # searches from the busiest vertex in both directions: what it meets both ways shares a component with it.
+# That core becomes one vertex, and most arcs are gone. Weak components are the same with the core merged.
 
 
 def _simple_arcs(edges: DataFrame) -> DataFrame:
@@ -194,11 +203,11 @@ def _chain_components(chain: DataFrame, labels: DataFrame) -> DataFrame:
     return known.where("head_label = tail_label").select("id", F.col("head_label").alias("component"))
 
 
-def _mutual_groups(arcs: DataFrame) -> DataFrame | None:
-    """``id, group`` of the vertices that arcs in both directions join to a smaller one; None if there are none."""
+def _mutual_groups(arcs: DataFrame, few: int) -> DataFrame | None:
+    """``id, group`` of the vertices that arcs in both directions join to a smaller one; None if ``few`` or none do."""
     reverse = arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     mutual = reliable_checkpoint(arcs.where("src > dst").join(reverse, ["src", "dst"], "left_semi"))
-    if mutual.isEmpty():
+    if mutual.count() <= few:
         return None
     ends = mutual.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     return stored_table(weak_components(ends, mutual).where("id <> component")
@@ -232,7 +241,7 @@ def _met(arcs: DataFrame, hub: int, near: str, far: str, few: int) -> DataFrame:
 
 
 def _core(arcs: DataFrame) -> DataFrame | None:
-    """``id, group`` of the vertices found to share a component with the busiest vertex, the ``group``; None if there is none.
+    """``id, group`` of the vertices found to share a component with the busiest vertex; None if there is none.
 
     The search stops where its steps dwindle, so a few members may stay out; later passes find them.
     """
@@ -241,8 +250,41 @@ def _core(arcs: DataFrame) -> DataFrame | None:
     if hub is None:
         return None
     few = arcs.count() // 100
-    both = _met(arcs, hub.id, "src", "dst", few).join(_met(arcs, hub.id, "dst", "src", few), "id")
-    return stored_table(both.where(F.col("id") != hub.id).select("id", F.lit(hub.id).alias("group")), "core")
+    after, before = at_once(lambda: _met(arcs, hub.id, "src", "dst", few), lambda: _met(arcs, hub.id, "dst", "src", few))
+    return _one_group(after.join(before, "id"))
+
+
+def _one_group(ids: DataFrame) -> DataFrame:
+    """``id, group``: the ``group`` is the smallest of all ``ids``, which has no row."""
+    ids = stored_table(ids, "group")
+    least = ids.agg(F.min("id")).first()[0]
+    return ids.where(F.col("id") != least).select("id", F.lit(least).cast("bigint").alias("group"))
+
+
+def _with_merged_core(edges: DataFrame, few_arcs: int) -> tuple[DataFrame, DataFrame | None]:
+    """The arcs with the core as one vertex, and its ``id, group``; None if there is no core or few arcs."""
+    arcs = stored_table(edges.select("src", "dst").where("src <> dst"), "arcs")
+    core = _core(arcs) if arcs.count() > few_arcs else None
+    return stored_table(_simple_arcs(arcs) if core is None else _merged(arcs, core), "arcs"), core
+
+
+def _with_core(labels: DataFrame, core: DataFrame | None) -> DataFrame:
+    """``labels`` and those of the core's members: all have that of the vertex that stood for them."""
+    first = None if core is None else core.first()
+    if first is None:
+        return labels
+    named = labels.where(F.col("id") == first.group).first()
+    return labels.unionByName(core.select("id", F.lit(first.group if named is None else named.component).alias("component")))
+
+
+def _weak_labels_around(arcs: DataFrame, core: DataFrame | None) -> DataFrame:
+    """What :func:`_weak_labels` finds, with all vertices next to the core merged first, as most arcs touch them."""
+    first = None if core is None else core.first()
+    if first is None:
+        return _weak_labels(arcs)
+    near = arcs.where((F.col("src") == first.group) | (F.col("dst") == first.group))
+    group = _one_group(near.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
+    return _with_core(_weak_labels(_merged(arcs, group)), group)
 
 
 def _searched_components(arcs: DataFrame) -> DataFrame:
@@ -285,16 +327,25 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, few_arcs: int = F
     Runs to completion whatever the length of paths. Self-loops and repeated
     edges change nothing. ``few_arcs`` bounds what is searched on the driver.
     """
-    arcs = stored_table(_simple_arcs(edges), "arcs")
-    ids = vertex_ids.select("id")
-    labels = ids.select("id", F.col("id").alias("component")).limit(0)
-    replaced = []
-    core = _core(arcs) if arcs.count() > few_arcs else None
-    if core is not None:
-        replaced.append((_group_components, core))
-        arcs = reliable_checkpoint(_merged(arcs, core))
+    arcs, core = _with_merged_core(edges, few_arcs)
+    return _for_all(vertex_ids, _with_core(_strong_labels(arcs, few_arcs), core))
+
+
+def weak_and_strong_components(vertex_ids: DataFrame, edges: DataFrame, few_arcs: int = FEW_ARCS) -> tuple[DataFrame, DataFrame]:
+    """What :func:`weak_components` and :func:`strong_components` return, with the core searched once for both."""
+    arcs, core = _with_merged_core(edges, few_arcs)
+    both = at_once(lambda: _weak_labels_around(arcs, core), lambda: _strong_labels(arcs, few_arcs))
+    weak, strong = (_for_all(vertex_ids, _with_core(labels, core)) for labels in both)
+    return weak, strong
+
+
+def _strong_labels(arcs: DataFrame, few_arcs: int) -> DataFrame:
+    """``id, component`` of the vertices of ``arcs``; those without a row are components of their own."""
+    labels = arcs.select(F.col("src").alias("id"), F.col("dst").alias("component")).limit(0)
+    replaced, stuck = [], False
     while (left := arcs.count()) > few_arcs:
-        groups = _mutual_groups(arcs)
+        few_mutual = 0 if stuck else left // 10
+        groups = _mutual_groups(arcs, few_mutual)
         if groups is not None:
             replaced.append((_group_components, groups))
             arcs = reliable_checkpoint(_merged(arcs, groups))
@@ -310,7 +361,8 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, few_arcs: int = F
             short = chain.select(F.col("head").alias("src"), F.col("tail").alias("dst")).where("src != dst")
             inner = chain.select("id").unionByName(rings.select("id"))
             arcs = reliable_checkpoint(_without(arcs, inner).unionByName(short).distinct())
-        elif not trimmed:
+        stuck = found is None and not trimmed
+        if stuck and not few_mutual:
             part = reliable_checkpoint(_backward_reach(_forward_colours(arcs), arcs))
             labels = labels.unionByName(part)
             arcs = reliable_checkpoint(_without(arcs, part))
@@ -319,10 +371,10 @@ def strong_components(vertex_ids: DataFrame, edges: DataFrame, few_arcs: int = F
     labels = reliable_checkpoint(labels)
     for components_of, vertices in reversed(replaced):
         labels = reliable_checkpoint(labels.unionByName(components_of(vertices, labels)))
-    least = labels.groupBy("component").agg(F.least(F.col("component"), F.min("id")).alias("least"))
-    named = split_hot_join(labels, reliable_checkpoint(least), "component", "component").select("id", "least")
-    roots = least.select(F.col("component").alias("id"), "least")
-    return ids.join(named.unionByName(roots).distinct(), "id", "left").select("id", F.coalesce("least", "id").alias("component"))
+    least = reliable_checkpoint(labels.groupBy("component").agg(F.least(F.col("component"), F.min("id")).alias("least")))
+    named = split_hot_join(labels, least, "component", "component").select("id", F.col("least").alias("component"))
+    roots = least.select(F.col("component").alias("id"), F.col("least").alias("component"))
+    return stored_table(named.unionByName(roots).distinct(), "strong-labels")
 
 
 # ---------------------------------------------------------------------------

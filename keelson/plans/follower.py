@@ -132,8 +132,7 @@ def component_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of weak and of strong components."""
     from keelson.operators.relational import side_by_side
     graph = _checkpointed_graph(spark, folder)
-    weak = ga.weak_components(_ids(graph), graph.edges)
-    strong = ga.strong_components(_ids(graph), graph.edges)
+    weak, strong = ga.weak_and_strong_components(_ids(graph), graph.edges)
     is_root = F.col("id") == F.col("component")
     return side_by_side(weak.agg(F.count_if(is_root).alias("n_weak")),
                         strong.agg(F.count_if(is_root).alias("n_strong")))

@@ -253,3 +253,18 @@ def test_a_giant_component_is_found_before_its_layers_are_peeled(spark):
     core = _as_dict(ga._core(table))
     assert set(core) < giant and len(core) > 0.9 * len(giant) > 2000
     assert _as_dict(ga.strong_components(spark.range(3000), table, few_arcs=0)) == searched
+
+
+def test_weak_and_strong_components_share_one_search_for_the_core(spark, monkeypatch):
+    """A giant component with followers, people it follows, and a group apart, all made up for the test."""
+    rng = random.Random(5)
+    edges = [(rng.randrange(10, 310), rng.randrange(10, 310)) for _ in range(900)]
+    edges += [(1, 10), (2, 1), (10, 3), (3, 4), (4, 3), (900, 901), (901, 902), (902, 900), (902, 903)]
+    table, ids = spark.createDataFrame(edges, "src long, dst long"), spark.range(1, 910)
+    searches, search = [], ga._core
+    monkeypatch.setattr(ga, "_core", lambda arcs: searches.append(1) or search(arcs))
+    weak, strong = ga.weak_and_strong_components(ids, table, few_arcs=100)
+    assert len(searches) == 1
+    assert _as_dict(weak) == _as_dict(ga.weak_components(ids, table))
+    assert _as_dict(strong) == _as_dict(ga.strong_components(ids, table, few_arcs=10_000))
+    assert _as_dict(weak)[10] == 1 and _as_dict(weak)[903] == 900
