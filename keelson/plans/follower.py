@@ -146,9 +146,8 @@ def component_members(spark: SparkSession, folder: str) -> DataFrame:
     form that scales to giant components.
     """
     graph = _checkpointed_graph(spark, folder)
-    weak = ga.weak_components(_ids(graph), graph.edges).withColumn("kind", F.lit("weak"))
-    strong = ga.strong_components(_ids(graph), graph.edges).withColumn("kind", F.lit("strong"))
-    both = weak.unionByName(strong)
+    weak, strong = ga.weak_and_strong_components(_ids(graph), graph.edges)
+    both = weak.withColumn("kind", F.lit("weak")).unionByName(strong.withColumn("kind", F.lit("strong")))
     return both.groupBy("kind", "component").agg(
         F.count("*").alias("size"), F.sort_array(F.collect_list("id")).alias("members"))
 
