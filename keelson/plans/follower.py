@@ -197,7 +197,7 @@ def follower_message_degrees(spark: SparkSession, folder: str) -> DataFrame:
 def follower_component_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size of the largest weak and strong component and its share of all vertices."""
     graph = _checkpointed_graph(spark, folder)
-    parts = {"weak": ga.weak_components(_ids(graph), graph.edges), "strong": ga.strong_components(_ids(graph), graph.edges)}
+    parts = dict(zip(("weak", "strong"), ga.weak_and_strong_components(_ids(graph), graph.edges)))
     rows = [labels.groupBy("component").agg(F.count("*").alias("size")).agg(
         F.coalesce(F.max("size"), F.lit(0)).cast("bigint").alias("largest_size"), F.sum("size").alias("n")).select(
         F.lit(kind).alias("kind"), "largest_size", (F.col("largest_size") / F.col("n")).alias("share"))
