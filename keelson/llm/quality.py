@@ -7,8 +7,9 @@ fitted on rows that the network has not seen makes its probabilities honest.
 
 Every distinct token has a vector of its own, however many there are. The vectors of ``HEAD_WORDS``
 frequent tokens, most of any text, are sent to all tasks. Occurrences of the others are shuffled to
-their word, where its vector is summed up, and what they add to a document is shuffled to that
-document. Which tokens are sent only decides who does the work, not the result.
+their word, where its vector is summed up, and that sum is shuffled back to the document. Both ways
+a task packs what it has for another one into compressed columns, so that shuffles stay smaller than
+the texts. Which tokens are sent to all only decides who does the work, not the result.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from keelson.llm.shingles import mix, text_buffer, word_hashes
 from keelson.session import reliable_checkpoint
 
-HEAD_WORDS = 1 << 16
+HEAD_WORDS = 1 << 18
 HEAD_SAMPLE_ROWS = 20_000
 DIMENSIONS = 32
 INDEX_ENTRIES = 2
@@ -34,6 +35,8 @@ FEATURES = DIMENSIONS + 3
 TRAINING_ROWS = 40_000
 HIDDEN_UNITS = 32
 PARTIAL_SUMS_A_TASK = 32
+LEAST_WORD_GROUPS = 256
+TEXTS_A_WORD_GROUP = 4000
 
 _ROWS_AT_ONCE = 256
 _TOKENS_AT_ONCE = 1 << 17
@@ -120,23 +123,39 @@ def frequent_words(texts: DataFrame) -> np.ndarray:
     return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
 
 
-def _packed_sums(sums: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([zlib.compress(sums.tobytes(), 1)], pa.binary())], ["sums"])
+def _packed(numbers: np.ndarray) -> bytes:
+    """Signed integers, compressed: the lowest bytes of all, then the next ones, which are mostly zero."""
+    folded = (numbers << 1) ^ (numbers >> (8 * numbers.itemsize - 1))
+    data = np.ascontiguousarray(folded).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    squeeze = zlib.compressobj(1, zlib.DEFLATED, -zlib.MAX_WBITS, 9, zlib.Z_RLE)
+    return squeeze.compress(data) + squeeze.flush()
+
+
+def _unpacked(data: bytes, kind) -> np.ndarray:
+    """The inverse of ``_packed`` for numbers of the type ``kind``, in one dimension."""
+    size = np.dtype(kind).itemsize
+    columns = np.frombuffer(zlib.decompress(data, -zlib.MAX_WBITS), np.uint8).reshape(size, -1)
+    folded = np.ascontiguousarray(columns.T).view(f"u{size}").ravel()
+    return ((folded >> 1) ^ (0 - (folded & 1))).view(kind)
+
+
+def _one_binary(data: bytes, name: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], [name])
 
 
 def _head_sums(shared):
     """One table of summed index vectors of the frequent words for all texts of a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, width = shared.value, _NO_ENTRY + 1
-        counts = np.zeros(len(head) * width, np.int64)
+        counts = np.zeros(len(head) * width, np.int32)
         for part in _parts(batches):
             words, first = _tokens(part.column("body"))
             codes = _contexts(words, first)
             for start in range(0, len(words), _TOKENS_AT_ONCE):
                 at, known = _places(head, words[start:start + _TOKENS_AT_ONCE])
-                np.add.at(counts, (at[known, None] * width + codes[start:start + _TOKENS_AT_ONCE][known]).ravel(), 1)
+                np.add.at(counts, (at[known, None] * width + codes[start:start + _TOKENS_AT_ONCE][known]).ravel(), np.int32(1))
         counts = counts.reshape(len(head), width)
-        yield _packed_sums(counts[:, :DIMENSIONS] - counts[:, DIMENSIONS:_NO_ENTRY])
+        yield _one_binary(_packed((counts[:, :DIMENSIONS] - counts[:, DIMENSIONS:_NO_ENTRY]).astype(np.int64)), "sums")
     return run
 
 
@@ -144,10 +163,16 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = None
     for batch in batches:
         for packed in batch.column("sums"):
-            sums = np.frombuffer(zlib.decompress(packed.as_py()), np.int64)
+            sums = _unpacked(packed.as_py(), np.int64)
             total = sums if total is None else total + sums
     if total is not None:
-        yield _packed_sums(total)
+        yield _one_binary(_packed(total), "sums")
+
+
+def _to_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch.column("sums"):
+            yield _one_binary(_unit(_unpacked(packed.as_py(), np.int64).reshape(-1, DIMENSIONS)).tobytes(), "vectors")
 
 
 def head_vectors(texts: DataFrame, head) -> np.ndarray:
@@ -157,19 +182,30 @@ def head_vectors(texts: DataFrame, head) -> np.ndarray:
     while left > 1:
         left = -(-left // PARTIAL_SUMS_A_TASK)
         sums = sums.repartition(left).mapInArrow(_added, "sums binary")
-    found = sums.first()
-    table = np.frombuffer(zlib.decompress(found[0]), np.int64) if found else np.zeros(len(head.value) * DIMENSIONS)
-    return _unit(table.reshape(-1, DIMENSIONS))
-
-
-# Rows on their way to a word or a document. Those of a document (with k) carry its sums as 32-bit
-# floats: the vectors of its frequent words, how well these fit their surroundings, and its length.
-# Those of one occurrence of another word carry its context first, then a vector in bytes and its fit.
-_MOVING = "place bigint, key bigint, doc_id bigint, k bigint, sums binary"
+    found = sums.mapInArrow(_to_vectors, "vectors binary").first()
+    table = np.frombuffer(found[0], np.int8) if found else np.zeros(len(head.value) * DIMENSIONS, np.int8)
+    return table.reshape(-1, DIMENSIONS)
+
+
+# Rows on their way to a group of words (``place``) and back to the task that has read the texts
+# (``home``). Those of a text (with k) carry its sums as 32-bit floats: the vectors of its frequent
+# words, how well these fit their surroundings, and its length. The others carry packed columns with
+# an entry for each occurrence of another word: its text's place among those of the task, then on the
+# way out the word and its context, on the way back the word's summed contexts and the fit.
+_TO_WORDS = "place int, home int, doc_id bigint, k bigint, sums binary, owners binary, words binary, around binary"
+_TO_TEXTS = "home int, doc_id bigint, k bigint, sums binary, owners binary, fits binary"
 _FIT = DIMENSIONS
 _LENGTH = DIMENSIONS + 1
 
 
+def _batch(schema: str, size: int, **columns) -> pa.RecordBatch:
+    """Rows of a schema of integers and binaries; columns that are not given are null."""
+    kinds = {"int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary()}
+    fields = {name: kinds[kind] for name, kind in (field.split() for field in schema.split(", "))}
+    made = [pa.array(columns[name], kind) if name in columns else pa.nulls(size, kind) for name, kind in fields.items()]
+    return pa.RecordBatch.from_arrays(made, list(fields))
+
+
 def _binaries(rows: np.ndarray) -> pa.Array:
     """Each row of a two-dimensional array as one binary value."""
     data = np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1)
@@ -177,25 +213,20 @@ def _binaries(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(bounds), pa.py_buffer(data.tobytes())])
 
 
-def _values(column: pa.Array, kind, width: int) -> np.ndarray:
-    """The inverse of ``_binaries``."""
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), width)
-
+def _in_order(texts: pa.Table) -> np.ndarray:
+    """Row numbers by id and text, so that a text's place doesn't depend on the order of arrival."""
+    return pa.compute.sort_indices(texts, sort_keys=[("doc_id", "ascending"), ("k", "ascending")]).to_numpy()
 
-def _moving(place: pa.Array, key: pa.Array, doc_id: pa.Array | None, k: pa.Array | None, sums: pa.Array) -> pa.RecordBatch:
-    none = pa.nulls(len(key), pa.int64())
-    return pa.RecordBatch.from_arrays([place, key, none if doc_id is None else doc_id, none if k is None else k, sums],
-                                      ["place", "key", "doc_id", "k", "sums"])
 
-
-def _split_texts(shared):
-    """One row for every text with the sums of its frequent words, and one for each other token."""
+def _split_texts(shared, groups: int):
+    """One row for every text with the sums of its frequent words, and one for each group of other words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, vectors = shared.value
         signed = np.concatenate([vectors, -vectors, np.zeros((len(vectors), 1), np.int8)], axis=1)
+        texts, pooled_sums, others, home, before = [], [], [], 0, 0
         for part in _parts(batches):
             words, first = _tokens(part.column("body"))
-            codes, keys = _contexts(words, first), part.column("key").to_numpy()
+            codes, home = _contexts(words, first), part.column("home")[0].as_py()
             rows = np.repeat(np.arange(part.num_rows), np.diff(first))
             sums = np.zeros((part.num_rows, _LENGTH + 1), np.float32)
             sums[:, _LENGTH] = np.diff(first)
@@ -204,98 +235,125 @@ def _split_texts(shared):
                 at, known = _places(head, words[span])
                 owner, around = rows[span], codes[span]
                 if known.any():
-                    found, texts = at[known], owner[known]
-                    starts = np.flatnonzero(np.diff(texts, prepend=-1))
-                    sums[texts[starts], :DIMENSIONS] += np.add.reduceat(vectors[found], starts, axis=0, dtype=np.int64)
+                    found, owners = at[known], owner[known]
+                    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+                    sums[owners[starts], :DIMENSIONS] += np.add.reduceat(vectors[found], starts, axis=0, dtype=np.int64)
                     fits = signed[found[:, None], around[known]].sum(axis=1, dtype=np.int64)
-                    sums[texts[starts], _FIT] += np.add.reduceat(fits, starts)
-                if not known.all():
-                    yield _moving(pa.array(words[span][~known].view(np.int64)), pa.array(keys[owner[~known]]), None, None,
-                                  _binaries(around[~known]))
-            yield _moving(part.column("key"), part.column("key"), part.column("doc_id"), part.column("k"), _binaries(sums))
+                    sums[owners[starts], _FIT] += np.add.reduceat(fits, starts)
+                others.append((words[span][~known], (before + owner[~known]).astype(np.int32), around[~known]))
+            texts.append(part.select(["doc_id", "k"]))
+            pooled_sums.append(sums)
+            before += part.num_rows
+        if not texts:
+            return
+        texts, sums = pa.Table.from_batches(texts).combine_chunks(), np.concatenate(pooled_sums)
+        order = _in_order(texts)
+        for start in range(0, before, _ROWS_AT_ONCE):
+            some = order[start:start + _ROWS_AT_ONCE]
+            ids = texts.take(some).combine_chunks()
+            yield _batch(_TO_WORDS, len(some), place=some.astype(np.int64) % groups, home=np.full(len(some), home),
+                         doc_id=ids["doc_id"].to_pylist(), k=ids["k"].to_pylist(), sums=_binaries(sums[some]))
+        if not others:
+            return
+        places = np.empty(before, np.int32)
+        places[order] = np.arange(before, dtype=np.int32)
+        words, owners, around = (np.concatenate(column) for column in zip(*others))
+        del others
+        group, within = (words % np.uint64(groups)).astype(np.int32), (words // np.uint64(groups)).view(np.int64)
+        order = np.lexsort((within, group))
+        bounds = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            some = order[start:end]
+            yield _batch(_TO_WORDS, 1, place=[group[some[0]]], home=[home], owners=[_packed(places[owners[some]])],
+                         words=[_packed(np.diff(within[some], prepend=0))], around=[_packed(around[some].view(np.int8).ravel())])
     return run
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
-    """Tables that hold all rows of each value of the sorted ``column`` in them."""
+    """One table with all rows of each value of the sorted ``column``."""
     held, last = [], None
     for batch in batches:
-        if not batch.num_rows:
-            continue
         values = batch.column(column).to_numpy()
-        if held and values[-1] == last:
-            held.append(batch)
-            continue
-        cut = int(np.searchsorted(values, values[-1]))
-        if held or cut:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-        held, last = [batch.slice(cut)], values[-1]
+        bounds = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]])) if len(values) else []
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            if held and values[start] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = values[start]
     if held:
         yield pa.Table.from_batches(held)
 
 
-def _word_to_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum up each word's vector and give it to all its occurrences; rows of documents pass."""
+def _texts_and_others(table: pa.Table) -> tuple[pa.Table, pa.Table]:
+    of_text = table.column("k").is_valid()
+    return table.filter(of_text), table.filter(pa.compute.invert(of_text))
+
+
+def _words_to_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up the contexts of each word and give them to all its occurrences; rows of texts pass."""
     for table in _whole_groups(batches, "place"):
-        rows = table.combine_chunks()
-        of_text = rows.column("k").is_valid()
-        for batch in rows.filter(of_text).to_batches():
-            yield batch
-        tokens = rows.filter(pa.compute.invert(of_text))
-        if not tokens.num_rows:
+        texts, packs = _texts_and_others(table)
+        yield from texts.select(["home", "doc_id", "k", "sums", "owners"]).append_column("fits", pa.nulls(len(texts), pa.binary())).to_batches()
+        if not len(packs):
             continue
-        words = tokens.column("place").to_numpy()
-        codes = _values(tokens.column("sums"), np.uint8, 2 * WINDOW * INDEX_ENTRIES)
+        columns = {name: packs[name].to_pylist() for name in ("home", "owners", "words", "around")}
+        owners = [_unpacked(data, np.int32) for data in columns["owners"]]
+        words = np.concatenate([np.cumsum(_unpacked(data, np.int64)) for data in columns["words"]])
+        codes = np.concatenate([_unpacked(data, np.int8) for data in columns["around"]]).reshape(len(words), -1)
         around = np.zeros((len(words), DIMENSIONS), np.int16)
         for entry in codes.T:
             around += _ENTRY_VECTORS[entry]
-        starts = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
-        vectors = _unit(np.add.reduceat(around, starts, axis=0, dtype=np.int64))
-        own = np.repeat(vectors, np.diff(starts, append=len(words)), axis=0)
-        fits = np.einsum("ij,ij->i", own, around, dtype=np.int64, casting="unsafe").astype(np.int16)
-        key = tokens.column("key").combine_chunks()
-        yield _moving(pa.nulls(len(words), pa.int64()), key, None, None,
-                      _binaries(np.concatenate([own.view(np.uint8), fits[:, None].view(np.uint8)], axis=1)))
+        order = np.argsort(words, kind="stable")
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(words[order]) != 0]))
+        sums = np.add.reduceat(around[order], starts, axis=0, dtype=np.int32)
+        word = np.empty(len(words), np.int64)
+        word[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words)))
+        vectors, start = _unit(sums), 0
+        for home, places in zip(columns["home"], owners):
+            by_text = np.argsort(places, kind="stable")
+            some = start + by_text
+            fits = np.einsum("ij,ij->i", vectors[word[some]], around[some], dtype=np.int32, casting="unsafe")
+            yield _batch(_TO_TEXTS, 1, home=[home], owners=[_packed(np.diff(places[by_text], prepend=np.int32(0)))],
+                         sums=[_packed(sums[word[some]].ravel())], fits=[_packed(fits)])
+            start += len(places)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Features of every text: its mean word vector, that vector's length, how well its words fit
     their surroundings on average, and the logarithm of the number of tokens."""
-    for table in _whole_groups(batches, "key"):
-        rows = table.combine_chunks()
-        of_text = rows.column("k").is_valid()
-        texts, tokens = rows.filter(of_text), rows.filter(pa.compute.invert(of_text))
-        keys, owners = texts.column("key").to_numpy(), tokens.column("key").to_numpy()
-        sums = _values(texts.column("sums"), np.float32, _LENGTH + 1).astype(np.float64)
-        if len(owners):
-            packed = _values(tokens.column("sums"), np.uint8, DIMENSIONS + 2)
-            starts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]]))
-            more = np.zeros((len(starts), DIMENSIONS + 1))
-            more[:, :DIMENSIONS] = np.add.reduceat(packed[:, :DIMENSIONS].view(np.int8), starts, axis=0, dtype=np.int64)
-            more[:, _FIT] = np.add.reduceat(np.ascontiguousarray(packed[:, DIMENSIONS:]).view(np.int16)[:, 0], starts, dtype=np.int64)
-            # Repeated rows of one text have one key, and each got the tokens of all of them.
-            at, known = _places(owners[starts], keys)
-            copies = np.searchsorted(keys, keys, side="right") - np.searchsorted(keys, keys)
-            sums[known, :_LENGTH] += more[at[known]] / copies[known, None]
+    for table in _whole_groups(batches, "home"):
+        texts, packs = _texts_and_others(table)
+        texts = texts.take(_in_order(texts)).combine_chunks()
+        sums = np.frombuffer(b"".join(texts["sums"].to_pylist()), np.float32).reshape(-1, _LENGTH + 1).astype(np.float64)
+        for owners, of_words, fits in zip(*(packs[name] for name in ("owners", "sums", "fits"))):
+            places = np.cumsum(_unpacked(owners.as_py(), np.int32))
+            vectors = _unit(_unpacked(of_words.as_py(), np.int32).reshape(-1, DIMENSIONS))
+            starts = np.flatnonzero(np.diff(places, prepend=-1))
+            sums[places[starts], :DIMENSIONS] += np.add.reduceat(vectors, starts, axis=0, dtype=np.int64)
+            sums[places[starts], _FIT] += np.add.reduceat(_unpacked(fits.as_py(), np.int32), starts, dtype=np.int64)
         length = np.maximum(sums[:, _LENGTH:], 1)
         mean = sums[:, :DIMENSIONS] / length / 127
         out = np.concatenate([mean, np.linalg.norm(mean, axis=1, keepdims=True), sums[:, _FIT:_LENGTH] / length / 127,
                               np.log(length)], axis=1).astype(np.float32)
-        yield pa.RecordBatch.from_arrays([texts.column("doc_id").combine_chunks(), texts.column("k").combine_chunks(),
-                                          pa.array(list(out), pa.list_(pa.float32()))], ["doc_id", "k", "features"])
+        features = pa.array(list(out), pa.list_(pa.float32()))
+        yield from texts.select(["doc_id", "k"]).append_column("features", features).to_batches()
 
 
 def pooled(texts: DataFrame) -> DataFrame:
     """``doc_id, k, features`` of every row of ``texts``, which holds ``doc_id, k, body``.
 
-    Tokens outside the frequent ones are rare, so one task can hold all occurrences of such a word.
+    Tokens outside the frequent ones are rare, so one task can hold all occurrences of such a word,
+    and a task that reads texts can hold all such tokens in them, 20 bytes each.
     """
     context = texts.sparkSession.sparkContext
     head = frequent_words(texts)
     vectors = head_vectors(texts, context.broadcast(head))
-    keyed = texts.withColumn("key", F.xxhash64("doc_id", "k"))
-    by_word = keyed.mapInArrow(_split_texts(context.broadcast((head, vectors))), _MOVING).repartition("place").sortWithinPartitions("place")
-    by_text = by_word.mapInArrow(_word_to_documents, _MOVING).repartition("key").sortWithinPartitions("key")
+    groups = max(LEAST_WORD_GROUPS, texts.count() // TEXTS_A_WORD_GROUP)
+    split = texts.withColumn("home", F.spark_partition_id()).mapInArrow(
+        _split_texts(context.broadcast((head, vectors)), groups), _TO_WORDS)
+    by_word = split.repartition("place").sortWithinPartitions("place")
+    by_text = by_word.mapInArrow(_words_to_texts, _TO_TEXTS).repartition("home").sortWithinPartitions("home")
     return by_text.mapInArrow(_features, "doc_id bigint, k bigint, features array<float>")
 
 

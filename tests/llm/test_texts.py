@@ -164,6 +164,25 @@ def test_pooled_word_vectors_against_plain_sums(spark, monkeypatch, head_words):
         assert np.allclose(row.features, expected[row.doc_id], atol=0.01), row.doc_id
 
 
+def shuffled_bytes(plan):
+    """Bytes that all exchanges of a plan wrote when it ran."""
+    inner = {"AdaptiveSparkPlan": "executedPlan", "ShuffleQueryStage": "plan", "ResultQueryStage": "plan"}.get(plan.nodeName())
+    if inner:
+        return shuffled_bytes(getattr(plan, inner)())
+    written, below = plan.metrics().get("shuffleBytesWritten"), plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(shuffled_bytes(below.apply(i)) for i in range(below.size()))
+
+
+def test_words_outside_the_frequent_ones_take_few_bytes_to_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(quality, "HEAD_WORDS", 0)
+    rng = random.Random(6)
+    rows = [(i, " ".join("".join(rng.choices("aeiourstn", k=5)) for _ in range(200))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, body string").withColumn("k", F.xxhash64("body")).coalesce(1)
+    pooled = quality.pooled(docs)
+    assert len(pooled.collect()) == 400
+    assert 0 < shuffled_bytes(pooled._jdf.queryExecution().executedPlan()) < 45 * 400 * 200
+
+
 def test_training_sample_is_that_of_a_plain_sort(spark):
     rows = spark.range(3 * quality.TRAINING_ROWS).select(F.col("id").alias("doc_id"), (F.col("id") % 7).alias("k"))
     plain = rows.orderBy(F.xxhash64("doc_id", "k")).limit(quality.TRAINING_ROWS)
